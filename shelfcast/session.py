@@ -1,0 +1,40 @@
+"""The Spark session, and running independent Spark actions side by side."""
+
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Joins with a lookup too large to broadcast count on adaptive execution to split hot keys.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unlike the default encoding, this one has statistics that time filters can skip files by.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+
+def build_session(
+    app_name: str = "shelfcast", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Return a session with the library's defaults wherever the deployment sets nothing."""
+    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    deployed = spark.sparkContext.getConf()
+    for key, value in SQL_DEFAULTS.items():
+        if not deployed.contains(key) and key not in (settings or {}):
+            spark.conf.set(key, value)
+    return spark
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Submit independent actions at once, so that one's last tasks overlap with another's first.
+
+    Results come in the order given. All actions have ended before the first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in running]

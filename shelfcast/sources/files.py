@@ -1,0 +1,85 @@
+"""Small control files (settings, notes, markers) on any Hadoop-compatible file system."""
+
+import json
+import re
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+_PLAIN_NAME = re.compile(r"[^\W_][\w.-]*")
+
+
+def join(folder: str, *names: str) -> str:
+    """A path or URI below a folder."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def plain_name(name: str) -> str:
+    """Return a caller's name for a folder after checking that it can't lead anywhere else."""
+    if not _PLAIN_NAME.fullmatch(name):
+        raise ValueError(
+            f"{name!r} must start with a letter or digit and hold only those, '_', '.' and '-'"
+        )
+    return name
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if the folder is missing."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small UTF-8 file."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, True)
+    try:
+        stream.write(text.encode("utf-8"))
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read one small UTF-8 file; a missing one is empty."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return ""
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write one small JSON file. Dates and times become text."""
+    write_text(spark, path, json.dumps(content, indent=2, default=str) + "\n")
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read one small JSON file; ``None`` if it is missing or a stop left it empty."""
+    text = read_text(spark, path)
+    return json.loads(text) if text else None
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a folder with a name of its own below ``parent``; it goes when the application ends."""
+    folder = join(parent, f"{prefix}-{uuid.uuid4().hex}")
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,0 +1,53 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+A written table cuts the lineage, survives the loss of any executor, can be read by several
+branches of a plan with their own column pruning, and tells the optimizer its true size.
+"""
+
+import tempfile
+import threading
+import uuid
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from shelfcast.sources import files
+
+_lock = threading.Lock()
+_application_folders: dict[tuple[str, str], str] = {}
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new path on shared storage that lasts as long as the Spark application."""
+    with _lock:
+        shared = _checkpoint_folder(spark)
+        key = (spark.sparkContext.applicationId, shared)
+        if key not in _application_folders:
+            _application_folders[key] = files.make_temporary_folder(spark, shared, "shelfcast")
+    return files.join(_application_folders[key], f"{label}-{uuid.uuid4().hex}")
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute the rows once, into a scratch table, and return that table."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, label)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, Any]:
+    """Like ``materialize``, and also return one aggregate taken while the rows were written."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, measure.alias("measure")), label)
+    return stored, observation.get["measure"]
+
+
+def _checkpoint_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfcast-"))
+    return context.getCheckpointDir()
