@@ -76,12 +76,12 @@ def drop_net_returns(monthly: DataFrame) -> DataFrame:
     return monthly.where(F.col("monthly_items") >= 0)
 
 
-def monthly_features(totals: DataFrame, catalogs: Catalogs) -> DataFrame:
-    """The training table. ``totals`` is read twice, so it should be a stored table.
+def monthly_features(monthly: DataFrame) -> DataFrame:
+    """The training table. It reads ``monthly_sales`` twice, so their totals should be stored.
 
     Months of net returns are dropped last: they still feed later lags and the group means.
     """
-    features = add_lag_features(add_group_averages(monthly_sales(totals, catalogs)))
+    features = add_lag_features(add_group_averages(monthly))
     return drop_net_returns(features).select(*MONTHLY_FEATURES.names)
 
 

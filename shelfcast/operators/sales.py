@@ -1,12 +1,13 @@
 """Daily sales: which rows are usable, and what they add up to."""
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import MONTH_KEY, PAIR
-from shelfcast.functions.dates import has_day_shape, month_start, parse_day, shaped_day
+from shelfcast.functions.dates import has_day_shape, instant, month_start, parse_day, shaped_day
 from shelfcast.functions.labels import first_label
 from shelfcast.functions.numbers import is_finite, to_ticks
 from shelfcast.operators.joins import fits_broadcast
@@ -30,6 +31,12 @@ def invalid_sales(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", defect(parse_day("date"))).where(F.col("reason").isNotNull())
 
 
+def split_by_upload(sales: DataFrame, moment: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """The sales uploaded before a moment, and those uploaded from then on."""
+    earlier = F.col("uploaded_at") < instant(moment)
+    return sales.where(earlier), sales.where(~earlier)
+
+
 def apply_aliases(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Replace ``item_id`` by its alias target, once: chains are not followed."""
     joined = rows.join(aliases.select("item_id", "target_id"), "item_id", "left")

@@ -99,6 +99,18 @@ TYPED_SALES = table_schema(
     item_price=DOUBLE,
     item_cnt_day=DOUBLE,
 )
+AUGMENTED_SALES = table_schema(
+    *TYPED_SALES,
+    year_month_date=DATE,
+    item_category_id=TEXT,
+    item_age=TEXT,
+    main_category=TEXT,
+    general_category=TEXT,
+    device=TEXT,
+    region=TEXT,
+    macro_region=TEXT,
+    segment=TEXT,
+)
 ITEM_CATALOG = table_schema(item_id=TEXT, item_name=TEXT, item_category_id=TEXT, item_age=TEXT)
 CATEGORY_CATALOG = table_schema(
     item_category_id=TEXT,
@@ -111,6 +123,14 @@ CATEGORY_CATALOG = table_schema(
 SHOP_CATALOG = table_schema(
     shop_id=TEXT, shop_name=TEXT, region=TEXT, macro_region=TEXT, segment=TEXT
 )
+MONTHLY_TOTALS = table_schema(
+    year_month_date=DATE,
+    shop_id=BIGINT,
+    item_id=BIGINT,
+    sale_rows=BIGINT,
+    price_ticks=DOUBLE,
+    unit_ticks=DOUBLE,
+)
 MONTHLY_SALES = table_schema(
     year_month_date=DATE,
     month=INT,

@@ -24,12 +24,24 @@ def plain_name(name: str) -> str:
     return name
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The full URI of a path that may be relative or lack a scheme."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
 
+def is_empty(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder is missing or holds no file."""
+    system, location = _locate(spark, folder)
+    return not (system.exists(location) and system.listFiles(location, False).hasNext())
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is missing."""
     system, location = _locate(spark, folder)

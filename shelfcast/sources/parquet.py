@@ -22,6 +22,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that the optimizer recognises, so that joins with it cost nothing."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(*nulls).limit(0)
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the schema's columns in its types, such as text ids as numbers or the reverse."""
     if missing := [name for name in schema.names if name not in rows.columns]:
@@ -37,12 +43,12 @@ def read_conformed(spark: SparkSession, path: str, schema: StructType) -> DataFr
 def stream_files(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, or a single file, as a stream."""
-    parent, _, name = str(path).rstrip("/").rpartition("/")
+    """The Parquet files that arrive anywhere below a folder, or a single file, as a stream."""
+    parent, slash, name = str(path).rstrip("/").rpartition("/")
     # Spark streams a single file only if a pattern names it; this one matches just that name.
     pattern = "{" + re.sub(r"([*?\[\]{},\\])", r"\\\1", name) + "}"
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(files.join(parent or ".", pattern))
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    return reader.schema(schema).parquet(parent + slash + pattern)
 
 
 def replace_table(rows: DataFrame, folder: str, name: str) -> tuple[DataFrame, int]:

@@ -9,13 +9,13 @@ import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.schemas import TEXT, table_schema
 from shelfcast.sources import files
-from shelfcast.sources.parquet import balanced, conform
+from shelfcast.sources.parquet import balanced, conform, empty_table
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -46,7 +46,7 @@ class _DatedTable:
             stored = wanted.intersection(files.list_names(self.spark, self._rows))
             paths = [files.join(self._rows, name) for name in sorted(stored)]
         if not paths or not files.exists(self.spark, self._rows):
-            return self.spark.createDataFrame([], schema).limit(0)
+            return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self._rows)
         return reader.parquet(*paths).select(*schema.names)
 
@@ -54,7 +54,11 @@ class _DatedTable:
         files.write_text(self.spark, self._receipt(change), "")
 
     def _receipt(self, change: str) -> str:
-        return files.join(self.folder, "applied", files.plain_name(change))
+        return files.join(self._receipts, files.plain_name(change))
+
+    @property
+    def _receipts(self) -> str:
+        return files.join(self.folder, "applied")
 
     @property
     def _rows(self) -> str:
@@ -69,44 +73,78 @@ class UpsertTable(_DatedTable):
     makes even sums safe to repeat.
     """
 
+    def is_new(self) -> bool:
+        """Whether no change has been applied yet."""
+        return files.is_empty(self.spark, self._receipts)
+
     def read(self, partitions: Dates | None = None) -> DataFrame:
         """The whole table, or some of its partitions."""
-        return self._scan(self.schema, partitions)
+        return self._scan(self.schema, [] if self.is_new() else partitions)
 
     def merge(
         self, change: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Add rows; ``combine`` reduces them and the stored ones to one row per key."""
-        rows = conform(rows, self.schema).persist()
+        """Add rows that have one row per key; ``combine`` reduces them and the stored ones."""
+        rows = conform(rows, self.schema)
+
+        def content() -> DataFrame:
+            if self.is_new():
+                return rows
+            return combine(self.read(self.touched_by(rows.persist())).union(rows))
+
         try:
-            self.rewrite(change, lambda: combine(self.read(self.touched_by(rows)).union(rows)))
+            self._rewrite(change, content)
         finally:
             rows.unpersist()
 
-    def rewrite(self, change: str, content: Callable[[], DataFrame]) -> None:
-        """Replace the partitions that ``content()`` has rows for, unless the change is applied.
+    def upsert(
+        self,
+        change: str,
+        changed_rows: Callable[[], DataFrame],
+        key: Sequence[str],
+        delete_where: Column | None = None,
+    ) -> None:
+        """Replace, insert or delete rows by key. Only a table without partitions can delete.
 
-        ``content`` is called once any interrupted change is finished, and may read the table. A
-        table without partitions is replaced as a whole.
+        ``changed_rows`` may read the table: it is called once any interrupted change is finished,
+        and not at all if this one is already applied.
         """
+        if self.partition_by and delete_where is not None:
+            raise ValueError("deleting could empty a partition, which would then not be replaced")
+
+        def content() -> DataFrame:
+            rows = changed_rows()
+            stored = self.read([] if self.is_new() else self.touched_by(rows))
+            kept = stored.join(rows.select(*key), list(key), "left_anti")
+            arriving = rows if delete_where is None else rows.where(~delete_where)
+            return kept.unionByName(conform(arriving, self.schema))
+
+        self._rewrite(change, content)
+
+    def _rewrite(self, change: str, content: Callable[[], DataFrame]) -> None:
         self._finish_staged()
         if self.has_applied(change):
             return
         rows = conform(content(), self.schema)
         if self.partition_by:
             rows = balanced(rows, self.partition_by)
+        if self.is_new():
+            # There is nothing to lose yet, so the first change is written in place.
+            self._publish(change, rows, "static")
+            return
         rows.write.mode("overwrite").parquet(self._staged)
         files.write_text(self.spark, files.join(self._staged, "_CHANGE"), change)
         self._finish_staged()
 
     def _finish_staged(self) -> None:
         change = files.read_text(self.spark, files.join(self._staged, "_CHANGE"))
-        if not change or self.has_applied(change):
-            return
-        writer = self.spark.read.schema(self.schema).parquet(self._staged).write.mode("overwrite")
-        if self.partition_by:
-            writer = writer.partitionBy(self.partition_by)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._rows)
+        if change and not self.has_applied(change):
+            staged = self.spark.read.schema(self.schema).parquet(self._staged)
+            self._publish(change, staged, "dynamic")
+
+    def _publish(self, change: str, rows: DataFrame, overwrite_mode: str) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        writer.parquet(self._rows, partitionBy=self.partition_by)
         self._acknowledge(change)
 
     @property
