@@ -5,7 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from shelfcast.jobs.preprocess import RawFiles
 from shelfcast.session import build_session
+from shelfcast.sources.csv import write_csv
+from shelfcast.sources.parquet import read_table
 from tests import awkward_data
 from tests.helpers import session_settings
 
@@ -52,6 +55,22 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def raw_files(spark, awkward_dir, tmp_path_factory):
+    """The awkward sales and listings as CSV files, with the requested keys as keys.csv."""
+    raw = RawFiles(str(tmp_path_factory.mktemp("raw")))
+    tables = {
+        raw.sales: "sales_raw",
+        raw.items: "items_raw",
+        raw.categories: "item_categories_raw",
+        raw.shops: "shops_raw",
+        "keys.csv": "test_keys",
+    }
+    for name, table in tables.items():
+        write_csv(read_table(spark, awkward_dir, table).drop("uploaded_at"), f"{raw.folder}/{name}")
+    return raw
+
+
 @pytest.fixture
 def without_broadcasts(spark):
     """Treat every table as too large to broadcast, as on a large cluster."""
