@@ -1,11 +1,12 @@
 """Keeping derived tables current, one sales upload at a time.
 
-Each store keeps the sums that it needs, so applying an upload never reads earlier sales. Uploads
-are named; they may come in any order, one that was applied is ignored, and one that was stopped
-is finished by applying it again. The first upload is simply the whole history so far.
+Each store keeps the sums that it needs, so applying an upload never reads earlier sales, and it
+writes only the rows that change. Uploads are named; they may come in any order, one that was
+applied is ignored, and one that was stopped is finished by applying it again. The first upload
+is simply the whole history so far.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import LAG_FEATURES, MONTH_KEY, PAIR
@@ -16,7 +17,6 @@ from shelfcast.operators.catalogs import age_items, distinct_items, segment_shop
 from shelfcast.operators.sales import combine_activity, sales_activity
 from shelfcast.schemas import BIGINT, DATE, DOUBLE, MONTHLY_TOTALS, TEXT, table_schema
 from shelfcast.sources import files
-from shelfcast.sources.parquet import replace_table
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.upserts import UpsertTable
 
@@ -24,12 +24,10 @@ KEPT = "kept"
 
 _PAIR = table_schema(shop_id=BIGINT, item_id=BIGINT)
 _LAG_ROWS = table_schema(
-    *_PAIR,
     year_month_date=DATE,
-    unit_ticks=DOUBLE,
-    **dict.fromkeys(["monthly_items", *LAG_FEATURES], DOUBLE),
-    last_upload=TEXT,
-    last_action=TEXT,
+    shop_id=BIGINT,
+    item_id=BIGINT,
+    **dict.fromkeys(["unit_ticks", "monthly_items", *LAG_FEATURES], DOUBLE),
 )
 _STATE = ["year_month_date", "avg_price", "monthly_items"]
 _STATES = table_schema(*_PAIR, year_month_date=DATE, avg_price=DOUBLE, monthly_items=DOUBLE)
@@ -42,30 +40,41 @@ class LagFeatureStore:
     """The lag features of every month, shop and item."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = UpsertTable(spark, folder, _LAG_ROWS, "year_month_date")
+        self._table = UpsertTable(spark, folder, _LAG_ROWS, MONTH_KEY)
 
     def apply(self, upload: str, sales: DataFrame, aliases: DataFrame) -> None:
         """Merge valid sales. Only their pairs are recomputed, from their earliest month on."""
-        self._table.upsert(upload, lambda: self._changes(upload, sales, aliases), MONTH_KEY)
-
-    def read(self, upload: str) -> DataFrame:
-        """The table, with ``action``: whether the latest upload inserted, revised or kept a row."""
-        action = F.when(F.col("last_upload") == upload, F.col("last_action")).otherwise(KEPT)
-        columns = [*MONTH_KEY, "monthly_items", *LAG_FEATURES]
-        return self._table.read().select(*columns, action.alias("action"))
-
-    def _changes(self, upload: str, sales: DataFrame, aliases: DataFrame) -> DataFrame:
-        arrived = monthly.monthly_totals(sales, aliases).select(
+        if self._table.has_applied(upload):
+            return
+        series = monthly.monthly_totals(sales, aliases).select(
             *MONTH_KEY, "unit_ticks", F.lit(True).alias("arrived"), F.lit(False).alias("stored")
         )
-        if self._table.is_new():
-            return self._recomputed(upload, arrived)
-        arrived = materialize(arrived, "upload-totals")
+        if not self._table.is_new():
+            series = self._with_stored_months(materialize(series, "upload-totals"))
+        so_far = Window.partitionBy(*PAIR).orderBy("year_month_date")
+        changed = (
+            monthly.add_lag_features(series.withColumn("monthly_items", two_decimals("unit_ticks")))
+            .withColumn("affected", F.max("arrived").over(so_far))
+            .where("affected")
+            .withColumn("action", F.when(F.col("stored"), "revised").otherwise("inserted"))
+        )
+        self._table.upsert(upload, changed.select(*_LAG_ROWS.names, "action"))
+
+    def read(self) -> DataFrame:
+        """The stored table."""
+        return self._table.read().drop("unit_ticks")
+
+    def report(self, upload: str) -> DataFrame:
+        """The table, with ``action``: whether the upload inserted, revised or kept each row."""
+        actions = self._table.written_by(upload, action=TEXT).select(*MONTH_KEY, "action")
+        return self.read().join(actions, MONTH_KEY, "left").fillna(KEPT, ["action"])
+
+    def _with_stored_months(self, arrived: DataFrame) -> DataFrame:
         stored = self._table.read().join(arrived, PAIR, "left_semi")
-        stored = stored.select(*MONTH_KEY, "unit_ticks", F.lit(False), F.lit(True))
-        # At most two rows per pair and month, so one shuffle serves the sum and the window.
-        series = (
-            arrived.union(stored)
+        flags = F.lit(False).alias("arrived"), F.lit(True).alias("stored")
+        # A pair has at most two rows per month here, so one shuffle serves the sum and the window.
+        return (
+            arrived.unionByName(stored.select(*MONTH_KEY, "unit_ticks", *flags))
             .repartition(*PAIR)
             .groupBy(*MONTH_KEY)
             .agg(
@@ -74,18 +83,6 @@ class LagFeatureStore:
                 F.max("stored").alias("stored"),
             )
         )
-        return materialize(self._recomputed(upload, series), "changed-lags")
-
-    @staticmethod
-    def _recomputed(upload: str, series: DataFrame) -> DataFrame:
-        so_far = Window.partitionBy(*PAIR).orderBy("year_month_date")
-        action = F.when(F.col("stored"), "revised").otherwise("inserted")
-        return (
-            monthly.add_lag_features(series.withColumn("monthly_items", two_decimals("unit_ticks")))
-            .withColumn("affected", F.max("arrived").over(so_far))
-            .where("affected")
-            .withColumns({"last_upload": F.lit(upload), "last_action": action})
-        )
 
 
 class LastHistoryStore:
@@ -96,48 +93,37 @@ class LastHistoryStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._log = files.join(folder, "changes")
-        self._states = UpsertTable(spark, files.join(folder, "states"), _STATES)
-        self._totals = UpsertTable(
-            spark, files.join(folder, "totals"), MONTHLY_TOTALS, "year_month_date"
-        )
+        self._totals = UpsertTable(spark, files.join(folder, "totals"), MONTHLY_TOTALS, MONTH_KEY)
+        self._states = UpsertTable(spark, files.join(folder, "states"), _STATES, PAIR)
 
     def apply(self, upload: str, sales: DataFrame, aliases: DataFrame) -> None:
         """Merge valid sales, then insert, update or delete the states of their pairs."""
         if self._states.has_applied(upload):
             return
-        arrived = materialize(monthly.monthly_totals(sales, aliases), "upload-totals")
-        self._totals.merge(upload, arrived, monthly.combine_totals)
-        self._states.upsert(
-            upload,
-            lambda: replace_table(self._changes(arrived), self._log, upload)[0],
-            PAIR,
-            delete_where=F.col("action") == "deleted",
-        )
-
-    def states(self) -> DataFrame:
-        """The stored table."""
-        return self._states.read()
-
-    def read(self, upload: str) -> DataFrame:
-        """Every pair with a state before or after the latest upload, and what that did to it."""
-        actions = self._spark.read.parquet(files.join(self._log, upload)).select(*PAIR, "action")
-        return self.states().join(actions, PAIR, "full").fillna(KEPT, ["action"])
-
-    def _changes(self, arrived: DataFrame) -> DataFrame:
-        pairs = arrived.select(*PAIR).distinct()
-        months = monthly.monthly_demand(self._totals.read().join(pairs, PAIR, "left_semi"))
-        after = monthly.latest_rows(monthly.drop_net_returns(months)).select(*PAIR, *_STATE)
-        before = self.states().join(pairs, PAIR, "left_semi")
+        self._totals.merge(upload, monthly.monthly_totals(sales, aliases), monthly.combine_totals)
+        totals, before = self._totals.read(), self.read()
+        if not self._states.is_new():
+            arrived = self._totals.written_by(upload)
+            totals, before = (rows.join(arrived, PAIR, "left_semi") for rows in (totals, before))
+        after = monthly.latest_rows(monthly.drop_net_returns(monthly.monthly_demand(totals)))
         both = after.join(before.select(*PAIR, F.struct(*_STATE).alias("before")), PAIR, "full")
         actions = {
             "inserted": F.col("before").isNull(),
             "deleted": F.col("year_month_date").isNull(),
             "updated": F.col("before") != F.struct(*_STATE),
         }
-        judged = both.select(*PAIR, *_STATE, first_label(actions).alias("action"))
-        return judged.where(F.col("action").isNotNull())
+        judged = both.select(*_STATES.names, first_label(actions, KEPT).alias("action"))
+        action = F.col("action")
+        self._states.upsert(upload, judged.where(action != KEPT), delete_where=action == "deleted")
+
+    def read(self) -> DataFrame:
+        """The stored table."""
+        return self._states.read()
+
+    def report(self, upload: str) -> DataFrame:
+        """Every pair with a state before or after the latest upload, and what that did to it."""
+        actions = self._states.written_by(upload, action=TEXT).select(*PAIR, "action")
+        return self.read().join(actions, PAIR, "full").fillna(KEPT, ["action"])
 
 
 class LabelStore:
@@ -148,36 +134,39 @@ class LabelStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._log = files.join(folder, "changes")
-        self._activity = UpsertTable(spark, files.join(folder, "activity"), _ACTIVITY)
-        self._labels = UpsertTable(spark, files.join(folder, "labels"), _LABELS)
+        self._activity = UpsertTable(spark, files.join(folder, "activity"), _ACTIVITY, PAIR)
+        self._labels = UpsertTable(spark, files.join(folder, "labels"), _LABELS, _ENTITY)
 
     def apply(self, upload: str, sales: DataFrame, items: DataFrame, shops: DataFrame) -> None:
-        """Merge valid sales, and upsert the labels of the raw listings that are new or changed."""
+        """Merge valid sales, and bring the labels in line with them and with the raw listings."""
+        if self._labels.has_applied(upload):
+            return
         self._activity.merge(upload, sales_activity(sales), combine_activity)
-        self._labels.upsert(
-            upload, lambda: replace_table(self._changes(items, shops), self._log, upload)[0], _ENTITY
+        activity = self._activity.read()
+        ages = _labels_of(age_items(distinct_items(items), activity), "item", "item_age")
+        segments = _labels_of(segment_shops(shops, activity), "shop", "segment")
+        new = ages.union(segments).withColumn("listed", F.lit(True))
+        old = self.read().withColumnRenamed("label", "old_label").withColumn("known", F.lit(True))
+        delisted = F.col("listed").isNull()
+        changed = new.join(old, _ENTITY, "full").where(
+            F.col("known").isNull() | delisted | _is_relabelled()
         )
+        self._labels.upsert(upload, changed, delete_where=delisted)
 
-    def labels(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """The stored table."""
         return self._labels.read()
 
-    def read(self, upload: str) -> DataFrame:
+    def report(self, upload: str) -> DataFrame:
         """The labels that an upload changed, before and after."""
-        changes = self._spark.read.parquet(files.join(self._log, upload))
-        relabelled = changes.where(~F.col("label").eqNullSafe(F.col("old_label")))
+        relabelled = self._labels.written_by(upload, old_label=TEXT).where(_is_relabelled())
         return relabelled.select(*_ENTITY, "old_label", F.col("label").alias("new_label"))
 
-    def _changes(self, items: DataFrame, shops: DataFrame) -> DataFrame:
-        def entries(rows: DataFrame, entity: str, label: str) -> DataFrame:
-            identity = F.col(f"{entity}_id").cast("string")
-            return rows.select(F.lit(entity), identity, label).toDF(*_LABELS.names)
 
-        activity = self._activity.read()
-        ages = entries(age_items(distinct_items(items), activity), "item", "item_age")
-        segments = entries(segment_shops(shops, activity), "shop", "segment")
-        old = self.labels().withColumnRenamed("label", "old_label").withColumn("known", F.lit(True))
-        differs = F.col("known").isNull() | ~F.col("label").eqNullSafe(F.col("old_label"))
-        return ages.union(segments).join(old, _ENTITY, "left").where(differs).drop("known")
+def _labels_of(catalog: DataFrame, entity: str, label: str) -> DataFrame:
+    identity = F.col(f"{entity}_id").cast("string")
+    return catalog.select(F.lit(entity), identity, label).toDF(*_LABELS.names)
+
+
+def _is_relabelled() -> Column:
+    return ~F.col("label").eqNullSafe(F.col("old_label"))

@@ -113,7 +113,8 @@ class ServingTables:
 
 def served_predictions(spark: SparkSession, folder: str) -> InsertOnlyTable:
     """The table that new forecasts are inserted into between refreshes, once per id."""
-    return InsertOnlyTable(spark, files.join(folder, "predictions"), schemas.PREDICTIONS, "date")
+    path = files.join(folder, "predictions")
+    return InsertOnlyTable(spark, path, schemas.PREDICTIONS, key="id", partition_by="date")
 
 
 def _write_judged(judged: DataFrame, path: str) -> tuple[DataFrame, TableLoad]:

@@ -1,6 +1,5 @@
 """The item, category and shop catalogs, and attaching their attributes to other rows."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -91,9 +90,10 @@ class Catalogs:
             age_items(self.items, activity), self.categories, segment_shops(self.shops, activity)
         )
 
-    def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Catalogs":
-        """Apply one function to all three catalogs."""
-        return Catalogs(change(self.items), change(self.categories), change(self.shops))
+    def prepare(self) -> "Catalogs":
+        """Compute the lookups of ``describe`` now, which otherwise happens on its first use."""
+        _ = self._lookups
+        return self
 
     def describe(self, rows: DataFrame) -> DataFrame:
         """Add the attributes of each row's item, category and shop; null where there is no match."""

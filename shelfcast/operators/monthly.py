@@ -37,10 +37,14 @@ def monthly_demand(totals: DataFrame) -> DataFrame:
     )
 
 
+def describe_months(demand: DataFrame, catalogs: Catalogs) -> DataFrame:
+    """Add the month's number and the attributes of the shop and the item to monthly rows."""
+    return catalogs.describe(demand).withColumn("month", F.month("year_month_date"))
+
+
 def monthly_sales(totals: DataFrame, catalogs: Catalogs) -> DataFrame:
-    """Monthly demand with the month's number and the attributes of the shop and the item."""
-    described = catalogs.describe(monthly_demand(totals))
-    return described.withColumn("month", F.month("year_month_date")).select(*MONTHLY_SALES.names)
+    """Monthly demand with its attributes."""
+    return describe_months(monthly_demand(totals), catalogs).select(*MONTHLY_SALES.names)
 
 
 def add_lag_features(monthly: DataFrame) -> DataFrame:
@@ -54,8 +58,8 @@ def add_lag_features(monthly: DataFrame) -> DataFrame:
     return monthly.withColumns(earlier).withColumns(features).drop(*earlier)
 
 
-def add_group_averages(monthly: DataFrame) -> DataFrame:
-    """Add the mean ``monthly_items`` of each row's ``GROUP_AVERAGES`` groups, over all months.
+def group_averages(monthly: DataFrame) -> DataFrame:
+    """A lookup from ``ATTRIBUTES`` to their ``GROUP_AVERAGES``: mean units over all months.
 
     The groups are few and huge, so the rows are never shuffled by them: one aggregate reduces
     them to a cell per combination of attributes, and all three means are taken from the cells.
@@ -67,8 +71,12 @@ def add_group_averages(monthly: DataFrame) -> DataFrame:
     for name, attributes in GROUP_AVERAGES.items():
         group = Window.partitionBy(*attributes)
         means.append(from_ticks(F.sum("ticks").over(group) / F.sum("rows").over(group)).alias(name))
-    lookup = as_lookup(cells.select(*ATTRIBUTES, *means), "group-averages")
-    return join_null_safe(monthly, lookup, ATTRIBUTES)
+    return as_lookup(cells.select(*ATTRIBUTES, *means), "group-averages")
+
+
+def add_group_averages(rows: DataFrame, averages: DataFrame) -> DataFrame:
+    """Give rows the ``group_averages`` of their attributes. Null is a group like any other."""
+    return join_null_safe(rows, averages, ATTRIBUTES)
 
 
 def drop_net_returns(monthly: DataFrame) -> DataFrame:
@@ -76,13 +84,17 @@ def drop_net_returns(monthly: DataFrame) -> DataFrame:
     return monthly.where(F.col("monthly_items") >= 0)
 
 
-def monthly_features(monthly: DataFrame) -> DataFrame:
-    """The training table. It reads ``monthly_sales`` twice, so their totals should be stored.
+def monthly_features(totals: DataFrame, catalogs: Catalogs) -> DataFrame:
+    """The training table. ``totals`` is read twice, so it should be a stored table.
 
-    Months of net returns are dropped last: they still feed later lags and the group means.
+    Months of net returns are dropped, but they still feed later lags and the group means.
     """
-    features = add_lag_features(add_group_averages(monthly))
-    return drop_net_returns(features).select(*MONTHLY_FEATURES.names)
+    averages = group_averages(monthly_sales(totals, catalogs))
+    # An item has one row per shop and month, so this spreads evenly. The one shuffle of narrow rows
+    # serves both the window and the join with an item catalog that is too large to broadcast.
+    lagged = add_lag_features(monthly_demand(totals).repartition("item_id"))
+    described = describe_months(drop_net_returns(lagged), catalogs)
+    return add_group_averages(described, averages).select(*MONTHLY_FEATURES.names)
 
 
 def latest_rows(monthly: DataFrame) -> DataFrame:

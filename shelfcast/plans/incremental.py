@@ -60,4 +60,4 @@ def _apply_in_turn(
     old, new = split_by_upload(sales, new_from)
     store.apply("history", old, *tables)
     store.apply("newest", new, *tables)
-    return store.read("newest")
+    return store.report("newest")

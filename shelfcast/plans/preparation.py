@@ -52,7 +52,8 @@ def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each month, shop and item, the mean demand of its category, region and segment groups."""
-    averaged = monthly.add_group_averages(DataFolder(spark, data_dir).monthly_sales)
+    rows = DataFolder(spark, data_dir).monthly_sales
+    averaged = monthly.add_group_averages(rows, monthly.group_averages(rows))
     return ids_as_text(averaged.select(*MONTH_KEY, *GROUP_AVERAGES))
 
 

@@ -95,16 +95,13 @@ class DataFolder:
 
     @cached_property
     def monthly_sales(self) -> DataFrame:
-        """Monthly demand with attributes. Its two scans of the sales run side by side."""
-        totals, catalogs = run_together(
-            self.spark, lambda: self.stored_totals, lambda: self.catalogs
-        )
-        return monthly.monthly_sales(totals, catalogs)
+        """Monthly demand with its attributes."""
+        return monthly.monthly_sales(*self._totals_and_catalogs())
 
     @cached_property
     def monthly_features(self) -> DataFrame:
         """The training table without outlier removal."""
-        return monthly.monthly_features(self.monthly_sales)
+        return monthly.monthly_features(*self._totals_and_catalogs())
 
     @cached_property
     def stored_features(self) -> DataFrame:
@@ -115,3 +112,7 @@ class DataFolder:
     def current_forecasts(self) -> DataFrame:
         """The newest stored prediction for each month, shop and item."""
         return current_forecasts(self.table("past_predictions"))
+
+    def _totals_and_catalogs(self) -> list:
+        """Each takes a scan of the sales, and the two run side by side."""
+        return run_together(self.spark, lambda: self.stored_totals, lambda: self.catalogs.prepare())

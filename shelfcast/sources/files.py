@@ -36,18 +36,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_empty(spark: SparkSession, folder: str) -> bool:
-    """Whether a folder is missing or holds no file."""
-    system, location = _locate(spark, folder)
-    return not (system.exists(location) and system.listFiles(location, False).hasNext())
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a glob pattern; none if the folder is missing."""
+    return sorted(status.getPath().getName() for status in _matching(spark, folder, pattern))
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder is missing."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+def count_names(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many names ``list_names`` would give, without fetching them from the JVM."""
+    return len(_matching(spark, folder, pattern))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -77,6 +73,15 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
     write_text(spark, path, json.dumps(content, indent=2, default=str) + "\n")
 
 
+def publish_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a new JSON file so that it appears complete or not at all."""
+    unfinished = f"{path}.{uuid.uuid4().hex}.tmp"
+    write_json(spark, unfinished, content)
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.rename(_locate(spark, unfinished)[1], location):
+        raise FileExistsError(f"could not create {path}")
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read one small JSON file; ``None`` if it is missing or a stop left it empty."""
     text = read_text(spark, path)
@@ -92,6 +97,14 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+def _matching(spark: SparkSession, folder: str, pattern: str):
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    glob = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return system.listStatus(location, glob)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

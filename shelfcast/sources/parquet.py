@@ -1,6 +1,7 @@
 """Parquet tables, as batches and as streams of arriving files."""
 
 import re
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -51,11 +52,18 @@ def stream_files(
     return reader.schema(schema).parquet(parent + slash + pattern)
 
 
+def write_counted(rows: DataFrame, path: str, **settings: Any) -> int:
+    """Write Parquet with ``DataFrameWriter.parquet``'s settings, counting the rows on the way."""
+    written = Observation()
+    rows.observe(written, F.count("*").alias("rows")).write.parquet(path, **settings)
+    return written.get["rows"]
+
+
 def replace_table(rows: DataFrame, folder: str, name: str) -> tuple[DataFrame, int]:
     """Write the job output ``name`` within a folder; return it as written, and its row count."""
-    path, written = files.join(folder, name), Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), written.get["rows"]
+    path = files.join(folder, name)
+    count = write_counted(rows, path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), count
 
 
 def balanced(rows: DataFrame, partition_column: str) -> DataFrame:

@@ -1,189 +1,215 @@
-"""Plain Parquet tables that take each named change exactly once.
+"""Parquet tables that take each named change, an upload or a micro-batch, exactly once.
 
-A change is an upload or a micro-batch. Both kinds of table keep their data in a ``rows`` folder
-that any Parquet reader can open, read and write only the date partitions that a change touches,
-and expect one writer at a time.
+A change writes only its own rows. That matters because a few late sales reach into almost every
+month, so rewriting the months that an upload touches would rewrite the table. Each table expects
+one writer at a time.
 """
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, DataType, StructType
 
+from shelfcast.operators.joins import join_null_safe
 from shelfcast.schemas import TEXT, table_schema
 from shelfcast.sources import files
-from shelfcast.sources.parquet import balanced, conform, empty_table
+from shelfcast.sources.parquet import balanced, conform, empty_table, write_counted
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Readers merge at most this many revisions over the base.
+MAX_REVISIONS = 12
 
-Dates = Sequence[dt.date | None]
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
-class _DatedTable:
+class UpsertTable:
+    """One row per key: a base, overridden by the revisions written since.
+
+        parts/<id>/                      rows; never changed once written
+        commits/<number>.<change>.json   the parts in force after a change, with their row counts
+
+    A change counts from the moment its commit file exists, so readers never see half of one and a
+    stopped one leaves no trace. Parts that the latest commit doesn't name may be removed.
+    """
+
     spark: SparkSession
     folder: str
     schema: StructType
+    key: Sequence[str]
     partition_by: str | None = None
 
-    def has_applied(self, change: str) -> bool:
-        """Whether the change is completely in the table."""
-        return files.exists(self.spark, self._receipt(change))
-
-    def touched_by(self, rows: DataFrame) -> Dates | None:
-        """The partitions that the rows belong in; the calendar bounds their number."""
-        if self.partition_by is None:
-            return None
-        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
-
-    def _scan(self, schema: StructType, partitions: Dates | None) -> DataFrame:
-        paths = [self._rows]
-        if partitions is not None:
-            wanted = {f"{self.partition_by}={day or _NULL_PARTITION}" for day in partitions}
-            stored = wanted.intersection(files.list_names(self.spark, self._rows))
-            paths = [files.join(self._rows, name) for name in sorted(stored)]
-        if not paths or not files.exists(self.spark, self._rows):
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self._rows)
-        return reader.parquet(*paths).select(*schema.names)
-
-    def _acknowledge(self, change: str) -> None:
-        files.write_text(self.spark, self._receipt(change), "")
-
-    def _receipt(self, change: str) -> str:
-        return files.join(self._receipts, files.plain_name(change))
-
-    @property
-    def _receipts(self) -> str:
-        return files.join(self.folder, "applied")
-
-    @property
-    def _rows(self) -> str:
-        return files.join(self.folder, "rows")
-
-
-class UpsertTable(_DatedTable):
-    """A table whose rows are revised.
-
-    The new content of the touched partitions is written to ``staged`` before it replaces them. If
-    a job stops in between, the next one finishes from that copy instead of merging again, which
-    makes even sums safe to repeat.
-    """
-
     def is_new(self) -> bool:
         """Whether no change has been applied yet."""
-        return files.is_empty(self.spark, self._receipts)
+        return not self._commit_count()
 
-    def read(self, partitions: Dates | None = None) -> DataFrame:
-        """The whole table, or some of its partitions."""
-        return self._scan(self.schema, [] if self.is_new() else partitions)
+    def has_applied(self, change: str) -> bool:
+        """Whether the change is in the table."""
+        return self._commit(change=files.plain_name(change)) is not None
+
+    def read(self) -> DataFrame:
+        """The table as it is now. Later changes don't affect the result."""
+        return self._resolve(list(self._parts())).drop("deleted")
+
+    def written_by(self, change: str, **further_columns: DataType) -> DataFrame:
+        """The rows that a change upserted or deleted, with any further columns that they had."""
+        commit = self._commit(change=files.plain_name(change))
+        if commit is None:
+            raise ValueError(f"{change} has not been applied to {self.folder}")
+        return self._scan(commit["written"], **further_columns).drop("deleted")
+
+    def upsert(self, change: str, rows: DataFrame, delete_where: Column | None = None) -> None:
+        """Insert, replace or delete rows, at most one per key, unless the change is applied."""
+        if self.has_applied(change):
+            return
+        deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
+        written = self._write(rows.withColumn("deleted", deleted))
+        commit = {"written": next(iter(written)), "parts": self._compacted(self._parts() | written)}
+        name = f"{self._commit_count():09d}.{change}.json"
+        files.publish_json(self.spark, files.join(self._commits, name), commit)
 
     def merge(
         self, change: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Add rows that have one row per key; ``combine`` reduces them and the stored ones."""
+        """Upsert what ``combine`` makes of the rows, one per key, and their keys' stored rows."""
         rows = conform(rows, self.schema)
-
-        def content() -> DataFrame:
-            if self.is_new():
-                return rows
-            return combine(self.read(self.touched_by(rows.persist())).union(rows))
-
+        if self.is_new() or self.has_applied(change):
+            self.upsert(change, rows)
+            return
+        rows.persist()
         try:
-            self._rewrite(change, content)
+            stored = self.read()
+            if self.partition_by:
+                stored = stored.where(F.col(self.partition_by).isin(_dates(rows, self.partition_by)))
+            affected = join_null_safe(stored, rows.select(*self.key), self.key, "left_semi")
+            self.upsert(change, combine(affected.unionByName(rows)))
         finally:
             rows.unpersist()
 
-    def upsert(
-        self,
-        change: str,
-        changed_rows: Callable[[], DataFrame],
-        key: Sequence[str],
-        delete_where: Column | None = None,
-    ) -> None:
-        """Replace, insert or delete rows by key. Only a table without partitions can delete.
-
-        ``changed_rows`` may read the table: it is called once any interrupted change is finished,
-        and not at all if this one is already applied.
-        """
-        if self.partition_by and delete_where is not None:
-            raise ValueError("deleting could empty a partition, which would then not be replaced")
+    def _resolve(self, parts: list[str]) -> DataFrame:
+        if not parts:
+            return empty_table(self.spark, self.schema)
+        base, *revisions = parts
+        rows = self._scan(base)
+        if revisions:
+            revised = self._revised_rows(revisions)
+            kept = join_null_safe(rows, revised.select(*self.key), self.key, "left_anti")
+            rows = kept.union(self._newest(revised))
+        return rows.where(~F.col("deleted"))
+
+    def _compacted(self, parts: dict[str, int]) -> dict[str, int]:
+        """Start a new base once the revisions outweigh it, and fold them when they get many."""
+        base, *revisions = parts
+        if sum(parts[revision] for revision in revisions) > parts[base]:
+            return self._write(self._resolve(list(parts)))
+        if len(revisions) > MAX_REVISIONS:
+            return {base: parts[base]} | self._write(self._newest(self._revised_rows(revisions)))
+        return parts
+
+    def _revised_rows(self, revisions: list[str]) -> DataFrame:
+        numbered = [
+            self._scan(part).withColumn("_revision", F.lit(number))
+            for number, part in enumerate(revisions)
+        ]
+        return reduce(DataFrame.union, numbered)
+
+    def _newest(self, revised: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_revision")))
+        return revised.withColumn("_revision", rank).where(F.col("_revision") == 1).drop("_revision")
+
+    def _write(self, rows: DataFrame) -> dict[str, int]:
+        part = uuid.uuid4().hex
+        rows = rows.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in self.schema})
+        if self.partition_by:
+            rows = balanced(rows, self.partition_by)
+        return {part: write_counted(rows, self._path(part), partitionBy=self.partition_by)}
 
-        def content() -> DataFrame:
-            rows = changed_rows()
-            stored = self.read([] if self.is_new() else self.touched_by(rows))
-            kept = stored.join(rows.select(*key), list(key), "left_anti")
-            arriving = rows if delete_where is None else rows.where(~delete_where)
-            return kept.unionByName(conform(arriving, self.schema))
+    def _scan(self, part: str, **further_columns: DataType) -> DataFrame:
+        schema = table_schema(*self.schema, deleted=BooleanType(), **further_columns)
+        return self.spark.read.schema(schema).parquet(self._path(part)).select(*schema.names)
 
-        self._rewrite(change, content)
+    def _path(self, part: str) -> str:
+        return files.join(self.folder, "parts", part)
 
-    def _rewrite(self, change: str, content: Callable[[], DataFrame]) -> None:
-        self._finish_staged()
-        if self.has_applied(change):
-            return
-        rows = conform(content(), self.schema)
-        if self.partition_by:
-            rows = balanced(rows, self.partition_by)
-        if self.is_new():
-            # There is nothing to lose yet, so the first change is written in place.
-            self._publish(change, rows, "static")
-            return
-        rows.write.mode("overwrite").parquet(self._staged)
-        files.write_text(self.spark, files.join(self._staged, "_CHANGE"), change)
-        self._finish_staged()
+    def _parts(self) -> dict[str, int]:
+        count = self._commit_count()
+        return self._commit(number=f"{count - 1:09d}")["parts"] if count else {}
 
-    def _finish_staged(self) -> None:
-        change = files.read_text(self.spark, files.join(self._staged, "_CHANGE"))
-        if change and not self.has_applied(change):
-            staged = self.spark.read.schema(self.schema).parquet(self._staged)
-            self._publish(change, staged, "dynamic")
+    def _commit_count(self) -> int:
+        return files.count_names(self.spark, self._commits, "*.json")
 
-    def _publish(self, change: str, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(self._rows, partitionBy=self.partition_by)
-        self._acknowledge(change)
+    def _commit(self, number: str = "?" * 9, change: str = "*") -> dict | None:
+        for name in files.list_names(self.spark, self._commits, f"{number}.{change}.json"):
+            return files.read_json(self.spark, files.join(self._commits, name))
+        return None
 
     @property
-    def _staged(self) -> str:
-        return files.join(self.folder, "staged")
+    def _commits(self) -> str:
+        return files.join(self.folder, "commits")
 
 
-class InsertOnlyTable(_DatedTable):
-    """A partitioned table that holds each key once, from sources that deliver copies.
+@dataclass(frozen=True)
+class InsertOnlyTable:
+    """A plain table in ``rows/`` that holds each key once, though its source delivers copies.
 
-    Every change has its own folder within a partition, so stored rows are never rewritten and a
-    repeated change replaces only what it wrote itself.
+    Every change has its own folder within a date partition, so stored rows are never rewritten
+    and a repeated change replaces only what it wrote itself.
     """
 
-    def read(self, partitions: Dates | None = None) -> DataFrame:
-        """The whole table, or some of its partitions."""
-        return self._with_change(partitions).drop("change")
+    spark: SparkSession
+    folder: str
+    schema: StructType
+    key: str
+    partition_by: str
+
+    def read(self) -> DataFrame:
+        """The whole table."""
+        return self._scan([self._rows] if files.exists(self.spark, self._rows) else []).drop("change")
 
-    def insert_missing(self, change: str, rows: DataFrame, key: str) -> DataFrame:
+    def insert_missing(self, change: str, rows: DataFrame) -> DataFrame:
         """Insert the rows whose key the table lacks, and return them as written.
 
-        Rows with one key must be copies. They then share a partition, so however long ago a key
-        first came, only the partitions of these rows are searched for it.
+        Rows with one key must be copies. They then share a date, so however long ago a key first
+        came, only the partitions of these rows are listed and searched for it.
         """
+        receipt = files.join(self.folder, "applied", files.plain_name(change))
         rows = conform(rows, self.schema).persist()
         try:
-            partitions = self.touched_by(rows)
-            if not self.has_applied(change):
-                others = self._with_change(partitions).where(F.col("change") != change)
-                self._write(change, rows.distinct().join(others.select(key), key, "left_anti"))
-                self._acknowledge(change)
+            dates = _dates(rows, self.partition_by)
+            if not files.exists(self.spark, receipt):
+                others = self._partitions(dates).where(F.col("change") != change)
+                self._write(change, rows.distinct().join(others, self.key, "left_anti"))
+                files.write_text(self.spark, receipt, "")
         finally:
             rows.unpersist()
-        return self._with_change(partitions).where(F.col("change") == change).drop("change")
-
-    def _with_change(self, partitions: Dates | None) -> DataFrame:
-        return self._scan(table_schema(*self.schema, change=TEXT), partitions)
+        return self._partitions(dates).where(F.col("change") == change).drop("change")
 
     def _write(self, change: str, rows: DataFrame) -> None:
         writer = balanced(rows, self.partition_by).withColumn("change", F.lit(change)).write
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.partition_by, "change").parquet(self._rows)
+
+    def _partitions(self, dates: Sequence[dt.date | None]) -> DataFrame:
+        wanted = {f"{self.partition_by}={date or _NULL_PARTITION}" for date in dates}
+        stored = wanted.intersection(files.list_names(self.spark, self._rows))
+        return self._scan([files.join(self._rows, name) for name in sorted(stored)])
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        schema = table_schema(*self.schema, change=TEXT)
+        if not paths:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self._rows)
+        return reader.parquet(*paths).select(*schema.names)
+
+    @property
+    def _rows(self) -> str:
+        return files.join(self.folder, "rows")
+
+
+def _dates(rows: DataFrame, column: str) -> list[dt.date | None]:
+    """The distinct values of a date column; the calendar bounds their number."""
+    return [date for (date,) in rows.select(column).distinct().collect()]

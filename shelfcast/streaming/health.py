@@ -18,7 +18,7 @@ from shelfcast.streaming.sinks import StreamTarget
 _SEEN = table_schema(
     sys_event_id=TEXT, datetime=TIMESTAMP, status=TEXT, duration_ms=INT, event_date=DATE
 )
-_PERIOD = table_schema(period_start=TIMESTAMP, period_end=TIMESTAMP, start_date=DATE)
+_PERIOD = table_schema(period_start=TIMESTAMP, period_end=TIMESTAMP)
 _PERIOD_TALLIES = table_schema(*_PERIOD, **dict.fromkeys(TALLIES, BIGINT))
 
 
@@ -26,11 +26,12 @@ def start_tracking(log: DataFrame, target: StreamTarget, hours: int = 24) -> lis
     """Keep tallies for periods of so many hours that start at every full UTC hour."""
     if hours < 1:
         raise ValueError(f"a period lasts at least 1 hour, not {hours}")
-    seen = InsertOnlyTable(log.sparkSession, target.path("events"), _SEEN, "event_date")
-    periods = _periods(log.sparkSession, target)
+    spark = log.sparkSession
+    seen = InsertOnlyTable(spark, target.path("events"), _SEEN, "sys_event_id", "event_date")
+    periods = _periods(spark, target)
 
     def add(batch: DataFrame, change: str) -> None:
-        unseen = seen.insert_missing(change, batch, "sys_event_id")
+        unseen = seen.insert_missing(change, batch)
         periods.merge(change, _period_tallies(unseen, hours), _add_by_period)
 
     events = log.where(F.col("datetime").isNotNull()).withColumn("event_date", utc_day("datetime"))
@@ -39,7 +40,7 @@ def start_tracking(log: DataFrame, target: StreamTarget, hours: int = 24) -> lis
 
 def read_periods(spark: SparkSession, target: StreamTarget) -> DataFrame:
     """Events, availability, latency and errors of every period that holds an event."""
-    return health_figures(_periods(spark, target).read().drop("start_date"))
+    return health_figures(_periods(spark, target).read())
 
 
 def _period_tallies(events: DataFrame, hours: int) -> DataFrame:
@@ -50,7 +51,6 @@ def _period_tallies(events: DataFrame, hours: int) -> DataFrame:
         {
             "period_start": hour_start("first_hour"),
             "period_end": hour_start(F.col("first_hour") + hours),
-            "start_date": utc_day(hour_start("first_hour")),
         }
     )
     return _add_by_period(spread)
@@ -61,4 +61,4 @@ def _add_by_period(tallies: DataFrame) -> DataFrame:
 
 
 def _periods(spark: SparkSession, target: StreamTarget) -> UpsertTable:
-    return UpsertTable(spark, target.path("periods"), _PERIOD_TALLIES, "start_date")
+    return UpsertTable(spark, target.path("periods"), _PERIOD_TALLIES, _PERIOD.names)

@@ -7,6 +7,7 @@ state, which would grow with the whole history.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfcast.columns import MONTH_KEY
 from shelfcast.functions.dates import month_start
 from shelfcast.functions.ids import ids_as_text
 from shelfcast.operators.catalogs import Catalogs
@@ -80,4 +81,4 @@ def read_totals(spark: SparkSession, target: StreamTarget) -> DataFrame:
 
 
 def _totals(spark: SparkSession, target: StreamTarget) -> UpsertTable:
-    return UpsertTable(spark, target.path("totals"), MONTHLY_TOTALS, "year_month_date")
+    return UpsertTable(spark, target.path("totals"), MONTHLY_TOTALS, MONTH_KEY, "year_month_date")

@@ -1,13 +1,15 @@
 """Scratch tables, releases and tables that take each change once."""
 
 import datetime as dt
+import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.schemas import BIGINT, DATE, TEXT, table_schema
-from shelfcast.sources import files
+from shelfcast.sources import files, upserts
 from shelfcast.sources.releases import Releases
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.upserts import InsertOnlyTable, UpsertTable
@@ -56,54 +58,62 @@ def test_only_published_releases_are_in_service(spark, tmp_path):
     assert releases.table("t") == files.join(third, "t")
 
 
-def test_a_merge_counts_once_and_leaves_other_partitions_untouched(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), SCHEMA, "day")
-    table.merge("a", frame(spark, [(MAY, "x", 1), (JUNE, "x", 2), (None, "x", 3)], SCHEMA), add_up)
-    may = data_files(tmp_path / "rows" / "day=2015-05-01")
+def test_a_merge_counts_once_and_writes_only_its_keys(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["day", "key"], "day")
+    first = [(MAY, "x", 1), (JUNE, "x", 2), (JUNE, None, 3), (JUNE, "y", 4)]
+    table.merge("a", frame(spark, first, SCHEMA), add_up)
+    before, earlier_files = table.read(), data_files(tmp_path)
     for _ in range(2):
-        table.merge("b", frame(spark, [(JUNE, "x", 10), (None, "x", 20)], SCHEMA), add_up)
+        table.merge("b", frame(spark, [(JUNE, "x", 10), (JUNE, None, 20)], SCHEMA), add_up)
     table.merge("nothing", frame(spark, [], SCHEMA), add_up)
-    assert_same_rows(table.read(), [(MAY, "x", 1), (JUNE, "x", 12), (None, "x", 23)])
-    assert may and data_files(tmp_path / "rows" / "day=2015-05-01") == may
 
+    revised = [(JUNE, "x", 12), (JUNE, None, 23)]
+    assert_same_rows(table.read(), [(MAY, "x", 1), (JUNE, "y", 4), *revised])
+    assert_same_rows(table.written_by("b"), revised)
+    assert_same_rows(before, first)
+    assert sum(pq.read_metadata(path).num_rows for path in data_files(tmp_path) - earlier_files) == 2
 
-@pytest.mark.parametrize("step", ["_publish", "_acknowledge"])
-def test_a_stopped_merge_is_neither_lost_nor_doubled(spark, tmp_path, monkeypatch, step):
-    table = UpsertTable(spark, str(tmp_path), SCHEMA, "day")
+
+def test_a_stopped_merge_is_neither_seen_nor_doubled(spark, tmp_path, monkeypatch):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["day", "key"])
 
     def merge(change, amount):
         table.merge(change, frame(spark, [(MAY, "x", amount)], SCHEMA), add_up)
 
-    for change, amount, following in [("a", 1, "b"), ("c", 100, "d")]:
-        with stopping_at(monkeypatch, UpsertTable, step), pytest.raises(Stop):
+    for change, amount, following in [("a", 1, "b"), ("c.json", 100, "d")]:
+        before = table.read()
+        with stopping_at(monkeypatch, files, "publish_json"), pytest.raises(Stop):
             merge(change, amount)
+        assert_same_rows(table.read(), before)
         merge(following, amount * 10)
         merge(change, amount)
     assert_same_rows(table.read(), [(MAY, "x", 1111)])
 
 
-def test_an_upsert_replaces_inserts_and_deletes_down_to_nothing(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), SCHEMA)
-
-    def upsert(change, amounts):
+def test_upserts_and_deletes_act_like_a_dictionary_through_compactions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "MAX_REVISIONS", 2)
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
+    draw, expected, parts_read = random.Random(2), {}, []
+    for number in range(8):
+        keys = draw.sample("abcdefghijkl", 3 if number else 12)
+        amounts = {key: draw.choice([None, number, number]) for key in keys}
         rows = frame(spark, [(MAY, key, amount) for key, amount in amounts.items()], SCHEMA)
-        table.upsert(change, lambda: rows, ["key"], delete_where=F.col("amount").isNull())
-
-    upsert("a", {"x": 1, "y": 2, "z": 3})
-    upsert("b", {"x": 5, "y": None, "w": 7})
-    assert_same_rows(table.read().drop("day"), [("x", 5), ("z", 3), ("w", 7)])
-    upsert("c", dict.fromkeys("xzw"))
-    assert table.read().isEmpty()
+        table.upsert(f"change-{number}", rows, delete_where=F.col("amount").isNull())
+        expected = {key: n for key, n in (expected | amounts).items() if n is not None}
+        assert_same_rows(table.read().drop("day"), list(expected.items()))
+        parts_read.append(len({Path(path).parent for path in table.read().inputFiles()}))
+    assert max(parts_read) == 3
+    assert 1 in parts_read[1:]
 
 
 def test_an_insert_takes_each_key_once_even_after_a_stop(spark, tmp_path, monkeypatch):
-    table = InsertOnlyTable(spark, str(tmp_path), SCHEMA, "day")
+    table = InsertOnlyTable(spark, str(tmp_path), SCHEMA, "key", "day")
     x, y, z = (MAY, "x", 1), (None, "y", 2), (JUNE, "z", 3)
-    table.insert_missing("01", frame(spark, [x, x, y], SCHEMA), "key")
+    table.insert_missing("01", frame(spark, [x, x, y], SCHEMA))
     earlier = data_files(tmp_path)
-    with stopping_at(monkeypatch, InsertOnlyTable, "_acknowledge"), pytest.raises(Stop):
-        table.insert_missing("1", frame(spark, [x, y, z], SCHEMA), "key")
+    with stopping_at(monkeypatch, files, "write_text"), pytest.raises(Stop):
+        table.insert_missing("1", frame(spark, [x, y, z], SCHEMA))
     for _ in range(2):
-        assert_same_rows(table.insert_missing("1", frame(spark, [x, y, z], SCHEMA), "key"), [z])
+        assert_same_rows(table.insert_missing("1", frame(spark, [x, y, z], SCHEMA)), [z])
     assert_same_rows(table.read(), [x, y, z])
     assert earlier < data_files(tmp_path)
