@@ -14,25 +14,16 @@ SECONDS_PER_DAY = 86_400
 _DAY_SHAPE = r"\A[0-9]{2}\.[0-9]{2}\.(?!0000)[0-9]{4}\z"
 
 
-def has_day_shape(text: Column | str) -> Column:
-    """Whether the text is written exactly as dd.MM.yyyy, be that a real day or not."""
-    return as_column(text).rlike(_DAY_SHAPE)
-
-
-def shaped_day(text: Column | str) -> Column:
-    """The day named by text that ``has_day_shape``; null if the calendar has no such day.
+def parse_day(text: Column | str) -> Column:
+    """The day written exactly as dd.MM.yyyy; null for other text and for days that don't exist.
 
-    Reordering the bytes and casting is about twice as fast as a format parser, and doesn't
-    depend on the session's parser policy.
+    Reordering the bytes and casting is faster than a format parser, and doesn't depend on the
+    session's parser policy.
     """
-    raw, dash = as_column(text).cast("binary"), F.lit(b"-")
+    text = as_column(text)
+    raw, dash = text.cast("binary"), F.lit(b"-")
     iso = F.concat(raw.substr(7, 4), dash, raw.substr(4, 2), dash, raw.substr(1, 2))
-    return iso.cast("string").try_cast("date")
-
-
-def parse_day(text: Column | str) -> Column:
-    """The real day written exactly as dd.MM.yyyy; null for any other text."""
-    return F.when(has_day_shape(text), shaped_day(text))
+    return F.when(text.rlike(_DAY_SHAPE), iso.cast("string").try_cast("date"))
 
 
 def month_start(day: Column | str) -> Column:

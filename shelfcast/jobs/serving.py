@@ -13,7 +13,7 @@ from shelfcast import schemas
 from shelfcast.operators.catalogs import Catalogs
 from shelfcast.operators.constraints import (
     SERVING_RULES,
-    count_copies,
+    distinct_rows,
     judge_rows,
     serving_catalogs,
 )
@@ -76,23 +76,10 @@ class ServingTables:
         copy or rejection raises ``ConstraintViolation`` instead and nothing is replaced.
         """
         draft = self._releases.draft()
-        loaded: dict[str, DataFrame] = {}
-        loads: dict[str, TableLoad] = {}
-
-        def load(name: str) -> None:
-            judged = judge_rows(count_copies(offered[name]), SERVING_RULES[name], loaded)
-            loaded[name], loads[name] = _write_judged(judged, files.join(draft, name))
-            log.info("%s: %s", name, loads[name])
-
-        order = TopologicalSorter({n: rules.references.values() for n, rules in SERVING_RULES.items()})
-        order.prepare()
-        while ready := order.get_ready():
-            run_together(self._spark, *(partial(load, name) for name in ready))
-            order.done(*ready)
-
+        loaded, loads = _load_in_order(self._spark, offered, draft)
         dirty = sorted(name for name, n in loads.items() if n.repeated_rows or n.rejected_rows)
         if strict and dirty:
-            raise ConstraintViolation(f"repeated or invalid rows in {', '.join(dirty)}; see {draft}")
+            raise ConstraintViolation(f"bad or repeated rows in {', '.join(dirty)}; see {draft}")
         self._releases.publish(draft)
         summaries = [_summary(name, loads[name], loaded[name]) for name in SERVING_RULES]
         return reduce(DataFrame.unionByName, summaries)
@@ -117,6 +104,27 @@ def served_predictions(spark: SparkSession, folder: str) -> InsertOnlyTable:
     return InsertOnlyTable(spark, path, schemas.PREDICTIONS, key="id", partition_by="date")
 
 
+def _load_in_order(
+    spark: SparkSession, offered: Mapping[str, DataFrame], folder: str
+) -> tuple[dict[str, DataFrame], dict[str, TableLoad]]:
+    """Write each table once its parents are written, and as many at a time as that allows."""
+    reductions = [partial(distinct_rows, offered[n], r.primary_key) for n, r in SERVING_RULES.items()]
+    distinct = dict(zip(SERVING_RULES, run_together(spark, *reductions)))
+    loaded, loads = {}, {}
+
+    def load(name: str) -> None:
+        judged = judge_rows(distinct[name], SERVING_RULES[name], loaded)
+        loaded[name], loads[name] = _write_judged(judged, files.join(folder, name))
+        log.info("%s: %s", name, loads[name])
+
+    order = TopologicalSorter({n: rules.references.values() for n, rules in SERVING_RULES.items()})
+    order.prepare()
+    while ready := order.get_ready():
+        run_together(spark, *(partial(load, name) for name in ready))
+        order.done(*ready)
+    return loaded, loads
+
+
 def _write_judged(judged: DataFrame, path: str) -> tuple[DataFrame, TableLoad]:
     """Write loaded and rejected rows to their own folders in one pass, counting on the way."""
     spark, counts = judged.sparkSession, Observation()

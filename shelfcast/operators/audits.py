@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import PAIR
-from shelfcast.functions.dates import month_number, parse_day, utc_day
+from shelfcast.functions.dates import month_number, utc_day
 from shelfcast.functions.labels import first_label
 from shelfcast.functions.numbers import from_ticks, stable_sum, to_ticks, two_decimals
 from shelfcast.functions.text import normalized_name
@@ -17,6 +17,7 @@ from shelfcast.operators.sales import (
     sales_activity,
     sum_by_month,
     valid_sales,
+    with_day,
 )
 from shelfcast.schemas import SALES_FILE
 from shelfcast.sources.scratch import materialize
@@ -27,7 +28,7 @@ _LATE_FROM_MONTHS = 2
 
 def upload_quality(raw: DataFrame) -> DataFrame:
     """For each upload, how many rows are unusable, valid, late, or copies of an earlier row."""
-    rows = raw.withColumn("day", parse_day("date")).withColumn("defect", defect(F.col("day")))
+    rows = with_day(raw, "day").withColumn("defect", defect("day"))
     valid = F.col("defect").isNull()
     delay = month_number(utc_day("uploaded_at")) - month_number("day")
     counts = rows.groupBy("uploaded_at").agg(
@@ -100,9 +101,8 @@ def reconcile_layers(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     Invalid rows pass through the monthly sum without shop and item, so that they count as raw
     rows only. Those without a readable date have a null month.
     """
-    dated = raw.withColumn("date", parse_day("date"))
-    usable = defect(F.col("date")).isNull()
-    masked = dated.withColumns(
+    usable = defect().isNull()
+    masked = with_day(raw).withColumns(
         {name: F.when(usable, F.col(name)) for name in [*PAIR, "item_cnt_day"]}
     )
     amounts = {"rows": F.lit(1), "unit_ticks": to_ticks("item_cnt_day")}

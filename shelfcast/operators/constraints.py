@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.labels import first_label
 from shelfcast.operators.catalogs import Catalogs
-from shelfcast.operators.joins import mark_known
+from shelfcast.operators.joins import as_lookup, mark_known
+from shelfcast.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -105,18 +106,13 @@ def serving_catalogs(catalogs: Catalogs) -> dict[str, DataFrame]:
     }
 
 
-def count_copies(rows: DataFrame) -> DataFrame:
-    """Each distinct row once, with the number of its ``copies``."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-
-
 def repeated_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Primary keys held by several rows. More than one ``distinct_rows`` means a conflict."""
 
     def check(name: str, rows: DataFrame) -> DataFrame:
         key = F.col(SERVING_RULES[name].primary_key)
         return (
-            count_copies(rows.where(key.isNotNull()))
+            _count_copies(rows.where(key.isNotNull()))
             .groupBy(key.cast("string").alias("key_value"))
             .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
             .where(F.col("row_count") > 1)
@@ -178,23 +174,34 @@ def broken_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(check(name, rows) for name, rows in tables.items()).where(F.col("row_count") > 0)
 
 
-def judge_rows(rows: DataFrame, rules: TableRules, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Add ``reason`` to distinct rows: the first rule that a row breaks, or null if it may load.
+def distinct_rows(rows: DataFrame, key: str) -> DataFrame:
+    """Each row once, with its ``copies`` and whether its key is ``contested`` by a different row.
 
-    Conflicts are counted by an aggregate and joined back, since a window would bring all rows of
+    Conflicts are found by an aggregate and joined back, since a window would bring all rows of
     a much-used key into one task.
     """
-    key = rules.primary_key
-    contested = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
-    marked = mark_known(rows, key, contested, "_contested")
-    breaches = {f"primary_key:{key}": F.col("_contested")}
+    distinct = materialize(_count_copies(rows), "distinct-rows")
+    contested = distinct.groupBy(key).count().where(F.col("count") > 1).select(key)
+    return mark_known(distinct, key, as_lookup(contested, "contested-keys"), "contested")
+
+
+def judge_rows(
+    distinct: DataFrame, rules: TableRules, parents: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Give ``distinct_rows`` a ``reason``: the first rule that a row breaks, or null."""
+    breaches = {f"primary_key:{rules.primary_key}": F.col("contested")}
     for (column, rule), broken in rules.column_breaches().items():
         breaches[f"{rule}:{column}"] = broken
+    marked = distinct
     for column, parent in rules.references.items():
         parent_keys = parents[parent].select(SERVING_RULES[parent].primary_key)
         marked = mark_known(marked, column, parent_keys, f"_has_{column}")
         breaches[f"foreign_key:{column}"] = F.col(column).isNotNull() & ~F.col(f"_has_{column}")
-    return marked.select(*rows.columns, first_label(breaches).alias("reason"))
+    return marked.select(*distinct.columns, first_label(breaches).alias("reason")).drop("contested")
+
+
+def _count_copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
 def _union(frames: Iterable[DataFrame]) -> DataFrame:

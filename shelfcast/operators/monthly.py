@@ -37,14 +37,9 @@ def monthly_demand(totals: DataFrame) -> DataFrame:
     )
 
 
-def describe_months(demand: DataFrame, catalogs: Catalogs) -> DataFrame:
-    """Add the month's number and the attributes of the shop and the item to monthly rows."""
-    return catalogs.describe(demand).withColumn("month", F.month("year_month_date"))
-
-
 def monthly_sales(totals: DataFrame, catalogs: Catalogs) -> DataFrame:
-    """Monthly demand with its attributes."""
-    return describe_months(monthly_demand(totals), catalogs).select(*MONTHLY_SALES.names)
+    """Monthly demand with the month's number and the attributes of the shop and the item."""
+    return _described(monthly_demand(totals), catalogs).select(*MONTHLY_SALES.names)
 
 
 def add_lag_features(monthly: DataFrame) -> DataFrame:
@@ -89,12 +84,12 @@ def monthly_features(totals: DataFrame, catalogs: Catalogs) -> DataFrame:
 
     Months of net returns are dropped, but they still feed later lags and the group means.
     """
-    averages = group_averages(monthly_sales(totals, catalogs))
-    # An item has one row per shop and month, so this spreads evenly. The one shuffle of narrow rows
-    # serves both the window and the join with an item catalog that is too large to broadcast.
-    lagged = add_lag_features(monthly_demand(totals).repartition("item_id"))
-    described = describe_months(drop_net_returns(lagged), catalogs)
-    return add_group_averages(described, averages).select(*MONTHLY_FEATURES.names)
+    return _with_context(_lagged_months(totals), totals, catalogs)
+
+
+def last_history(totals: DataFrame, catalogs: Catalogs) -> DataFrame:
+    """The ``latest_rows`` of ``monthly_features``, picked before anything is joined to them."""
+    return _with_context(latest_rows(_lagged_months(totals)), totals, catalogs)
 
 
 def latest_rows(monthly: DataFrame) -> DataFrame:
@@ -108,3 +103,19 @@ def split_by_month(monthly: DataFrame, cutoff: dt.date) -> tuple[DataFrame, Data
     """The rows up to and including the cutoff, and the later ones."""
     month = F.col("year_month_date")
     return monthly.where(month <= cutoff), monthly.where(month > cutoff)
+
+
+def _lagged_months(totals: DataFrame) -> DataFrame:
+    # An item has one row per shop and month, so this spreads evenly. The one shuffle of narrow rows
+    # serves both the windows and the join with an item catalog that is too large to broadcast.
+    return drop_net_returns(add_lag_features(monthly_demand(totals).repartition("item_id")))
+
+
+def _with_context(lagged: DataFrame, totals: DataFrame, catalogs: Catalogs) -> DataFrame:
+    averages = group_averages(monthly_sales(totals, catalogs))
+    described = _described(lagged, catalogs)
+    return add_group_averages(described, averages).select(*MONTHLY_FEATURES.names)
+
+
+def _described(demand: DataFrame, catalogs: Catalogs) -> DataFrame:
+    return catalogs.describe(demand).withColumn("month", F.month("year_month_date"))

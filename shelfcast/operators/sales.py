@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import MONTH_KEY, PAIR
-from shelfcast.functions.dates import has_day_shape, instant, month_start, parse_day, shaped_day
+from shelfcast.functions.dates import instant, month_start, parse_day
 from shelfcast.functions.labels import first_label
 from shelfcast.functions.numbers import is_finite, to_ticks
 from shelfcast.operators.joins import fits_broadcast
@@ -15,20 +15,27 @@ from shelfcast.operators.joins import fits_broadcast
 DEFECTS = ("bad_date", "missing_id", "bad_number")
 
 
-def defect(day: Column) -> Column:
-    """The first of ``DEFECTS`` that a raw sales row with this parsed day has, or null."""
-    return first_label(dict(zip(DEFECTS, (day.isNull(), ~_has_ids(), ~_has_numbers()))))
+def with_day(raw: DataFrame, name: str = "date") -> DataFrame:
+    """Parse the raw ``date`` into the named column, which is null where that fails."""
+    # The optimizer would copy a plain expression into every filter on it, and parsing is half the
+    # cost of scanning the sales. It leaves an exploded value alone.
+    return raw.withColumn(name, F.explode_outer(F.array(parse_day("date"))))
+
+
+def defect(day: str = "date") -> Column:
+    """The first of ``DEFECTS`` that a sales row has, or null, given its parsed day's column."""
+    return first_label(dict(zip(DEFECTS, (F.col(day).isNull(), ~_has_ids(), ~_has_numbers()))))
 
 
 def valid_sales(raw: DataFrame) -> DataFrame:
     """The raw rows without a defect, with ``date`` parsed. Repeats and unknown ids stay."""
-    complete = raw.where(_has_ids() & _has_numbers() & has_day_shape("date"))
-    return complete.withColumn("date", shaped_day("date")).where(F.col("date").isNotNull())
+    return with_day(raw.where(_has_ids() & _has_numbers())).where(F.col("date").isNotNull())
 
 
 def invalid_sales(raw: DataFrame) -> DataFrame:
     """The other raw rows, unchanged, with their defect as ``reason``."""
-    return raw.withColumn("reason", defect(parse_day("date"))).where(F.col("reason").isNotNull())
+    judged = with_day(raw, "day").withColumn("reason", defect("day"))
+    return judged.where(F.col("reason").isNotNull()).drop("day")
 
 
 def split_by_upload(sales: DataFrame, moment: dt.datetime) -> tuple[DataFrame, DataFrame]:

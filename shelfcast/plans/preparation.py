@@ -65,7 +65,7 @@ def monthly_features(spark: SparkSession, data_dir: str, output: str | None = No
 
 def last_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write and return each pair's latest row of the training table, which scoring starts from."""
-    latest = ids_as_text(monthly.latest_rows(DataFolder(spark, data_dir).monthly_features))
+    latest = ids_as_text(DataFolder(spark, data_dir).last_history)
     return replace_table(latest, output or scratch_path(spark, "history"), "last_history")[0]
 
 

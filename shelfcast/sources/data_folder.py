@@ -103,6 +103,11 @@ class DataFolder:
         """The training table without outlier removal."""
         return monthly.monthly_features(*self._totals_and_catalogs())
 
+    @cached_property
+    def last_history(self) -> DataFrame:
+        """Each pair's latest row of the training table."""
+        return monthly.last_history(*self._totals_and_catalogs())
+
     @cached_property
     def stored_features(self) -> DataFrame:
         """``monthly_features`` as a scratch table, for plans that read it more than once."""
