@@ -5,7 +5,7 @@ import logging
 from collections.abc import Sequence
 
 from shelfcast.cli import arrivals, forecasting, serving
-from shelfcast.session import build_session
+from shelfcast.runtime.session import build_session
 
 log = logging.getLogger("shelfcast")
 

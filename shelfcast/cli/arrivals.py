@@ -10,8 +10,8 @@ from shelfcast.cli.options import DATA, command, option, read_input, required
 from shelfcast.jobs.refresh import LabelStore, LagFeatureStore, LastHistoryStore
 from shelfcast.models.bundle import ModelBundle
 from shelfcast.operators.sales import valid_sales
-from shelfcast.session import run_together
-from shelfcast.sources import files
+from shelfcast.runtime import files
+from shelfcast.runtime.session import run_together
 from shelfcast.sources.data_folder import DataFolder
 from shelfcast.sources.parquet import conform, stream_files
 from shelfcast.streaming import forecasts, health, sales

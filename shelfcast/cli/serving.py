@@ -33,11 +33,14 @@ _PREDICTIONS = required("--predictions", "the stored predictions")
     "load-serving",
     required("--source", "folder with one Parquet table per serving table"),
     required("--target", "folder of the serving tables"),
+    option("--lake", "the source is a lake's root; load its gold layer", action="store_true"),
     option("--strict", "abort on any repeated or invalid row", action="store_true"),
 )
 def _load_serving(spark: SparkSession, args: Namespace) -> None:
     """Replace the seven serving tables together, under their constraints."""
-    ServingTables(spark, args.target).refresh(read_sources(spark, args.source), args.strict).show()
+    elsewhere = Lake(spark, args.source).serving_sources() if args.lake else None
+    offered = read_sources(spark, args.source, elsewhere)
+    ServingTables(spark, args.target).refresh(offered, args.strict).show()
 
 
 @command("load-lake", DATA, _LAKE)

@@ -41,6 +41,11 @@ def utc_day(moment: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))
 
 
+def day_start(day: Column | str) -> Column:
+    """The timestamp at which a day begins in UTC."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
+
+
 def hour_number(moment: Column | str) -> Column:
     """The UTC clock hour of a timestamp, counted from 1970."""
     return F.floor(F.unix_seconds(moment) / SECONDS_PER_HOUR)

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.feedback import STORED, judge_submissions
-from shelfcast.sources.scratch import materialize_measured
+from shelfcast.runtime.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
 
 
-def submit(submissions: DataFrame, items: DataFrame, categories: DataFrame, table: str) -> DataFrame:
+def submit(
+    submissions: DataFrame, items: DataFrame, categories: DataFrame, table: str
+) -> DataFrame:
     """Append the acceptable submissions to a table, and return every submission's outcome.
 
     A stored one gets a new ``report_id`` and ``stored_at``. These are fixed before the append, so

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.forecasts import current_forecasts, is_addressed, with_dashboard_names
+from shelfcast.runtime import files
+from shelfcast.runtime.session import run_together
 from shelfcast.schemas import BIGINT, DATE, PREDICTIONS, table_schema
-from shelfcast.session import run_together
-from shelfcast.sources import files
 from shelfcast.sources.csv import read_csv, write_csv
 from shelfcast.sources.parquet import balanced
 from shelfcast.sources.releases import Releases

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from shelfcast import schemas
 from shelfcast.operators.monthly import latest_rows
-from shelfcast.session import run_together
-from shelfcast.sources import files
+from shelfcast.runtime import files
+from shelfcast.runtime.session import run_together
 from shelfcast.sources.csv import READ_OPTIONS, write_csv
 from shelfcast.sources.data_folder import DataFolder
 from shelfcast.sources.parquet import conform, empty_table
@@ -30,6 +30,16 @@ _FILLED_LATER = {
     "model_evaluation": schemas.EVALUATIONS,
     "system": schemas.SYSTEM_EVENTS,
 }
+# The gold dataset that each serving table is loaded from.
+_SERVED_AS = {
+    "categories": "categories_fe",
+    "shops": "shops_fe",
+    "items": "items_fe",
+    "predictions": "predictions",
+    "feedback": "feedback",
+    "model_evaluation": "model_evaluation",
+    "system_events": "system",
+}
 LAYOUT = {
     BRONZE: {dataset: schemas.INPUT_TABLES[table] for dataset, table in _RAW_TABLES.items()},
     SILVER: {
@@ -96,6 +106,10 @@ class Lake:
         ]
         return reduce(DataFrame.unionByName, counts)
 
+    def serving_sources(self) -> dict[str, str]:
+        """The path in the gold layer of each serving table's source."""
+        return {table: self._path(GOLD, dataset) for table, dataset in _SERVED_AS.items()}
+
     def _write_prepared(self, data: DataFolder) -> None:
         silver = {
             "monthly_sales": data.monthly_features,
@@ -115,7 +129,8 @@ class Lake:
 
     def _write(self, layer: str, datasets: Mapping[str, DataFrame]) -> None:
         def write(dataset: str) -> None:
-            rows, path = conform(datasets[dataset], LAYOUT[layer][dataset]), self._path(layer, dataset)
+            rows = conform(datasets[dataset], LAYOUT[layer][dataset])
+            path = self._path(layer, dataset)
             if layer == BRONZE:
                 write_csv(rows, path, "overwrite")
             else:
@@ -136,7 +151,8 @@ class Lake:
         source = {"source": "parquet"}
         if layer == BRONZE:
             source = {"source": "csv", "multiLine": "true", **READ_OPTIONS}
-        catalog.createTable(name, self._path(layer, dataset), schema=LAYOUT[layer][dataset], **source)
+        schema = LAYOUT[layer][dataset]
+        catalog.createTable(name, self._path(layer, dataset), schema=schema, **source)
 
     def _path(self, layer: str, dataset: str) -> str:
         return files.join(self._root, layer, dataset)

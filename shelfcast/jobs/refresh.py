@@ -15,9 +15,9 @@ from shelfcast.functions.numbers import two_decimals
 from shelfcast.operators import monthly
 from shelfcast.operators.catalogs import age_items, distinct_items, segment_shops
 from shelfcast.operators.sales import combine_activity, sales_activity
+from shelfcast.runtime import files
+from shelfcast.runtime.scratch import materialize
 from shelfcast.schemas import BIGINT, DATE, DOUBLE, MONTHLY_TOTALS, TEXT, table_schema
-from shelfcast.sources import files
-from shelfcast.sources.scratch import materialize
 from shelfcast.sources.upserts import UpsertTable
 
 KEPT = "kept"

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.evaluations import APPROVED, MAPE_THRESHOLD, REJECTED, extend_register
+from shelfcast.runtime import files
 from shelfcast.schemas import DOUBLE, INT, TEXT, TIMESTAMP, table_schema
-from shelfcast.sources import files
 from shelfcast.sources.parquet import empty_table, replace_table
 from shelfcast.sources.releases import Releases
 

@@ -17,8 +17,8 @@ from shelfcast.operators.constraints import (
     judge_rows,
     serving_catalogs,
 )
-from shelfcast.session import run_together
-from shelfcast.sources import files
+from shelfcast.runtime import files
+from shelfcast.runtime.session import run_together
 from shelfcast.sources.parquet import read_conformed
 from shelfcast.sources.releases import Releases
 from shelfcast.sources.upserts import InsertOnlyTable
@@ -53,7 +53,7 @@ class TableLoad:
 def read_sources(
     spark: SparkSession, folder: str, elsewhere: Mapping[str, str] | None = None
 ) -> dict[str, DataFrame]:
-    """Read the seven Parquet sources from ``folder/<table>``, or from a path given for the table."""
+    """Read the seven Parquet sources from ``folder/<table>``, unless they lie ``elsewhere``."""
     paths = {name: files.join(folder, name) for name in _SOURCE_SCHEMAS} | dict(elsewhere or {})
     reads = [partial(read_conformed, spark, paths[n], s) for n, s in _SOURCE_SCHEMAS.items()]
     tables = dict(zip(_SOURCE_SCHEMAS, run_together(spark, *reads)))
@@ -92,6 +92,15 @@ class ServingTables:
         """The rows that the table in service refused, with the first rule that each one broke."""
         return _with_outcome(self._judged(name), _REJECTED)
 
+    def rejections(self) -> DataFrame:
+        """How many distinct rows each table refused for each reason."""
+        refused = [
+            self.quarantine(name).select(F.lit(name).alias("table_name"), "reason")
+            for name in SERVING_RULES
+        ]
+        by_reason = reduce(DataFrame.unionByName, refused).groupBy("table_name", "reason")
+        return by_reason.agg(F.count("*").alias("row_count"))
+
     def _judged(self, name: str) -> DataFrame:
         path = self._releases.table(name)
         schema = files.read_text(self._spark, files.join(path, "_SCHEMA"))
@@ -108,7 +117,10 @@ def _load_in_order(
     spark: SparkSession, offered: Mapping[str, DataFrame], folder: str
 ) -> tuple[dict[str, DataFrame], dict[str, TableLoad]]:
     """Write each table once its parents are written, and as many at a time as that allows."""
-    reductions = [partial(distinct_rows, offered[n], r.primary_key) for n, r in SERVING_RULES.items()]
+    reductions = [
+        partial(distinct_rows, offered[name], rules.primary_key)
+        for name, rules in SERVING_RULES.items()
+    ]
     distinct = dict(zip(SERVING_RULES, run_together(spark, *reductions)))
     loaded, loads = {}, {}
 

@@ -14,7 +14,7 @@ from shelfcast.functions.numbers import is_finite
 from shelfcast.operators.joins import join_null_safe
 from shelfcast.operators.monthly import drop_net_returns
 from shelfcast.operators.quantiles import exact_quantiles
-from shelfcast.sources.scratch import materialize
+from shelfcast.runtime.scratch import materialize
 
 
 def error() -> Column:

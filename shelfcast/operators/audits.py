@@ -9,6 +9,7 @@ from shelfcast.functions.labels import first_label
 from shelfcast.functions.numbers import from_ticks, stable_sum, to_ticks, two_decimals
 from shelfcast.functions.text import normalized_name
 from shelfcast.operators.catalogs import distinct_items
+from shelfcast.operators.identity import follow_aliases
 from shelfcast.operators.joins import join_null_safe, mark_known
 from shelfcast.operators.sales import (
     DEFECTS,
@@ -19,8 +20,8 @@ from shelfcast.operators.sales import (
     valid_sales,
     with_day,
 )
+from shelfcast.runtime.scratch import materialize
 from shelfcast.schemas import SALES_FILE
-from shelfcast.sources.scratch import materialize
 
 # A file lands in the month after its sales, so rows from any earlier month are late.
 _LATE_FROM_MONTHS = 2
@@ -95,6 +96,28 @@ def near_duplicate_items(items: DataFrame, aliases: DataFrame) -> DataFrame:
     return mark_known(members, "item_id", aliases.select("item_id"), "has_alias").drop(*product)
 
 
+def faulty_aliases(aliases: DataFrame, items: DataFrame, sales: DataFrame) -> DataFrame:
+    """The aliases that, applied once, don't bring their sales to a final item of the catalog.
+
+    ``final_id`` is where following them to the end would lead, and ``sale_rows`` what is at stake.
+    """
+    ends = follow_aliases(aliases).withColumnRenamed("target_id", "final_id")
+    volumes = sales.groupBy("item_id").agg(F.count("*").alias("sale_rows"))
+    rows = aliases.join(ends, "item_id").join(volumes, "item_id", "left").fillna(0, ["sale_rows"])
+    # The end of a chain has no alias, unless it lies on a loop.
+    rows = mark_known(rows, "final_id", aliases.select("item_id"), "endless")
+    rows = mark_known(rows, "target_id", items.select("item_id"), "listed")
+    rows = mark_known(rows, "target_id", distinct_items(items).select("item_id"), "kept")
+    faults = {
+        "loop": F.col("endless"),
+        "chain": F.col("final_id") != F.col("target_id"),
+        "unknown_target": ~F.col("listed"),
+        "dropped_target": ~F.col("kept"),
+    }
+    judged = rows.withColumn("fault", first_label(faults)).where(F.col("fault").isNotNull())
+    return judged.select("item_id", "target_id", "fault", "final_id", "sale_rows")
+
+
 def reconcile_layers(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """Follow rows and units by month from the raw sales to the training table, in one scan.
 

@@ -11,8 +11,8 @@ from shelfcast.functions.labels import SEGMENTS, item_age, shop_segment
 from shelfcast.functions.text import category_piece, town
 from shelfcast.operators.joins import as_lookup
 from shelfcast.operators.sales import sales_activity
-from shelfcast.session import run_together
-from shelfcast.sources.scratch import materialize
+from shelfcast.runtime.scratch import materialize
+from shelfcast.runtime.session import run_together
 
 OTHER_REGION = "Other"
 OTHER_DEVICE = "other"
@@ -80,7 +80,9 @@ class Catalogs:
     ) -> "Catalogs":
         """Everything that follows from the raw listings alone, without reading any sale."""
         return cls(
-            distinct_items(items), classify_categories(categories, rules), locate_shops(shops, rules)
+            items=distinct_items(items),
+            categories=classify_categories(categories, rules),
+            shops=locate_shops(shops, rules),
         )
 
     def with_sales_labels(self, sales: DataFrame) -> "Catalogs":
@@ -96,7 +98,7 @@ class Catalogs:
         return self
 
     def describe(self, rows: DataFrame) -> DataFrame:
-        """Add the attributes of each row's item, category and shop; null where there is no match."""
+        """Add the attributes of each row's item, category and shop; null without a match."""
         items, shops = self._lookups
         return rows.join(items, "item_id", "left").join(shops, "shop_id", "left")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.labels import first_label
 from shelfcast.operators.catalogs import Catalogs
 from shelfcast.operators.joins import as_lookup, mark_known
-from shelfcast.sources.scratch import materialize
+from shelfcast.runtime.scratch import materialize
 
 
 @dataclass(frozen=True)

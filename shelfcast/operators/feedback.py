@@ -1,6 +1,6 @@
 """Users' reports on forecasts. Rows that are equal in every column are one report."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import month_start, utc_day
@@ -35,13 +35,14 @@ def judge_submissions(submissions: DataFrame, items: DataFrame, categories: Data
 def summarize_feedback(feedback: DataFrame) -> DataFrame:
     """Reports by issue type and severity, most frequent first, beside the overall totals."""
     counts = feedback.distinct().groupBy("issue_type", "severity").agg(F.count("*").alias("total"))
-    # The window sees one row per combination of the form's two choice lists.
-    overall = Window.partitionBy()
-    return counts.select(
-        "*",
-        F.sum("total").over(overall).alias("total_reports"),
-        F.size(F.collect_set("issue_type").over(overall)).cast("bigint").alias("issue_types"),
-    ).orderBy(F.desc("total"))
+    overall = counts.agg(
+        F.struct(
+            F.sum("total").alias("total_reports"),
+            F.count_distinct("issue_type").alias("issue_types"),
+        )
+    )
+    beside = counts.withColumn("overall", overall.scalar()).select(*counts.columns, "overall.*")
+    return beside.orderBy(F.desc("total"))
 
 
 def check_claims(feedback: DataFrame, matched: DataFrame) -> DataFrame:

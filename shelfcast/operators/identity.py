@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numbers import from_ticks, to_ticks
 from shelfcast.operators.joins import join_null_safe
 from shelfcast.operators.sales import apply_aliases, sum_by_month
-from shelfcast.sources.scratch import materialize, materialize_measured
+from shelfcast.runtime.scratch import materialize, materialize_measured
 
 
 def follow_aliases(aliases: DataFrame) -> DataFrame:
@@ -84,9 +84,10 @@ def resolve_identity(items: DataFrame, aliases: DataFrame) -> DataFrame:
     first as text, preferring listed ids.
     """
     ids = materialize(_ids_with_namesake(items, aliases), "item-ids")
+    nodes = ids.select("item_id", "node")
     links = (
-        aliases.join(ids.select("item_id", F.col("node").alias("a")), "item_id")
-        .join(ids.select(F.col("item_id").alias("target_id"), F.col("node").alias("b")), "target_id")
+        aliases.join(nodes.toDF("item_id", "a"), "item_id")
+        .join(nodes.toDF("target_id", "b"), "target_id")
         .select("a", "b")
     )
     components = connected_components(materialize(links, "links"))

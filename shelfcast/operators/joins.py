@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from shelfcast.sources.scratch import materialize_measured
+from shelfcast.runtime.scratch import materialize_measured
 
 BROADCAST_LIMIT_SETTING = "spark.shelfcast.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024

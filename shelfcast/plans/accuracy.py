@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import accuracy, monthly, sketches
 from shelfcast.operators.feedback import check_claims
+from shelfcast.runtime.scratch import scratch_path
 from shelfcast.sources.data_folder import DataFolder
 from shelfcast.sources.parquet import read_table, replace_table
-from shelfcast.sources.scratch import scratch_path
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,7 +14,9 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.accuracy(_matched(spark, data_dir), ["date"])
 
 
-def evaluate_by_category(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def evaluate_by_category(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write and return the evaluation table: each category's errors over all months."""
     evaluated = accuracy.evaluate_by_category(_matched(spark, data_dir))
     return replace_table(evaluated, output or scratch_path(spark, "evaluation"), "evaluation")[0]

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.functions.ids import ids_as_text
 from shelfcast.jobs.refresh import LabelStore, LagFeatureStore, LastHistoryStore
 from shelfcast.operators.sales import split_by_upload
+from shelfcast.runtime.scratch import scratch_path
 from shelfcast.sources.data_folder import NEW_UPLOADS_FROM, DataFolder
-from shelfcast.sources.scratch import scratch_path
 
 
 def refresh_lag_features(

@@ -9,9 +9,9 @@ from shelfcast.functions.ids import ids_as_text
 from shelfcast.jobs.preprocess import remove_outliers
 from shelfcast.models.outliers import OutlierDetector, OutlierSettings, find_outliers
 from shelfcast.operators.sales import split_by_upload
-from shelfcast.sources import files
+from shelfcast.runtime import files
+from shelfcast.runtime.scratch import scratch_path
 from shelfcast.sources.data_folder import NEW_UPLOADS_FROM, DataFolder
-from shelfcast.sources.scratch import scratch_path
 
 _LABELLED = ["date", *PAIR, *OUTLIER_GROUP, *OUTLIER_MEASURES, "outlier_label"]
 

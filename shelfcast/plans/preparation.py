@@ -6,9 +6,9 @@ from shelfcast.columns import GROUP_AVERAGES, LAG_FEATURES, MONTH_KEY, PAIR
 from shelfcast.functions.ids import ids_as_text
 from shelfcast.operators import catalogs, monthly, reports
 from shelfcast.operators.sales import sales_activity
+from shelfcast.runtime.scratch import materialize, scratch_path
 from shelfcast.sources.data_folder import DataFolder
 from shelfcast.sources.parquet import replace_table
-from shelfcast.sources.scratch import materialize, scratch_path
 
 
 def shop_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,12 +40,12 @@ def augmented_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean price and net units per month, shop and item, ordered by the ids as text and the month."""
+    """Mean price and net units per month, shop and item, in order of text ids and month."""
     return ids_as_text(DataFolder(spark, data_dir).monthly_sales).orderBy(*PAIR, "year_month_date")
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's units beside the lags, rolling statistics and trend of the pair's earlier ones."""
+    """Each month's units with the lags, rolling statistics and trend of the pair's series."""
     lagged = monthly.add_lag_features(DataFolder(spark, data_dir).monthly_demand)
     return ids_as_text(lagged.select(*MONTH_KEY, "monthly_items", *LAG_FEATURES))
 

@@ -44,6 +44,12 @@ def duplicate_item_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.near_duplicate_items(data.table("items_raw"), data.aliases)
 
 
+def alias_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aliases that loop, chain or point outside the item catalog, with the sales they misplace."""
+    data = DataFolder(spark, data_dir)
+    return audits.faulty_aliases(data.aliases, data.table("items_raw"), data.sales)
+
+
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and units of each month on their way from the raw sales to the training table."""
     data = DataFolder(spark, data_dir)

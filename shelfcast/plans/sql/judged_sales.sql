@@ -10,7 +10,8 @@ FROM (
     SELECT
         *,
         CASE
-            WHEN regexp_full_match(date, '[0-9]{2}\.[0-9]{2}\.[0-9]{4}') AND right(date, 4) <> '0000'
+            WHEN regexp_full_match(date, '[0-9]{2}\.[0-9]{2}\.[0-9]{4}')
+                AND right(date, 4) <> '0000'
             THEN try_strptime(date, '%d.%m.%Y')::DATE
         END AS day
     FROM sales_raw

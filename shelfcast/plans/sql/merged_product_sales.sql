@@ -1,22 +1,10 @@
--- uses: valid_sales
-WITH RECURSIVE reached (item_id, other_id) AS (
-    SELECT item_id, target_id FROM item_aliases
-    UNION
-    SELECT r.item_id, a.target_id FROM reached AS r JOIN item_aliases AS a ON r.other_id = a.item_id
-), products AS (
-    -- A path ends at an id without an alias, or runs into ids that reach themselves.
-    SELECT item_id::VARCHAR AS item_id, min(other_id) AS end_id
-    FROM reached
-    WHERE other_id NOT IN (SELECT item_id FROM item_aliases)
-        OR other_id IN (SELECT item_id FROM reached WHERE item_id = other_id)
-    GROUP BY ALL
-)
+-- uses: valid_sales, alias_ends
 SELECT
     year_month_date,
     shop_id::BIGINT AS shop_id,
-    coalesce(end_id, item_id::BIGINT) AS product_id,
+    coalesce(final_id, s.item_id::BIGINT) AS product_id,
     sum(item_cnt_day) AS monthly_items,
-    count(DISTINCT item_id) AS source_items
-FROM valid_sales
-LEFT JOIN products USING (item_id)
+    count(DISTINCT s.item_id) AS source_items
+FROM valid_sales AS s
+LEFT JOIN alias_ends AS a ON s.item_id::BIGINT = a.item_id
 GROUP BY 1, 2, 3

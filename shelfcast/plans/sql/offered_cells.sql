@@ -3,7 +3,7 @@
 WITH numbered AS (
     SELECT 'categories' AS table_name, count(*) AS copies, to_json(t) AS content
     FROM (
-        SELECT item_category_id AS category_id, main_category, general_category, sub_category, device
+        SELECT * EXCLUDE (item_category_name) RENAME (item_category_id AS category_id)
         FROM category_catalog
     ) AS t
     GROUP BY ALL
@@ -14,7 +14,8 @@ WITH numbered AS (
     GROUP BY ALL
     UNION ALL SELECT 'predictions', count(*), to_json(t) FROM past_predictions AS t GROUP BY ALL
     UNION ALL SELECT 'feedback', count(*), to_json(t) FROM feedback AS t GROUP BY ALL
-    UNION ALL SELECT 'model_evaluation', count(*), to_json(t) FROM past_evaluations AS t GROUP BY ALL
+    UNION ALL
+    SELECT 'model_evaluation', count(*), to_json(t) FROM past_evaluations AS t GROUP BY ALL
     UNION ALL SELECT 'system_events', count(*), to_json(t) FROM system_events AS t GROUP BY ALL
 ), cells AS (
     SELECT table_name, copies, md5(content) AS row_id, column_name, content ->> column_name AS cell
@@ -32,7 +33,8 @@ SELECT
         ELSE true
     END AS is_missing,
     coalesce(length(cell) > CASE
-        WHEN column_name IN ('event_id', 'sys_event_id', 'shop_id', 'item_id', 'category_id') THEN 10
+        WHEN column_name IN ('event_id', 'sys_event_id', 'shop_id', 'item_id', 'category_id')
+            THEN 10
         WHEN column_name = 'event_type' THEN 50
         WHEN column_name = 'issue_type' THEN 200
         WHEN column_name = 'model_id' AND table_name = 'model_evaluation' THEN 200

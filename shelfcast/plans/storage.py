@@ -6,11 +6,11 @@ from shelfcast.jobs import feedback, forecast_store
 from shelfcast.jobs.lake import Lake
 from shelfcast.jobs.serving import ServingTables, read_sources
 from shelfcast.operators.forecasts import EVERYTHING, ForecastFilter
-from shelfcast.sources import files
+from shelfcast.runtime import files
+from shelfcast.runtime.scratch import scratch_path
 from shelfcast.sources.catalogs import write_catalogs
 from shelfcast.sources.data_folder import SERVING_SOURCES, DataFolder
 from shelfcast.sources.parquet import table_path
-from shelfcast.sources.scratch import scratch_path
 
 # A question that spans all three layers: by macro region, the units sold so far, the keys
 # requested, and how many of those have history.
@@ -46,6 +46,13 @@ def load_serving_tables(
     return tables.refresh(read_sources(spark, source, elsewhere), strict)
 
 
+def serving_rejections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Refresh the serving tables, and count the rows that each refused by the rule they broke."""
+    output = output or scratch_path(spark, "serving")
+    load_serving_tables(spark, data_dir, output=output)
+    return ServingTables(spark, output).rejections()
+
+
 def load_lake_layers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write and register the bronze, silver and gold datasets, and return their row counts."""
     lake = Lake(spark, output or scratch_path(spark, "lake"))
@@ -54,7 +61,10 @@ def load_lake_layers(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def adhoc_lake_sql(
-    spark: SparkSession, data_dir: str, statement: str = REQUESTS_BY_REGION, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    statement: str = REQUESTS_BY_REGION,
+    output: str | None = None,
 ) -> DataFrame:
     """Load the lake, and run a SQL statement over its databases bronze, silver and gold."""
     Lake(spark, output or scratch_path(spark, "lake")).load(DataFolder(spark, data_dir))
@@ -86,4 +96,5 @@ def submit_feedback(spark: SparkSession, data_dir: str, output: str | None = Non
     """Store the acceptable feedback submissions, and return the outcome of each."""
     data = DataFolder(spark, data_dir)
     tables = map(data.table, ("feedback", "items_raw", "item_categories_raw"))
-    return feedback.submit(*tables, files.join(output or scratch_path(spark, "reports"), "feedback"))
+    output = output or scratch_path(spark, "reports")
+    return feedback.submit(*tables, files.join(output, "feedback"))

@@ -11,7 +11,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from shelfcast.sources import files
+from shelfcast.runtime import files
 
 _lock = threading.Lock()
 _application_folders: dict[tuple[str, str], str] = {}

@@ -9,10 +9,10 @@ from shelfcast.operators import monthly
 from shelfcast.operators.catalogs import Catalogs, distinct_items
 from shelfcast.operators.forecasts import current_forecasts
 from shelfcast.operators.sales import valid_sales
+from shelfcast.runtime.scratch import materialize
+from shelfcast.runtime.session import run_together
 from shelfcast.schemas import INPUT_TABLES
-from shelfcast.session import run_together
 from shelfcast.sources.parquet import read_table, stream_files, table_path
-from shelfcast.sources.scratch import materialize
 
 # Incremental queries treat the sales uploaded from this moment on as the new upload.
 NEW_UPLOADS_FROM = dt.datetime(2015, 11, 1, tzinfo=dt.timezone.utc)
@@ -64,7 +64,7 @@ class DataFolder:
 
     @cached_property
     def listed_catalogs(self) -> Catalogs:
-        """The catalogs without item ages and shop segments, which would cost a scan of the sales."""
+        """The catalogs without item ages and shop segments, which cost a scan of the sales."""
         names = ("items_raw", "item_categories_raw", "shops_raw", "label_rules")
         return Catalogs.from_listings(*map(self.table, names))
 

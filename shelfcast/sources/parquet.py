@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.runtime import files
 from shelfcast.schemas import INPUT_TABLES
-from shelfcast.sources import files
 
 FILES_PER_BATCH = 1_000
 

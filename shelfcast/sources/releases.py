@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from shelfcast.sources import files
+from shelfcast.runtime import files
 
 _RELEASE = re.compile(r"release-([0-9]+)")
 _MARKER = "_PUBLISHED"

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, StructType
 
 from shelfcast.operators.joins import join_null_safe
+from shelfcast.runtime import files
 from shelfcast.schemas import TEXT, table_schema
-from shelfcast.sources import files
 from shelfcast.sources.parquet import balanced, conform, empty_table, write_counted
 
 # Readers merge at most this many revisions over the base.
@@ -35,6 +35,8 @@ class UpsertTable:
 
     A change counts from the moment its commit file exists, so readers never see half of one and a
     stopped one leaves no trace. Parts that the latest commit doesn't name may be removed.
+    ``partition_by`` may name a date in the key that is never null; a merge then reads only the
+    dates that it touches.
     """
 
     spark: SparkSession
@@ -84,7 +86,8 @@ class UpsertTable:
         try:
             stored = self.read()
             if self.partition_by:
-                stored = stored.where(F.col(self.partition_by).isin(_dates(rows, self.partition_by)))
+                touched = _dates(rows, self.partition_by)
+                stored = stored.where(F.col(self.partition_by).isin(touched))
             affected = join_null_safe(stored, rows.select(*self.key), self.key, "left_semi")
             self.upsert(change, combine(affected.unionByName(rows)))
         finally:
@@ -119,7 +122,7 @@ class UpsertTable:
 
     def _newest(self, revised: DataFrame) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_revision")))
-        return revised.withColumn("_revision", rank).where(F.col("_revision") == 1).drop("_revision")
+        return revised.withColumn("_rank", rank).where("_rank = 1").drop("_rank", "_revision")
 
     def _write(self, rows: DataFrame) -> dict[str, int]:
         part = uuid.uuid4().hex
@@ -168,7 +171,8 @@ class InsertOnlyTable:
 
     def read(self) -> DataFrame:
         """The whole table."""
-        return self._scan([self._rows] if files.exists(self.spark, self._rows) else []).drop("change")
+        paths = [self._rows] if files.exists(self.spark, self._rows) else []
+        return self._scan(paths).drop("change")
 
     def insert_missing(self, change: str, rows: DataFrame) -> DataFrame:
         """Insert the rows whose key the table lacks, and return them as written.

@@ -20,7 +20,7 @@ WIDE_ID = 2**40 + 7
 SHOPS = {
     1: '!Harwick mall "North"',
     2: "St. Belmar arcade",
-    3: "St. Belmar pier",
+    3: "St.\u00a0Belmar pier",
     9: "Harwick, Mill Lane 4",
     10: "Webshop",
     11: "kiosk 14",
@@ -214,7 +214,7 @@ def _evaluation(draw, number):
         _mostly(draw, draw.uniform(0, 3), NOT_FINITE),
         _mostly(draw, draw.uniform(-1, 1), NOT_FINITE),
         _mostly(draw, 100, [None]),
-        *(_mostly(draw, utc(2015, month, draw.randint(1, 28), 22), [None]) for month in range(1, 5)),
+        *(_mostly(draw, utc(2015, n, draw.randint(1, 28), 22), [None]) for n in range(1, 5)),
         retrained,
     )
 
@@ -234,7 +234,8 @@ def _report(draw, number):
 
 def _event(draw, number):
     hour = draw.choice([*range(0, 40), *range(43, 50), 59])
-    moment = utc(2015, 10, 29) + dt.timedelta(hours=hour, seconds=draw.choice([0, 1800, 3599.999999]))
+    seconds = draw.choice([0, 1800, 3599.999999])
+    moment = utc(2015, 10, 29) + dt.timedelta(hours=hour, seconds=seconds)
     return (
         _mostly(draw, f"e{number}", [f"too-long-id-{number}"]),
         _mostly(draw, moment, [None, utc(1969, 12, 31, 23, 59, 59, 500_000)]),

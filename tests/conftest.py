@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from shelfcast.jobs.preprocess import RawFiles
-from shelfcast.session import build_session
+from shelfcast.runtime.session import build_session
 from shelfcast.sources.csv import write_csv
 from shelfcast.sources.parquet import read_table
 from tests import awkward_data

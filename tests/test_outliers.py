@@ -56,8 +56,8 @@ def path_lengths(sample, points, draw, depth=0):
     cut = draw.uniform(sample[:, column].min(), sample[:, column].max())
     lengths = np.empty(len(points))
     for side in (np.greater, np.less_equal):
-        here = side(points[:, column], cut)
-        lengths[here] = path_lengths(sample[side(sample[:, column], cut)], points[here], draw, depth + 1)
+        drawn, here = side(sample[:, column], cut), side(points[:, column], cut)
+        lengths[here] = path_lengths(sample[drawn], points[here], draw, depth + 1)
     return lengths
 
 
@@ -128,7 +128,8 @@ def test_saved_detectors_give_the_same_labels_in_any_order_and_sharding(
     sales = frame(spark, rows[::-1], SALES).repartition(5)
     OutlierDetector.fit(sales).save(str(tmp_path / "detectors"))
 
-    some = sales.where(F.col("item_price") > 99).union(frame(spark, [("new", "C", 1e9, 1.0)], SALES))
+    unseen_group = frame(spark, [("new", "C", 1e9, 1.0)], SALES)
+    some = sales.where(F.col("item_price") > 99).union(unseen_group)
     screened = OutlierDetector.load(spark, str(tmp_path / "detectors")).screen(some).label(some)
     expected = [row for row in labelled if row[2] > 99] + [("new", "C", 1e9, 1.0, 1)]
     assert_same_rows(screened, expected)
@@ -142,13 +143,15 @@ def test_contamination_must_be_a_minority():
 def test_most_extreme_sales_are_labelled_within_the_contamination(spark, medium_dir):
     result = plans.outlier_labels(spark, medium_dir).toArrow()
     unlabelled = result.drop_columns("outlier_label")
-    assert_same_rows(unlabelled, stated(medium_dir, "augmented_sales").select(unlabelled.schema.names))
+    augmented = stated(medium_dir, "augmented_sales")
+    assert_same_rows(unlabelled, augmented.select(unlabelled.schema.names))
 
     sales = result.to_pandas().assign(unusual=lambda table: table.outlier_label == -1)
     groups = sales.groupby(OUTLIER_GROUP, dropna=False)
     assert (groups.unusual.sum() <= np.ceil(groups.size() * 0.02)).all()
     assert sales.unusual.mean() >= 0.01
-    assert sales.groupby(OUTLIER_GROUP + OUTLIER_MEASURES, dropna=False).unusual.nunique().max() == 1
+    points = sales.groupby(OUTLIER_GROUP + OUTLIER_MEASURES, dropna=False)
+    assert points.unusual.nunique().max() == 1
     dear = sales.item_price > 20 * groups.item_price.transform("quantile", 0.95)
     extreme = (dear | (sales.item_cnt_day >= 25)) & (groups.unusual.transform("size") >= 500)
     assert sales.unusual[extreme].mean() >= 0.8

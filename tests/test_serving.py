@@ -66,8 +66,11 @@ def test_rejections_pass_down_and_a_strict_load_keeps_the_previous_tables(spark,
     }
 
 
-def test_loaded_tables_break_no_constraint(spark, awkward_dir, tmp_path):
-    storage.load_serving_tables(spark, awkward_dir, output=str(tmp_path))
+def test_every_rejection_has_a_reason_and_the_rest_breaks_no_rule(spark, awkward_dir, tmp_path):
+    reasons = storage.serving_rejections(spark, awkward_dir, output=str(tmp_path))
+    rejected = stated(awkward_dir, "serving_row_counts").select(["table_name", "rejected_rows"])
+    assert_same_rows(reasons.groupBy("table_name").sum("row_count"), tuples(rejected))
+
     tables = ServingTables(spark, str(tmp_path))
     loaded = {name: tables.table(name) for name in constraints.SERVING_RULES}
     assert constraints.repeated_keys(loaded).isEmpty()
@@ -88,9 +91,10 @@ def test_a_reloaded_lake_keeps_raw_rows_exact_and_collected_feedback(spark, data
     assert_same_rows(spark.table("gold.last_hist_data"), stated(data.folder, "last_history"))
 
 
-def test_compacting_again_or_stopping_midway_keeps_the_forecasts(spark, data, tmp_path, monkeypatch):
+def test_compacting_again_or_stopping_keeps_the_forecasts(spark, data, tmp_path, monkeypatch):
     def forecasts():
-        return forecast_store.read_compacted(spark, str(tmp_path)).select(*schemas.PREDICTIONS.names)
+        compacted = forecast_store.read_compacted(spark, str(tmp_path))
+        return compacted.select(*schemas.PREDICTIONS.names)
 
     stored, expected = data.table("past_predictions"), stated(data.folder, "current_forecasts")
     forecast_store.compact(stored, str(tmp_path))
