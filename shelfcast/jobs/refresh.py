@@ -14,7 +14,7 @@ from shelfcast.functions.labels import first_label
 from shelfcast.functions.numbers import two_decimals
 from shelfcast.operators import monthly
 from shelfcast.operators.catalogs import age_items, distinct_items, segment_shops
-from shelfcast.operators.sales import combine_activity, sales_activity
+from shelfcast.operators.sales import add_up_months, combine_activity, sales_activity
 from shelfcast.runtime import files
 from shelfcast.runtime.scratch import materialize
 from shelfcast.schemas import BIGINT, DATE, DOUBLE, MONTHLY_TOTALS, TEXT, table_schema
@@ -100,7 +100,7 @@ class LastHistoryStore:
         """Merge valid sales, then insert, update or delete the states of their pairs."""
         if self._states.has_applied(upload):
             return
-        self._totals.merge(upload, monthly.monthly_totals(sales, aliases), monthly.combine_totals)
+        self._totals.merge(upload, monthly.monthly_totals(sales, aliases), add_up_months)
         totals, before = self._totals.read(), self.read()
         if not self._states.is_new():
             arrived = self._totals.written_by(upload)

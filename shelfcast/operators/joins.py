@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType
 from shelfcast.runtime.scratch import materialize_measured
 
 BROADCAST_LIMIT_SETTING = "spark.shelfcast.broadcastLimitBytes"
-_DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
+_DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 
 def as_lookup(rows: DataFrame, label: str) -> DataFrame:

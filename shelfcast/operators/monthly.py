@@ -13,18 +13,15 @@ from shelfcast.operators.joins import as_lookup, join_null_safe
 from shelfcast.operators.sales import sum_by_month
 from shelfcast.schemas import MONTHLY_FEATURES, MONTHLY_SALES
 
-TOTALS = ["sale_rows", "price_ticks", "unit_ticks"]
-
 
 def monthly_totals(sales: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
-    """Unrounded ``TOTALS`` by month, shop and item. Those of separate uploads can be added."""
-    amounts = (F.lit(1).cast("bigint"), to_ticks("item_price"), to_ticks("item_cnt_day"))
-    return sum_by_month(sales, dict(zip(TOTALS, amounts)), aliases)
-
-
-def combine_totals(parts: DataFrame) -> DataFrame:
-    """Reduce the ``monthly_totals`` rows of several uploads to those of all their sales."""
-    return parts.groupBy(*MONTH_KEY).agg(*(F.sum(name).alias(name) for name in TOTALS))
+    """Unrounded sums by month, shop and item. Those of separate uploads can be added up."""
+    amounts = {
+        "sale_rows": F.lit(1),
+        "price_ticks": to_ticks("item_price"),
+        "unit_ticks": to_ticks("item_cnt_day"),
+    }
+    return sum_by_month(sales, amounts, aliases)
 
 
 def monthly_demand(totals: DataFrame) -> DataFrame:

@@ -50,26 +50,38 @@ def apply_aliases(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     return joined.withColumn("item_id", F.coalesce("target_id", "item_id")).select(*rows.columns)
 
 
-def sum_by_month(
+def amounts_by_month(
     sales: DataFrame, amounts: Mapping[str, Column], aliases: DataFrame | None = None
 ) -> DataFrame:
-    """Sum named amounts by month, shop and item, with items under their alias targets, if any.
+    """Named amounts under their month, shop and item after aliases; a key may have many rows.
 
-    A small alias list is applied on the way into the only shuffle. A large one would have to
-    shuffle every sale by item, so the sales are summed under their own ids first, which leaves
-    even the best-selling item one row per shop and month.
+    A small alias list is applied without a shuffle. A large one would have to shuffle every sale
+    by item, so the sales are summed under their own ids first, which leaves even the best-selling
+    item one row per shop and month.
     """
-    sums = [F.sum(name).alias(name) for name in amounts]
     rows = sales.select(
         month_start("date").alias("year_month_date"),
         *PAIR,
         *(amount.alias(name) for name, amount in amounts.items()),
     )
-    if aliases is not None and fits_broadcast(aliases):
-        rows = apply_aliases(rows, F.broadcast(aliases))
-    elif aliases is not None:
-        rows = apply_aliases(rows.groupBy(*MONTH_KEY).agg(*sums), aliases)
-    return rows.groupBy(*MONTH_KEY).agg(*sums)
+    if aliases is None:
+        return rows
+    if fits_broadcast(aliases):
+        return apply_aliases(rows, F.broadcast(aliases))
+    return apply_aliases(add_up_months(rows), aliases)
+
+
+def add_up_months(rows: DataFrame) -> DataFrame:
+    """One row per month, shop and item, with the sums of all other columns."""
+    amounts = [name for name in rows.columns if name not in MONTH_KEY]
+    return rows.groupBy(*MONTH_KEY).agg(*(F.sum(name).alias(name) for name in amounts))
+
+
+def sum_by_month(
+    sales: DataFrame, amounts: Mapping[str, Column], aliases: DataFrame | None = None
+) -> DataFrame:
+    """The sums of named amounts by month, shop and item after aliases."""
+    return add_up_months(amounts_by_month(sales, amounts, aliases))
 
 
 def sales_activity(sales: DataFrame, ids: Sequence[str] = tuple(PAIR)) -> DataFrame:

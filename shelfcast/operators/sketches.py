@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import OUTLIER_GROUP, OUTLIER_MEASURES, PAIR
-from shelfcast.functions.dates import month_start, utc_day
+from shelfcast.functions.dates import utc_day
 from shelfcast.operators.accuracy import error
 from shelfcast.operators.health import distinct_events
+from shelfcast.operators.sales import amounts_by_month
 
 # An estimated percentile is off by at most 1 / accuracy in rank.
 PERCENTILE_ACCURACY = 1_000
@@ -33,11 +34,12 @@ def sales_profile(augmented: DataFrame) -> DataFrame:
     return grouped.select(*OUTLIER_GROUP, F.inline("profiles"))
 
 
-def assortment_counts(sales: DataFrame) -> DataFrame:
+def assortment_counts(sales: DataFrame, aliases: DataFrame) -> DataFrame:
     """Active shops, items and pairs per month, and for 'all' by merging the months' sketches."""
     counted = {"shop_count": "shop_id", "item_count": "item_id", "pair_count": F.xxhash64(*PAIR)}
-    months = sales.groupBy(month_start("date").alias("month")).agg(
-        F.count("*").alias("sale_rows"),
+    rows = amounts_by_month(sales, {"sale_rows": F.lit(1)}, aliases)
+    months = rows.groupBy(F.col("year_month_date").alias("month")).agg(
+        F.sum("sale_rows").alias("sale_rows"),
         *(F.hll_sketch_agg(value, SKETCH_BITS).alias(name) for name, value in counted.items()),
     )
     each_month = months.withColumn("period", F.col("month").cast("string").substr(1, 7))

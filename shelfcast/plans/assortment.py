@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import identity, reports, sketches
-from shelfcast.operators.joins import broadcast_if_small
-from shelfcast.operators.sales import apply_aliases
 from shelfcast.sources.data_folder import DataFolder
 
 
@@ -35,4 +33,4 @@ def approx_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_assortment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of active shops, items and pairs, per month and overall."""
     data = DataFolder(spark, data_dir)
-    return sketches.assortment_counts(apply_aliases(data.sales, broadcast_if_small(data.aliases)))
+    return sketches.assortment_counts(data.sales, data.aliases)

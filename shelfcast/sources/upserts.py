@@ -5,7 +5,6 @@ month, so rewriting the months that an upload touches would rewrite the table. E
 one writer at a time.
 """
 
-import datetime as dt
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -87,7 +86,7 @@ class UpsertTable:
             stored = self.read()
             if self.partition_by:
                 touched = _dates(rows, self.partition_by)
-                stored = stored.where(F.col(self.partition_by).isin(touched))
+                stored = stored.where(F.col(self.partition_by).cast("string").isin(touched))
             affected = join_null_safe(stored, rows.select(*self.key), self.key, "left_semi")
             self.upsert(change, combine(affected.unionByName(rows)))
         finally:
@@ -197,7 +196,7 @@ class InsertOnlyTable:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.partition_by, "change").parquet(self._rows)
 
-    def _partitions(self, dates: Sequence[dt.date | None]) -> DataFrame:
+    def _partitions(self, dates: Sequence[str | None]) -> DataFrame:
         wanted = {f"{self.partition_by}={date or _NULL_PARTITION}" for date in dates}
         stored = wanted.intersection(files.list_names(self.spark, self._rows))
         return self._scan([files.join(self._rows, name) for name in sorted(stored)])
@@ -214,6 +213,6 @@ class InsertOnlyTable:
         return files.join(self.folder, "rows")
 
 
-def _dates(rows: DataFrame, column: str) -> list[dt.date | None]:
-    """The distinct values of a date column; the calendar bounds their number."""
-    return [date for (date,) in rows.select(column).distinct().collect()]
+def _dates(rows: DataFrame, column: str) -> list[str | None]:
+    """The distinct values of a date column as text; the calendar bounds their number."""
+    return [date for (date,) in rows.select(F.col(column).cast("string")).distinct().collect()]

@@ -11,8 +11,8 @@ from shelfcast.columns import MONTH_KEY
 from shelfcast.functions.dates import month_start
 from shelfcast.functions.ids import ids_as_text
 from shelfcast.operators.catalogs import Catalogs
-from shelfcast.operators.monthly import combine_totals, monthly_demand, monthly_totals
-from shelfcast.operators.sales import invalid_sales, valid_sales
+from shelfcast.operators.monthly import monthly_demand, monthly_totals
+from shelfcast.operators.sales import add_up_months, invalid_sales, valid_sales
 from shelfcast.schemas import (
     AUGMENTED_SALES,
     DATE,
@@ -70,7 +70,7 @@ def start_totals(raw: DataFrame, aliases: DataFrame, target: StreamTarget) -> li
     table = _totals(raw.sparkSession, target)
 
     def add(batch: DataFrame, change: str) -> None:
-        table.merge(change, monthly_totals(valid_sales(batch), aliases), combine_totals)
+        table.merge(change, monthly_totals(valid_sales(batch), aliases), add_up_months)
 
     return [target.for_each_batch(raw.drop("date_block_num", "uploaded_at"), "totals", add)]
 
