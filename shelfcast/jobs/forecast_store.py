@@ -6,7 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.forecasts import current_forecasts, is_addressed, with_dashboard_names
+from shelfcast.columns import FORECAST_KEY
+from shelfcast.operators.forecasts import (
+    count_versions,
+    current_forecasts,
+    is_addressed,
+    with_dashboard_names,
+)
 from shelfcast.runtime import files
 from shelfcast.runtime.session import run_together
 from shelfcast.schemas import BIGINT, DATE, PREDICTIONS, table_schema
@@ -33,14 +39,14 @@ class Export:
 def compact(predictions: DataFrame, target: str) -> None:
     """Reduce appended runs to the current forecasts, as a new release of the target.
 
-    ``versions`` counts the forecasts that each one prevailed over, and itself. Rows that lack a
-    date, shop or item go to the release's ``quarantine``. Nothing is overwritten, so a stop loses
-    no forecast, and the predictions may include those of the release in service.
+    Rows that lack a date, shop or item go to the release's ``quarantine``. Nothing is overwritten,
+    so a stop loses no forecast, and the predictions may include those of the release in service.
     """
     releases = Releases(predictions.sparkSession, target)
     draft = releases.draft()
-    current = current_forecasts(predictions.distinct(), F.count("*").alias("versions"))
-    dated = balanced(current.withColumn("prediction_date", F.col("date")), "prediction_date")
+    current = current_forecasts(predictions).join(count_versions(predictions), FORECAST_KEY)
+    current = current.withColumn("prediction_date", F.col("date")).select(*_COMPACTED.names)
+    dated = balanced(current, "prediction_date")
     run_together(
         predictions.sparkSession,
         lambda: dated.write.partitionBy("prediction_date").parquet(files.join(draft, "forecasts")),

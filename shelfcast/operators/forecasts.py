@@ -41,21 +41,22 @@ def is_addressed() -> Column:
     return F.col("date").isNotNull() & F.col("shop_id").isNotNull() & F.col("item_id").isNotNull()
 
 
-def current_forecasts(predictions: DataFrame, *aggregates: Column) -> DataFrame:
-    """The newest prediction for each month, shop and item, with any further aggregates of those.
+def current_forecasts(predictions: DataFrame) -> DataFrame:
+    """The newest prediction for each month, shop and item.
 
-    A null ``created_at`` is oldest, and ties go to the greatest id. This is an aggregate rather
-    than a ranking, so a key that was scored very often is reduced before the shuffle.
+    A null ``created_at`` is oldest, and ties go to the greatest id. Spark keeps only each task's
+    first row per key before the shuffle, so a key that was scored very often is no burden.
     """
-    precedence = ["created_at", "id"]
-    carried = [name for name in PREDICTIONS.names if name not in (*FORECAST_KEY, *precedence)]
-    newest = (
-        predictions.where(is_addressed())
-        .groupBy(*FORECAST_KEY)
-        .agg(F.max(F.struct(*precedence, *carried)).alias("_newest"), *aggregates)
+    newest_first = Window.partitionBy(*FORECAST_KEY).orderBy(
+        F.desc_nulls_last("created_at"), F.desc("id")
     )
-    unpacked = newest.select("*", "_newest.*").drop("_newest")
-    return unpacked.select(*dict.fromkeys([*PREDICTIONS.names, *unpacked.columns]))
+    ranked = predictions.where(is_addressed()).withColumn("rank", F.row_number().over(newest_first))
+    return ranked.where(F.col("rank") == 1).select(*PREDICTIONS.names)
+
+
+def count_versions(predictions: DataFrame) -> DataFrame:
+    """How many different predictions are stored for each month, shop and item."""
+    return predictions.groupBy(*FORECAST_KEY).agg(F.count_distinct("id").alias("versions"))
 
 
 def with_dashboard_names(forecasts: DataFrame) -> DataFrame:

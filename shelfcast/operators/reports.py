@@ -1,6 +1,7 @@
 """Exact reports on demand and on the training table."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,8 +9,11 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import month_number
 from shelfcast.functions.numbers import from_ticks, to_ticks
 from shelfcast.operators.catalogs import Catalogs
+from shelfcast.operators.joins import as_lookup
 from shelfcast.operators.quantiles import exact_quantiles
 from shelfcast.operators.sales import sum_by_month
+from shelfcast.runtime.scratch import materialize
+from shelfcast.runtime.session import run_together
 
 _QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -43,23 +47,32 @@ def regional_demand(sales: DataFrame, aliases: DataFrame, catalogs: Catalogs) ->
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each numeric column.
 
-    ``rows`` is read twice, so it should be a stored table.
+    The rows are read once, to count how often each value occurs; the rest follows from that.
     """
     numbers = rows.select(*(F.col(name).cast("double") for name in columns))
-    profiles = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("row_count"),
-            F.avg(name).alias("mean"),
-            F.stddev_samp(name).alias("std"),
-            F.min(name).alias("min_value"),
-            F.max(name).alias("max_value"),
-        )
-        for name in columns
-    ]
-    moments = numbers.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
-    values = numbers.unpivot([], list(columns), "column_name", "value")
-    quartiles = exact_quantiles(values, ["column_name"], F.col("value"), _QUARTILES)
-    return moments.join(quartiles, "column_name", "left").select(
+    cells = numbers.unpivot([], list(columns), "column_name", "value").dropna()
+    frequencies = materialize(cells.groupBy("column_name", "value").count(), "frequencies")
+    value, copies = F.col("value"), F.col("count")
+    totals = frequencies.groupBy("column_name").agg(
+        F.sum(copies).alias("row_count"),
+        (F.sum(value * copies) / F.sum(copies)).alias("mean"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+    )
+    totals, quartiles = run_together(
+        rows.sparkSession,
+        partial(as_lookup, totals, "column-totals"),
+        partial(exact_quantiles, frequencies, ["column_name"], value, _QUARTILES, "count"),
+    )
+    variance = F.try_divide(F.sum((value - F.col("mean")) ** 2 * copies), F.sum(copies) - 1)
+    moments = (
+        frequencies.join(totals, "column_name")
+        .groupBy(*totals.columns)
+        .agg(F.sqrt(variance).alias("std"))
+    )
+    # A column without any value has no frequencies, and still gets its row.
+    names = rows.sparkSession.sql("SELECT explode(:names) AS column_name", {"names": list(columns)})
+    profile = names.join(moments.join(quartiles, "column_name"), "column_name", "left")
+    return profile.fillna(0, ["row_count"]).select(
         "column_name", "row_count", "mean", "std", "min_value", *_QUARTILES, "max_value"
     )

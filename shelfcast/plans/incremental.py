@@ -1,6 +1,7 @@
 """Merging the newest sales upload into tables that were built from the earlier ones.
 
-With an ``output`` that already holds the earlier uploads, only the new one is processed.
+To go on with the ``output`` of an earlier call, give as ``new_from`` a moment between the uploads
+that it saw and those that have come since. Only those are then read.
 """
 
 import datetime as dt
@@ -58,6 +59,7 @@ def _apply_in_turn(
     *tables: DataFrame,
 ) -> DataFrame:
     old, new = split_by_upload(sales, new_from)
+    upload = f"from-{new_from:%Y%m%dT%H%M%S}"
     store.apply("history", old, *tables)
-    store.apply("newest", new, *tables)
-    return store.report("newest")
+    store.apply(upload, new, *tables)
+    return store.report(upload)

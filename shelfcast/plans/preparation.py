@@ -72,4 +72,4 @@ def last_history(spark: SparkSession, data_dir: str, output: str | None = None)
 def describe_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact statistics of every numeric column of the training table."""
     numeric = ["month", "avg_price", "monthly_items", *LAG_FEATURES, *GROUP_AVERAGES]
-    return reports.describe(DataFolder(spark, data_dir).stored_features, numeric)
+    return reports.describe(DataFolder(spark, data_dir).monthly_features, numeric)

@@ -2,7 +2,7 @@
 
 A job writes all its tables into a new numbered folder, and a marker file last. Readers take the
 newest folder that has the marker, so they never see half a refresh, and a job that stops leaves
-the previous release in service. Old releases are left for the storage's retention rules.
+the previous release in service. Releases before that one may be removed.
 """
 
 import re
