@@ -2,11 +2,13 @@
 
 import importlib
 import inspect
-from argparse import Namespace
+import pkgutil
+from argparse import ArgumentTypeError, Namespace
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast import schemas
+from shelfcast import plans, schemas
 from shelfcast.cli.options import (
     DATA,
     RESULT,
@@ -92,9 +94,22 @@ def _feedback(spark: SparkSession, args: Namespace) -> None:
     feedback.submit(submissions, *listings, args.table).groupBy("outcome").count().show()
 
 
+def _find_query(name: str) -> Callable[..., DataFrame]:
+    queries = {}
+    for listed in pkgutil.iter_modules(plans.__path__):
+        module = importlib.import_module(f"{plans.__name__}.{listed.name}")
+        for title, function in inspect.getmembers(module, inspect.isfunction):
+            own = function.__module__ == module.__name__ and not title.startswith("_")
+            if own and "data_dir" in inspect.signature(function).parameters:
+                queries[title] = function
+    if name not in queries:
+        raise ArgumentTypeError(f"{name} is not one of {', '.join(sorted(queries))}")
+    return queries[name]
+
+
 @command(
     "query",
-    option("name", "a function of shelfcast.plans, such as dashboard.forecast_kpis"),
+    option("query", "a query of shelfcast.plans, such as forecast_kpis", type=_find_query),
     DATA,
     option("--hours", "span of the health queries", type=int),
     *SELECTION,
@@ -102,13 +117,11 @@ def _feedback(spark: SparkSession, args: Namespace) -> None:
 )
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made queries on a data folder."""
-    module, _, function = args.name.partition(".")
-    query = getattr(importlib.import_module(f"shelfcast.plans.{module}"), function)
     settings = {} if args.hours is None else {"hours": args.hours}
     selects = args.regions or args.shops or args.categories
-    if selects or "selection" in inspect.signature(query).parameters:
+    if selects or "selection" in inspect.signature(args.query).parameters:
         settings["selection"] = selection(args)
-    deliver(query(spark, args.data, **settings), args)
+    deliver(args.query(spark, args.data, **settings), args)
 
 
 COMMANDS = [_load_serving, _load_lake, _sql, _compact, _export, _feedback, _query]

@@ -16,10 +16,16 @@ BROADCAST_LIMIT_SETTING = "spark.shelfcast.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 
+def store_lookup(rows: DataFrame, label: str) -> tuple[DataFrame, bool]:
+    """Compute a lookup table once; return it, and whether it is small enough to broadcast."""
+    stored, size = materialize_measured(rows, label, _size_in_memory(rows))
+    return stored, _within_limit(rows, size)
+
+
 def as_lookup(rows: DataFrame, label: str) -> DataFrame:
     """Compute a lookup table once, and mark it for broadcast if its measured size allows."""
-    stored, size = materialize_measured(rows, label, _size_in_memory(rows))
-    return F.broadcast(stored) if _within_limit(rows, size) else stored
+    stored, small = store_lookup(rows, label)
+    return F.broadcast(stored) if small else stored
 
 
 def fits_broadcast(stored: DataFrame) -> bool:

@@ -125,6 +125,7 @@ def test_saved_detectors_give_the_same_labels_in_any_order_and_sharding(
     spark, rows, labelled, tmp_path, monkeypatch
 ):
     monkeypatch.setattr(outliers, "_POINTS_PER_SHARD", 300)
+    monkeypatch.setattr(outliers, "_COMMON_POINTS", 1_000)
     sales = frame(spark, rows[::-1], SALES).repartition(5)
     OutlierDetector.fit(sales).save(str(tmp_path / "detectors"))
 
