@@ -1,6 +1,6 @@
 """Finite checks, and sums that don't depend on the order of the rows.
 
-Adding doubles rounds at every step, so a mean price of exactly 9.995 may land on either side of
+Adding doubles is inexact, so a mean price of exactly 9.995 may land on one or the other side of
 the half cent depending on how Spark happened to split the rows. Amounts are therefore added as
 *ticks* of 0.0001. Prices, counts and forecasts are whole numbers of ticks, and doubles add whole
 numbers exactly up to 2**53. Finer amounts and larger sums just keep ordinary double precision,

@@ -1,4 +1,4 @@
-"""Key, reference, null and length rules of the seven serving tables, and checks against them."""
+"""Primary key, foreign key, null and length rules of the seven serving tables, and their checks."""
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field

@@ -3,13 +3,14 @@
 import datetime as dt
 import random
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.runtime import files
-from shelfcast.runtime.scratch import materialize
+from shelfcast.runtime.scratch import materialize, scratch_path
 from shelfcast.schemas import BIGINT, DATE, TEXT, table_schema
 from shelfcast.sources import upserts
 from shelfcast.sources.releases import Releases
@@ -37,6 +38,13 @@ def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark, tmp_path):
     assert all(str(tmp_path) in path for path in stored.inputFiles())
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(SimpleNamespace(conf={}, sparkContext=context), "anything")
+
+
 @pytest.mark.parametrize("name", ["", "..", "../x", "a/b", "_hidden", "a=b", "a*", "a\n"])
 def test_names_cannot_lead_out_of_their_folder(name):
     with pytest.raises(ValueError):
