@@ -46,10 +46,19 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@command("stream-sales", *_STREAM, DATA)
+@command(
+    "stream-sales",
+    *_STREAM,
+    DATA,
+    option("--csv", "the files are CSV with headers, not Parquet", action="store_true"),
+)
 def _stream_sales(spark: SparkSession, args: Namespace) -> None:
     """Keep the typed sales, the augmented sales and the monthly totals current."""
-    data, raw = DataFolder(spark, args.data), _source(spark, args, schemas.RAW_SALES)
+    data = DataFolder(spark, args.data)
+    if args.csv:
+        raw = sales.stream_sales_csv(spark, args.source)
+    else:
+        raw = _source(spark, args, schemas.RAW_SALES)
     wait_for(
         sales.start_augmenting(raw, data.aliases, data.listed_catalogs, _target(args))
         + sales.start_totals(raw, data.aliases, _target(args))

@@ -5,6 +5,7 @@ state, which would grow with the whole history.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.columns import MONTH_KEY
@@ -18,11 +19,13 @@ from shelfcast.schemas import (
     DATE,
     MONTHLY_TOTALS,
     RAW_SALES,
+    SALES_FILE,
     TEXT,
     TIMESTAMP,
     TYPED_SALES,
     table_schema,
 )
+from shelfcast.sources.csv import stream_csv_leniently
 from shelfcast.sources.parquet import conform
 from shelfcast.sources.upserts import UpsertTable
 from shelfcast.streaming.sinks import StreamTarget
@@ -33,6 +36,16 @@ _QUARANTINED = table_schema(*RAW_SALES, reason=TEXT)
 _AUGMENTED = table_schema(*(f for f in AUGMENTED_SALES if f.name not in ("item_age", "segment")))
 
 
+def stream_sales_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw sales from arriving CSV files, for the jobs below.
+
+    A line with too few or too many fields stands whole in ``date``, which makes it invalid and
+    keeps it readable in the quarantine.
+    """
+    rows = stream_csv_leniently(spark, folder, SALES_FILE)
+    return rows.withColumn("date", F.coalesce("malformed_line", "date")).select(*RAW_SALES.names)
+
+
 def start_ingest(raw: DataFrame, target: StreamTarget) -> list[StreamingQuery]:
     """Append valid sales to the sales table, and the others to a quarantine with their reason."""
     typed = valid_sales(raw).withColumn("year_month_date", month_start("date"))
