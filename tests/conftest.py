@@ -10,7 +10,7 @@ from shelfcast.runtime.session import build_session
 from shelfcast.sources.csv import write_csv
 from shelfcast.sources.parquet import read_table
 from tests import awkward_data
-from tests.helpers import session_settings
+from tests.helpers import FAR_FROM_UTC, WITHOUT_BROADCASTS, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -73,17 +73,11 @@ def raw_files(spark, awkward_dir, tmp_path_factory):
 
 @pytest.fixture
 def without_broadcasts(spark):
-    """Treat every table as too large to broadcast, as on a large cluster."""
-    limits = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.shelfcast.broadcastLimitBytes": "-1",
-    }
-    with session_settings(spark, limits):
+    with session_settings(spark, WITHOUT_BROADCASTS):
         yield
 
 
 @pytest.fixture
 def far_from_utc(spark):
-    """A session time zone whose days and hours begin at other moments than UTC's."""
-    with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Chatham"}):
+    with session_settings(spark, FAR_FROM_UTC):
         yield

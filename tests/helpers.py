@@ -13,6 +13,14 @@ from pyspark.sql.types import StructType
 from shelfcast.plans.sql import statement
 from shelfcast.schemas import INPUT_TABLES
 
+# Every table counts as too large to broadcast, as on a large cluster.
+WITHOUT_BROADCASTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.shelfcast.broadcastLimitBytes": "-1",
+}
+# Days and hours in this zone begin at other moments than UTC's.
+FAR_FROM_UTC = {"spark.sql.session.timeZone": "Pacific/Chatham"}
+
 
 def arrow_table(rows, schema: StructType) -> pa.Table:
     """An Arrow table of tuples."""
