@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from shelfcast.runtime.scratch import materialize_measured
 
@@ -57,11 +57,19 @@ def mark_known(rows: DataFrame, column: str, known_ids: DataFrame, flag: str) ->
 
 def _size_in_memory(rows: DataFrame) -> Column:
     """Aggregate: bytes as a hash table, which can be a hundred times those of the Parquet files."""
-    size = F.lit(24 + 8 * len(rows.schema)).cast("bigint")
-    for field in rows.schema:
-        if isinstance(field.dataType, StringType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return F.sum(size)
+    return F.sum(_size_of(F.struct("*"), rows.schema) + 16)
+
+
+def _size_of(value: Column, kind: DataType) -> Column:
+    size = F.lit(8).cast("bigint")
+    if isinstance(kind, StringType | BinaryType):
+        return size + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return sum((_size_of(value[field.name], field.dataType) for field in kind), size)
+    if isinstance(kind, ArrayType):
+        total = F.aggregate(value, size, lambda sofar, one: sofar + _size_of(one, kind.elementType))
+        return F.coalesce(total, size)
+    return size
 
 
 def _within_limit(rows: DataFrame, size: int | None) -> bool:

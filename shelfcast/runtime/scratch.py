@@ -7,32 +7,44 @@ branches of a plan with their own column pruning, and tells the optimizer its tr
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from shelfcast.runtime import files
+from shelfcast.runtime.session import session_settings
+
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _lock = threading.Lock()
 _application_folders: dict[tuple[str, str], str] = {}
+_working_folder: ContextVar[str | None] = ContextVar("working_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path on shared storage that lasts as long as the Spark application."""
+    """A new path on shared storage.
+
+    It lasts as long as the Spark application, or the enclosing ``intermediate_tables`` block.
+    """
+    return _new_path(_working_folder.get() or application_folder(spark), label)
+
+
+def application_folder(spark: SparkSession) -> str:
+    """This application's own folder on shared storage, which goes when the application ends."""
     with _lock:
         shared = _checkpoint_folder(spark)
         key = (spark.sparkContext.applicationId, shared)
         if key not in _application_folders:
             _application_folders[key] = files.make_temporary_folder(spark, shared, "shelfcast")
-    return files.join(_application_folders[key], f"{label}-{uuid.uuid4().hex}")
+    return _application_folders[key]
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once, into a scratch table, and return that table."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_path(rows.sparkSession, label))
 
 
 def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, Any]:
@@ -42,6 +54,34 @@ def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[
     return stored, observation.get["measure"]
 
 
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove the scratch tables made within the block when it ends.
+
+    The block is given a function like ``materialize`` for the results that are to outlive it.
+    Within it, a step's shuffle files go when the step ends, not at some later garbage collection.
+    """
+    outer = _working_folder.get() or application_folder(spark)
+    with (
+        session_settings(spark, _SHUFFLE_CLEANUP),
+        files.working_folder(spark, outer, "work") as folder,
+    ):
+        token = _working_folder.set(folder)
+        try:
+            yield lambda rows, label: _store(rows, _new_path(outer, label))
+        finally:
+            _working_folder.reset(token)
+
+
+def _new_path(folder: str, label: str) -> str:
+    return files.join(folder, f"{label}-{uuid.uuid4().hex}")
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -6,11 +6,11 @@ from pathlib import Path
 import pytest
 
 from shelfcast.jobs.preprocess import RawFiles
-from shelfcast.runtime.session import build_session
+from shelfcast.runtime.session import build_session, session_settings
 from shelfcast.sources.csv import write_csv
 from shelfcast.sources.parquet import read_table
 from tests import awkward_data
-from tests.helpers import FAR_FROM_UTC, WITHOUT_BROADCASTS, session_settings
+from tests.helpers import FAR_FROM_UTC, WITHOUT_BROADCASTS
 
 
 @pytest.fixture(scope="session")

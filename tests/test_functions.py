@@ -13,8 +13,9 @@ from shelfcast.functions import dates, labels, numbers, text
 from shelfcast.functions.ids import name_uuid
 from shelfcast.functions.intervals import interval_columns
 from shelfcast.functions.series import lag_columns
+from shelfcast.runtime.session import session_settings
 from tests.awkward_data import BAD_DAYS, NOT_FINITE, utc
-from tests.helpers import frame, session_settings, tuples
+from tests.helpers import frame, tuples
 
 
 def evaluate(spark, expression, values, kind="string"):

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.runtime import files
 from shelfcast.runtime.scratch import materialize, scratch_path
+from shelfcast.runtime.session import session_settings
 from shelfcast.schemas import BIGINT, DATE, TEXT, table_schema
 from shelfcast.sources import upserts
 from shelfcast.sources.releases import Releases
 from shelfcast.sources.upserts import InsertOnlyTable, UpsertTable
-from tests.helpers import Stop, assert_same_rows, frame, session_settings, stopping_at
+from tests.helpers import Stop, assert_same_rows, frame, stopping_at
 
 SCHEMA = table_schema(day=DATE, key=TEXT, amount=BIGINT)
 MAY, JUNE = dt.date(2015, 5, 1), dt.date(2015, 6, 1)
