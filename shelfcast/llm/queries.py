@@ -1,10 +1,20 @@
 """Each operator applied to a whole table of a data folder, as a function of (spark, data_dir)."""
 
+import datetime as dt
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm import neighbours, personal_data, web_archives
+from shelfcast.llm.decontamination import find_leaks
+from shelfcast.llm.language import fit_language_model, identify_languages
 from shelfcast.llm.line_dedup import remove_repeated_lines
+from shelfcast.llm.near_duplicates import Similarity, find_near_duplicates
 from shelfcast.llm.sharding import assign_shards, shard_of
+from shelfcast.llm.tokenization import ByteLevelBpe, decode_ids, encode_texts
+from shelfcast.llm.toxicity import fit_toxicity_model, score_toxicity
+from shelfcast.runtime.scratch import intermediate_tables, scratch_path
 from shelfcast.sources.parquet import table_path
 
 # What a document takes in a shard beside its text.
@@ -16,23 +26,129 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def load_tokenizer(path: str | None = None) -> ByteLevelBpe:
+    """The tokenizer in a file; by default the byte-level one in the folder ``TOKENIZER_DIR``."""
+    return ByteLevelBpe.from_file(
+        path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of the certain kinds."""
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    docs = read_corpus_table(spark, data_dir)
+    found = personal_data.find_personal_data(docs, personal_data.fit_personal_data_model(docs))
+    certain = personal_data.CERTAIN_KINDS
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in certain),
+        F.sha2(listed(of_kinds(*certain)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a model that never saw the ``held_out`` third."""
+    docs = read_corpus_table(spark, data_dir).withColumn("held_out", _in_fold(1, folds=3))
+    model = fit_language_model(docs.where(~F.col("held_out")))
+    identified = identify_languages(docs, model)
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that never saw the ``held_out`` quarter."""
+    docs, held_out = read_corpus_table(spark, data_dir), _in_fold(2, folds=4)
+    model = fit_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class under links of similarity 0.85, and whether it stands for it."""
+    return find_near_duplicates(read_corpus_table(spark, data_dir), Similarity(threshold=0.85))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, and report from the archives its record and its full payload."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    with intermediate_tables(spark) as keep:
+        archives = web_archives.write_archives(
+            pages, scratch_path(spark, "warc"), dt.datetime.now(dt.timezone.utc)
+        )
+        records = web_archives.read_archives(archives).select(
+            "headers",
+            F.col("headers")["page-id"].cast("bigint").alias("page_id"),
+            F.octet_length("payload").cast("bigint").alias("payload_bytes"),
+            F.sha2("payload", 256).alias("payload_digest"),
+        )
+        of_payload = ("payload_bytes", "payload_digest")
+        report = web_archives.resolve_revisits(records, "page_id", *of_payload).select(
+            "page_id",
+            *(F.coalesce(F.col("original")[name], name).alias(name) for name in of_payload),
+            F.col("headers")["warc-type"].alias("record_type"),
+            F.col("original.page_id").alias("refers_to"),
+        )
+        return keep(report, "archived-pages")
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that an earlier line makes redundant."""
     cleaned = remove_repeated_lines(read_corpus_table(spark, data_dir))
     return cleaned.select("doc_id", "text", "lines_kept", "lines_removed")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest among all embeddings, for every one whose id is divisible by 20."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % 20 == 0)
+    return neighbours.search(neighbours.build_index(vectors), queries)
+
+
+def token_digests(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Every document's number of tokens, and digests of its ids and of their decoded text."""
+    tokenizer = load_tokenizer(tokenizer_path)
+    encoded = encode_texts(read_corpus_table(spark, data_dir), tokenizer)
+    listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return decode_ids(encoded, tokenizer).select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(listed, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds benchmark items, how many, and which."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return find_leaks(read_corpus_table(spark, data_dir), benchmark).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("bigint").alias("n_items"),
+        F.array_min("leaks.edits").alias("fewest_edits"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+    )
+
+
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
     """Every document's shard and slot, and the shard it would have with one shard more."""
+    text = F.coalesce("text", F.lit(""))
     entries = read_corpus_table(spark, data_dir).select(
         "doc_id",
-        (F.octet_length(_text()).cast("bigint") + _RECORD_OVERHEAD_BYTES).alias("size"),
-        F.crc32(_text().cast("binary")).alias("text_crc32"),
+        (F.octet_length(text).cast("bigint") + _RECORD_OVERHEAD_BYTES).alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
     grown_shard = shard_of(F.col("doc_id"), shards + 1)
     return assign_shards(entries, shards).withColumn("grown_shard", grown_shard)
 
 
-def _text() -> Column:
-    return F.coalesce("text", F.lit(""))
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether a row's ``doc_id`` falls into one of so many stable folds; never for a null id."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
