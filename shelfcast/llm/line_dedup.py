@@ -11,6 +11,7 @@ token are first compared with its earliest few only; two lines removed that way
 """
 
 import json
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
@@ -29,10 +30,11 @@ _FEWEST_COUNTERS, _MOST_COUNTERS = 2**16, 2**22
 _HASH_BITS = 56
 _LEVELS_PER_DOUBLING = 2
 _CROWDED_LEVEL = 10 * _LEVELS_PER_DOUBLING
-_CROWDED_LINES = 256
+_CROWDED_LINES = 96
 _LEADERS = 3
 _SIZE_CLASS_RATIO = 1.5
 _KEY_BITS = 40
+_TOKENS_PER_BITMAP = 64
 # Per so many tokens, a prefix is one token longer and a pair must share one more (Wang, Li and
 # Feng, SIGMOD 2012). Long lines share some rare token by chance, and overfill their bitmaps.
 _TOKENS_PER_EXTRA_MATCH = 64
@@ -104,23 +106,18 @@ class _Bounds:
         """How many of a line's rarest tokens suffice to meet any similar line."""
         return size - _divide_up(size * self.top, self.bottom) + _matches_needed(size)
 
-    def head_length(self, size: Column) -> Column:
-        """How many suffice to meet the similar lines that are no shorter."""
-        return size - self.overlap(size, size) + _matches_needed(size)
-
-    def longest_partner(self, size: Column, position: Column) -> Column:
-        """The largest similar line that must be met through the token at a position in the head."""
-        shared = F.least(size, size - position + _matches_needed(size) - 1)
-        return F.call_function("div", shared * (self.top + self.bottom), F.lit(self.top)) - size
+    def head_length(self, size: Column, other_size: Column) -> Column:
+        """How many suffice to meet the similar lines of at least its own and another size."""
+        return size - self.overlap(size, F.greatest(size, other_size)) + _matches_needed(size)
 
 
 def _staying_lines(texts: DataFrame, bounds: _Bounds) -> DataFrame:
     lines = materialize(_first_lines(texts, bounds, _frequency_levels(texts)), "lines")
     with_leaders = _pairs_with_leaders(lines, bounds)
     removed_early = materialize(_later_matches(with_leaders, lines, texts, bounds), "removed")
-    remaining = _remaining_pairs(lines, broadcast_if_small(removed_early), bounds)
-    removed_late = _later_matches(remaining, lines, texts, bounds)
-    return lines.join(as_lookup(removed_early.union(removed_late), "removed"), "line", "left_anti")
+    remaining = _remaining_pairs(lines, removed_early, bounds)
+    removed = removed_early.union(_later_matches(remaining, lines, texts, bounds))
+    return lines.join(as_lookup(removed.select("line"), "removed"), "line", "left_anti")
 
 
 def _frequency_levels(texts: DataFrame) -> list[int]:
@@ -128,10 +125,12 @@ def _frequency_levels(texts: DataFrame) -> list[int]:
 
     Words that share a counter seem more frequent than they are. That costs time, never a match.
     """
-    slots = min(max(texts.count() // _DOCUMENTS_PER_COUNTER, _FEWEST_COUNTERS), _MOST_COUNTERS)
-    words = texts.select(F.explode(_words(F.col("text"), "\t\r\n")).alias("word"))
+    wanted = 2 ** (texts.count() // _DOCUMENTS_PER_COUNTER).bit_length()
+    slots = min(max(wanted, _FEWEST_COUNTERS), _MOST_COUNTERS)
+    in_one_line = F.replace(_normalized(F.col("text")), F.lit("\n"), F.lit(" "))
     by_level = (
-        words.groupBy(F.pmod(F.xxhash64("word"), F.lit(slots)).alias("slot"))
+        texts.select(F.explode(F.split(in_one_line, " ")).alias("word"))
+        .groupBy(_slot(F.xxhash64("word"), slots).alias("slot"))
         .count()
         .groupBy(F.floor(F.log2("count") * _LEVELS_PER_DOUBLING))
         .agg(F.collect_list("slot"))
@@ -143,71 +142,80 @@ def _frequency_levels(texts: DataFrame) -> list[int]:
     return levels
 
 
+def _slot(word_hash: Column, slots: int) -> Column:
+    return word_hash.bitwiseAND(slots - 1)
+
+
 def _first_lines(texts: DataFrame, bounds: _Bounds, levels: list[int]) -> DataFrame:
-    """The first line with each set of tokens: its place, size, bitmap and prefix."""
-    level_table = F.from_json(F.lit(json.dumps(levels, separators=",:")), "array<tinyint>")
+    """The first line with each set of tokens: its place, size, bitmaps and prefix."""
+    level_table = F.from_json(F.lit(json.dumps(levels, separators=",:")), "array<bigint>")
 
     def token(word_hash: Column) -> Column:
-        level = level_table[F.pmod(word_hash, F.lit(len(levels))).cast("int")].cast("bigint")
+        level = level_table[_slot(word_hash, len(levels))]
         low_bits = F.shiftrightunsigned(word_hash, 64 - _HASH_BITS)
         # An array known to hold no nulls is sorted as plain longs.
         return F.coalesce(F.shiftleft(level, _HASH_BITS).bitwiseOR(low_bits), F.lit(0))
 
-    hashes = F.transform(_words(F.col("content")), lambda word: F.xxhash64(word))
-    distinct = F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
-    # Exploding one value keeps the optimizer from repeating its expression in the filter below.
-    tokens = F.explode_outer(F.array(F.sort_array(F.transform(distinct, token))))
-    tokenized = texts.select(
-        *_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_number", "content")
-    ).select(*_PLACE, tokens.alias("tokens"))
+    hashes = F.transform(F.split("content", " "), lambda word: F.xxhash64(word))
+    contents = F.posexplode(F.split(_normalized(F.col("text")), "\n"))
+    # Whatever stands inside a higher-order function is interpreted. As columns that are each used
+    # more than once, the set and its sorted tokens are compiled instead.
+    tokenized = (
+        texts.select(*_DOCUMENT, contents.alias("line_number", "content"))
+        .where(F.ltrim("content") != "")
+        .select(*_PLACE, F.array_except(hashes, F.array(F.xxhash64(F.lit("")))).alias("hashes"))
+        .withColumn("tokens", F.sort_array(F.transform("hashes", token)))
+    )
 
     size = F.size("tokens").cast("bigint")
-    described = tokenized.where(size > 0).select(
+    described = tokenized.select(
         *_PLACE,
         F.xxhash64("tokens").alias("fingerprint"),
         size.alias("size"),
-        _bitmap(F.col("tokens"), lambda _: F.lit(1).cast("bigint")).alias("bits"),
-        _bitmap(F.col("tokens"), lambda each: F.shiftright(each, 6).bitwiseAND(1)).alias("odd"),
+        _bitmap().alias("bits"),
+        F.when(size > _TOKENS_PER_BITMAP, _bitmap(of_half=True)).alias("half_bits"),
         F.slice("tokens", 1, bounds.prefix_length(size).cast("int")).alias("prefix"),
     )
-    copies = Window.partitionBy("fingerprint", "bits", "odd").orderBy(*_PLACE)
+    copies = Window.partitionBy("fingerprint", "bits").orderBy(*_PLACE)
     return (
         described.withColumn("copy", F.row_number().over(copies))
         .where(F.col("copy") == 1)
-        .select(
-            F.monotonically_increasing_id().alias("line"),
-            *_PLACE,
-            "size",
-            F.col("bits").bitwiseXOR(F.col("odd")).alias("even"),
-            "odd",
-            "prefix",
-        )
+        .drop("fingerprint", "copy")
+        .withColumns({"line": F.monotonically_increasing_id(), "class": _size_class(F.col("size"))})
     )
 
 
-def _bitmap(tokens: Column, counts: Callable[[Column], Column]) -> Column:
-    """One of 64 bits is flipped for each token that counts (Sandes, Teodoro and Melo, 2020).
+def _bitmap(of_half: bool = False) -> Column:
+    """Each of a line's ``hashes`` flips one of 64 bits (Sandes, Teodoro and Melo, 2020)."""
+
+    def flip(bits: Column, word_hash: Column) -> Column:
+        bit = F.shiftrightunsigned(word_hash, 63) if of_half else F.lit(1).cast("bigint")
+        place = word_hash.bitwiseAND(63).cast("int")
+        return bits.bitwiseXOR(F.call_function("shiftleft", bit, place))
+
+    return F.aggregate("hashes", F.lit(0).cast("bigint"), flip)
+
+
+def _proven_differences() -> Column:
+    """A bit in which the lines ``a`` and ``b`` differ proves a token that only one of them has.
 
-    A bit in which two lines' bitmaps differ proves a token that only one of them has.
+    Long lines have a second bitmap of half their tokens, so each half can prove its own.
     """
-    return F.aggregate(
-        tokens,
-        F.lit(0).cast("bigint"),
-        lambda bits, token: bits.bitwiseXOR(
-            F.call_function("shiftleft", counts(token), token.bitwiseAND(63).cast("int"))
-        ),
-    )
+    every = F.col("a.bits").bitwiseXOR(F.col("b.bits"))
+    half = F.coalesce(F.col("a.half_bits").bitwiseXOR(F.col("b.half_bits")), F.lit(0))
+    return F.bit_count(every.bitwiseXOR(half)) + F.bit_count(half)
 
 
 def _postings(lines: DataFrame) -> DataFrame:
-    return lines.select("*", F.posexplode("prefix").alias("position", "token")).drop("prefix")
+    return lines.select("*", F.posexplode_outer("prefix").alias("position", "token")).drop("prefix")
 
 
 def _pairs_with_leaders(lines: DataFrame, bounds: _Bounds) -> DataFrame:
     """Pair the lines under each crowded token with the earliest few of them."""
-    frequent = _postings(lines).where(F.col("token") >= _CROWDED_LEVEL << _HASH_BITS)
+    frequent = _keyed(_postings(lines).where(F.col("token") >= _CROWDED_LEVEL << _HASH_BITS))
     crowded_tokens = frequent.groupBy("token").count().where(F.col("count") > _CROWDED_LINES)
     crowded = frequent.join(as_lookup(crowded_tokens.drop("count"), "crowded"), "token")
+    crowded = materialize(crowded, "crowded")
     leaders = crowded.withColumn(
         "rank", F.row_number().over(Window.partitionBy("token").orderBy(*_PLACE))
     ).where(F.col("rank") <= _LEADERS)
@@ -221,19 +229,22 @@ def _remaining_pairs(lines: DataFrame, removed: DataFrame, bounds: _Bounds) -> D
 
     The shorter line of a pair is met in its head, the longer one anywhere in its prefix.
     """
-    postings = _postings(lines.join(removed, "line", "left_anti").drop(*_PLACE))
-    of_removed = as_lookup(_postings(lines.join(removed, "line").drop(*_PLACE)), "removed")
-
-    size, position = F.col("size"), F.col("position")
-    in_head = position < bounds.head_length(size)
-    heads = _under_size_classes(postings.where(in_head), bounds.longest_partner(size, position))
-    tails = _under_size_classes(postings.where(~in_head), size)
+    marks = broadcast_if_small(removed.select("line", F.lit(True).alias("removed")))
+    open_lines = lines.drop(*_PLACE).join(marks, "line", "left").where(F.col("removed").isNull())
+    postings = _postings(open_lines)
+    of_removed = as_lookup(_postings(removed.drop(*_PLACE)), "removed")
+
+    size = F.col("size")
+    classes = F.sequence("class", _size_class(size * bounds.bottom / bounds.top))
+    head_length = bounds.head_length(size, F.floor(F.pow(_SIZE_CLASS_RATIO, "class")))
+    heads = open_lines.withColumn("class", F.explode_outer(classes)).withColumn(
+        "prefix", F.slice("prefix", 1, head_length.cast("int"))
+    )
     is_longer = (F.col("a.size") > F.col("b.size")) | (
         (F.col("a.size") == F.col("b.size")) & (F.col("a.line") > F.col("b.line"))
     )
     return (
-        _filtered_join(heads, heads, is_longer, bounds)
-        .union(_filtered_join(tails, heads, is_longer, bounds))
+        _filtered_join(_keyed(postings), _keyed(_postings(heads)), is_longer, bounds)
         .union(_filtered_join(postings, of_removed, F.lit(True), bounds))
         .groupBy("line", "other", "matches_needed")
         .count()
@@ -242,14 +253,14 @@ def _remaining_pairs(lines: DataFrame, removed: DataFrame, bounds: _Bounds) -> D
     )
 
 
-def _under_size_classes(postings: DataFrame, largest: Column) -> DataFrame:
-    """Put most of the length filter into the join key: one key per class from own size upwards."""
-    first, last = (F.floor(F.log(_SIZE_CLASS_RATIO, size)) for size in (F.col("size"), largest))
-    return (
-        postings.withColumn("class", F.explode_outer(F.sequence(first, last)))
-        .withColumn("token", F.shiftrightunsigned(F.xxhash64("token", "class"), 64 - _KEY_BITS))
-        .drop("class")
-    )
+def _size_class(size: Column) -> Column:
+    return F.floor(F.log(size) / math.log(_SIZE_CLASS_RATIO))
+
+
+def _keyed(postings: DataFrame) -> DataFrame:
+    """Put the longer line's size class, and so most of the length filter, into the join key."""
+    key = F.shiftrightunsigned(F.xxhash64("token", "class"), 64 - _KEY_BITS)
+    return postings.withColumn("token", key)
 
 
 def _filtered_join(a: DataFrame, b: DataFrame, wanted: Column, bounds: _Bounds) -> DataFrame:
@@ -257,17 +268,15 @@ def _filtered_join(a: DataFrame, b: DataFrame, wanted: Column, bounds: _Bounds)
     size_a, size_b = F.col("a.size"), F.col("b.size")
     similar_length = bounds.reached(size_a, size_b) & bounds.reached(size_b, size_a)
 
-    even, odd = (
-        F.bit_count(F.col(f"a.{half}").bitwiseXOR(F.col(f"b.{half}"))) for half in ("even", "odd")
-    )
-    similar_bitmap = bounds.reached(size_a + size_b - even - odd, size_a + size_b + even + odd)
+    differences = _proven_differences()
+    similar_bitmap = bounds.reached(size_a + size_b - differences, size_a + size_b + differences)
 
     matches_needed = _matches_needed(F.least(size_a, size_b))
     remaining = F.least(size_a - F.col("a.position"), size_b - F.col("b.position"))
     enough_remains = remaining > bounds.overlap(size_a, size_b) - matches_needed
 
     same_token = F.col("a.token") == F.col("b.token")
-    condition = same_token & wanted & similar_length & similar_bitmap & enough_remains
+    condition = same_token & similar_bitmap & wanted & similar_length & enough_remains
     return (
         a.alias("a")
         .join(b.alias("b"), condition)
@@ -278,21 +287,23 @@ def _filtered_join(a: DataFrame, b: DataFrame, wanted: Column, bounds: _Bounds)
 def _later_matches(
     pairs: DataFrame, lines: DataFrame, texts: DataFrame, bounds: _Bounds
 ) -> DataFrame:
-    """Verify pairs on their words, and return the later ``line`` of each similar one."""
+    """Verify pairs on their words, and return the ``lines`` that have an earlier match."""
     pairs = materialize(pairs, "pairs")
     paired = pairs.select(F.explode(F.array("line", "other")).alias("line")).distinct()
-    paired_lines = lines.join(as_lookup(paired, "paired"), "line")
+    paired_lines = materialize(lines.join(as_lookup(paired, "paired"), "line"), "paired")
     contents = materialize(_contents(paired_lines, texts), "contents")
     others = contents.toDF("other", "other_place", "other_size", "other_content")
-    both = pairs.join(contents, "line").join(others, "other")
+    both_ways = pairs.union(pairs.select("other", "line"))
 
     # The closing space ensures that the empty word is there, to be subtracted.
-    together = _words(F.concat_ws(" ", "content", "other_content", F.lit("")))
+    together = F.split(F.concat_ws(" ", "content", "other_content", F.lit("")), " ")
     union = F.size(F.array_distinct(together)).cast("bigint") - 1
     size, other_size = F.col("size"), F.col("other_size")
     similar = size + other_size - union >= bounds.overlap(size, other_size)
-    later = F.when(F.col("place") > F.col("other_place"), F.col("line")).otherwise(F.col("other"))
-    return both.where(similar).select(later.alias("line")).distinct()
+    partners = both_ways.toDF("of", "other").join(others, "other")
+    matches = (F.col("line") == F.col("of")) & (F.col("place") > F.col("other_place")) & similar
+    matched = contents.join(partners, matches, "left_semi")
+    return paired_lines.join(matched, "line", "left_semi")
 
 
 def _contents(lines: DataFrame, texts: DataFrame) -> DataFrame:
@@ -309,6 +320,7 @@ def _contents(lines: DataFrame, texts: DataFrame) -> DataFrame:
     return (
         join_null_safe(texts, as_lookup(wanted, "wanted"), _DOCUMENT, "inner")
         .select(*_DOCUMENT, F.inline_outer(fetched))
+        .withColumn("content", _normalized(F.col("content")))
         .select("line", F.struct(*_PLACE).alias("place"), "size", "content")
         .distinct()
     )
@@ -331,11 +343,10 @@ def _rewrite(text: Column, kept_numbers: Column) -> Column:
     return let(F.split(text, "\n"), from_lines)
 
 
-def _words(text: Column, other_separators: str = "\t\r") -> Column:
-    """Words, with an empty one between adjacent separators. This avoids regular expressions."""
-    for separator in other_separators:
-        text = F.replace(text, F.lit(separator), F.lit(" "))
-    return F.split(F.lower(text), " ")
+def _normalized(text: Column) -> Column:
+    """Lower case, with only spaces between the words of a line."""
+    spaced = F.replace(F.replace(text, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    return F.lower(F.when(text.contains("\t") | text.contains("\r"), spaced).otherwise(text))
 
 
 def _matches_needed(size: Column) -> Column:
