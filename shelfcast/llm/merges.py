@@ -11,10 +11,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
-from shelfcast.llm.texts import offsets_of
+from shelfcast.llm.texts import flat_bytes, offsets_of
 
-_NEVER = np.iinfo(np.int64).max
+_NEVER = np.iinfo(np.int32).max
+# Merging words side by side takes a step per merge, so a longer word is merged by itself.
+_LONGEST_IN_STEP = 64
 
 
 class MergeTable:
@@ -47,35 +50,36 @@ class MergeTable:
                 possible.add(token)
         self._edges, self._node_tokens = _trie({k: v for k, v in ids.items() if v in possible})
 
-    def encode(self, words: Sequence[bytes]) -> list[bytes]:
-        """The tokens of each word, none of them empty, packed as 32-bit integers."""
-        tokens, owners = self.propose(words)
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        """The tokens of each word. No word may be empty."""
+        proposed = self.propose(words)
+        tokens, owners = proposed.values.to_numpy(), proposed.value_parent_indices().to_numpy()
         inner = np.flatnonzero(owners[:-1] == owners[1:])
-        failing = np.unique(owners[inner[~self.compatible(tokens[inner], tokens[inner + 1])]])
-
-        packed = tokens.astype(np.int32).tobytes()
-        edges = (4 * offsets_of(np.bincount(owners, minlength=len(words)))).tolist()
-        encoded = [packed[start:end] for start, end in zip(edges, edges[1:])]
-        for word in failing.tolist():
-            encoded[word] = np.array(self.merge(words[word]), np.int32).tobytes()
-        return encoded
-
-    def propose(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Cut words greedily into their longest tokens; return those, and the word of each."""
-        data = np.frombuffer(b"".join(words), np.uint8)
-        edges = offsets_of(np.fromiter(map(len, words), int, len(words)))
+        fails = np.zeros(len(words), bool)
+        fails[owners[inner[~self.compatible(tokens[inner], tokens[inner + 1])]]] = True
+
+        is_long = np.diff(flat_bytes(words)[1]) > _LONGEST_IN_STEP
+        short, long = np.flatnonzero(fails & ~is_long), np.flatnonzero(fails & is_long)
+        singly = [self.merge(word) for word in words.take(long).cast(pa.binary()).to_pylist()]
+        merged = self._merge_in_step(words.take(short)), pa.array(singly, proposed.type)
+        chosen = np.arange(len(words))
+        chosen[np.concatenate([short, long])] = len(words) + np.arange(fails.sum())
+        return pa.concat_arrays([proposed, *merged]).take(chosen)
+
+    def propose(self, words: pa.Array) -> pa.ListArray:
+        """Cut words greedily into their longest tokens."""
+        data, edges = flat_bytes(words)
         token_at = np.full(len(data), -1)
         starts, ends = edges[:-1], edges[1:]
         while len(starts):
             token_at[starts], lengths = self._longest_tokens(data, starts, ends)
             starts = starts + lengths
             starts, ends = starts[starts < ends], ends[starts < ends]
-        places = np.flatnonzero(token_at >= 0)
-        return token_at[places], np.searchsorted(edges, places, "right") - 1
+        return _by_word(token_at, edges)
 
     def compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """For each pair of tokens, whether encoding their bytes gives just these two again."""
-        return self._stay_apart(left, right, np.full(len(left), _NEVER))
+        return self._stay_apart(left.astype(int), right.astype(int), np.full(len(left), _NEVER))
 
     def merge(self, word: bytes) -> list[int]:
         """Encode one word by definition: always merge the leftmost pair of the lowest rank."""
@@ -101,6 +105,34 @@ class MergeTable:
                 offer(left, following[left])
         return [token for token in tokens if token >= 0]
 
+    def _merge_in_step(self, words: pa.Array) -> pa.ListArray:
+        """Like ``merge`` for many words, each of which does its next merge in every step."""
+        data, edges = flat_bytes(words)
+        token_at, made = np.take(self._byte_tokens, data), np.array(self._made, int)
+        places, lengths = np.arange(len(data)), np.diff(edges)
+
+        def ranks_after(indices: np.ndarray) -> np.ndarray:
+            left, right = (token_at[places.take(indices + n, mode="clip")] for n in (0, 1))
+            ranks = self._pairs.get_indexer(left * self._size + right)
+            return np.where(ranks < 0, _NEVER, ranks)
+
+        ranks = ranks_after(places)
+        while len(lengths):
+            bounds = offsets_of(lengths)
+            ranks[bounds[1:] - 1] = _NEVER
+            lowest = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), bounds[:-1])
+            merging = lowest >> 32 < _NEVER
+            rank, left = np.divmod(lowest[merging], 2**32)
+            token_at[places[left]], token_at[places[left + 1]] = made[rank], -1
+
+            staying = np.repeat(merging, lengths)
+            staying[left + 1] = False
+            places, ranks, lengths = places[staying], ranks[staying], lengths[merging] - 1
+            left += offsets_of(lengths)[:-1] - bounds[:-1][merging]
+            around = np.concatenate([left - 1, left])
+            ranks[around] = ranks_after(around)
+        return _by_word(token_at, edges)
+
     def _longest_tokens(
         self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -138,6 +170,12 @@ class MergeTable:
         return apart
 
 
+def _by_word(token_at: np.ndarray, edges: np.ndarray) -> pa.ListArray:
+    """Each word's tokens, from the token that starts at each byte, or -1."""
+    starts = token_at >= 0
+    return pa.ListArray.from_arrays(offsets_of(starts)[edges], token_at[starts].astype(np.int32))
+
+
 def _trie(ids: dict[bytes, int]) -> tuple[pd.Index, np.ndarray]:
     """Edges as ``256 * parent + byte``, where edge n leads to node n + 1; and each node's token."""
     prefixes = sorted({token[:length] for token in ids for length in range(len(token) + 1)})

@@ -20,7 +20,11 @@ _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
 def map_texts(
-    spark: SparkSession, text: Column, kernel: Callable[[pa.Array], pa.Array], result_type: str
+    spark: SparkSession,
+    text: Column,
+    kernel: Callable[[pa.Array], pa.Array],
+    result_type: str,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> Column:
     """Apply a function from Arrow texts to as many results. It and its model are broadcast.
 
@@ -31,7 +35,7 @@ def map_texts(
 
     def apply(texts: pa.Array) -> pa.Array:
         sizes = pc.binary_length(texts).to_numpy()
-        return pa.concat_arrays([shared.value(texts[part]) for part in chunks(sizes, CHUNK_BYTES)])
+        return pa.concat_arrays([shared.value(texts[part]) for part in chunks(sizes, chunk_bytes)])
 
     return F.arrow_udf(apply, result_type)(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
@@ -54,6 +58,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of Arrow texts or byte strings, joined, and their offsets."""
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets.astype(int) - offsets[0]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one."""
     values = (values ^ (values >> 30)) * _MIXERS[0]

@@ -1,6 +1,5 @@
 """Encoding texts as the ids of a byte-level BPE tokenizer, and decoding them again."""
 
-import itertools
 import json
 from pathlib import Path
 
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.merges import MergeTable
-from shelfcast.llm.texts import chunks, map_texts, offsets_of, ranges
+from shelfcast.llm.texts import chunks, flat_bytes, map_texts, offsets_of
 from shelfcast.runtime.shipping import ship_library
 
 # The pattern by which byte-level tokenizers cut a text into words.
@@ -22,8 +21,10 @@ _WORD = regex.compile(
 # The bytes that a tokenizer file writes as themselves; it numbers the others from U+0100.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
-_CACHED_WORDS = 400_000
-_LONGEST_CACHED_WORD = 64
+# The first bytes of the characters that are white space.
+_MAY_BE_SPACE = np.isin(range(256), [*b"\t\n\v\f\r ", 0xC2, 0xE1, 0xE2, 0xE3])
+
+_BYTES_PER_CHUNK = 6 * 1024 * 1024
 _IDS_PER_CHUNK = 500_000
 
 
@@ -34,18 +35,16 @@ class ByteLevelBpe:
         self, ids: dict[bytes, int], merges: list[tuple[bytes, bytes]], added: dict[str, int]
     ):
         self.table = MergeTable(ids, merges)
-        self._added = {text: np.int32(token).tobytes() for text, token in added.items()}
+        self._added = pa.array(list(added), pa.string())
+        self._added_ids = pa.array([[token] for token in added.values()], pa.list_(pa.int32()))
         longest_first = map(regex.escape, sorted(added, key=len, reverse=True))
         self._added_pattern = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        self._cache: dict[str, bytes] = {}
 
         spellings = {token: spelling for spelling, token in ids.items()}
         spellings |= {token: text.encode() for text, token in added.items()}
         # The last entry is empty, and stands for every unknown id.
         in_order = [spellings.get(token, b"") for token in range(max(spellings) + 2)]
-        self._spellings = np.frombuffer(b"".join(in_order), np.uint8)
-        self._lengths = np.array([len(spelling) for spelling in in_order])
-        self._starts = offsets_of(self._lengths)
+        self._spellings = pa.array(in_order, pa.binary())
 
     @classmethod
     def from_file(cls, path: str) -> "ByteLevelBpe":
@@ -65,21 +64,18 @@ class ByteLevelBpe:
         return cls(ids, [(raw(left), raw(right)) for left, right in pairs], added)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. A word is encoded once, and remembered for a while."""
-        split = [self._split(text) for text in texts.to_pylist()]
-        if len(self._cache) > _CACHED_WORDS:
-            self._cache.clear()
-        cache = self._cache
-        cache.update(self._added)
-        new = list(set(itertools.chain.from_iterable(split)).difference(cache))
-        cache.update(zip(new, self.table.encode([word.encode() for word in new])))
-
-        packed = [b"".join(map(cache.__getitem__, words)) for words in split]
-        for word in new:
-            if len(word) > _LONGEST_CACHED_WORD:
-                del cache[word]
-        offsets = offsets_of(np.array([len(ids) // 4 for ids in packed], int))
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+        """The ids of each text. Each distinct word is encoded once."""
+        pieces, text_offsets = _pieces(texts)
+        pieces = pieces.dictionary_encode()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
+        split = pa.array(map(self._split, distinct), pa.list_(pa.string()))
+        words = split.values.dictionary_encode()
+
+        count, added = len(words.dictionary), pc.index_in(words.dictionary, self._added)
+        own = pc.coalesce(pc.add(added, count), pa.array(np.arange(count)))
+        by_word = pa.concat_arrays([self.table.encode(words.dictionary), self._added_ids]).take(own)
+        by_piece = _regrouped(by_word.take(words.indices), split.offsets)
+        return _regrouped(by_piece.take(pieces.indices), text_offsets)
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
@@ -88,6 +84,8 @@ class ByteLevelBpe:
         return pa.concat_arrays([self._decode(id_lists[part], counts[part]) for part in parts])
 
     def _split(self, text: str) -> list[str]:
+        if not self._added_pattern.search(text):
+            return _WORD.findall(text)
         words = []
         for number, stretch in enumerate(self._added_pattern.split(text)):
             words += [stretch] if number % 2 else _WORD.findall(stretch)
@@ -95,10 +93,10 @@ class ByteLevelBpe:
 
     def _decode(self, id_lists: pa.ListArray, counts: np.ndarray) -> pa.Array:
         ids = id_lists.flatten().cast(pa.int64()).fill_null(-1).to_numpy()
-        unknown = len(self._lengths) - 1
+        unknown = len(self._spellings) - 1
         ids = np.where((ids < 0) | (ids > unknown), unknown, ids)
-        data = self._spellings[ranges(self._starts[ids], self._lengths[ids])].tobytes()
-        edges = offsets_of(self._lengths[ids])[offsets_of(counts)].tolist()
+        spelled, offsets = flat_bytes(self._spellings.take(ids))
+        data, edges = spelled.tobytes(), offsets[offsets_of(counts)].tolist()
         texts = [data[start:end].decode(errors="replace") for start, end in zip(edges, edges[1:])]
         return pa.array(texts, pa.string())
 
@@ -111,7 +109,8 @@ def encode_texts(
     No special token is put in, but one spelled out in a text gets its id. A null or empty text has
     no ids, equal texts have equal ones, and an empty table gives an empty result.
     """
-    ids = map_texts(docs.sparkSession, F.col(text_col), tokenizer.encode, "array<int>")
+    text = F.col(text_col)
+    ids = map_texts(docs.sparkSession, text, tokenizer.encode, "array<int>", _BYTES_PER_CHUNK)
     return docs.withColumn(ids_col, ids)
 
 
@@ -132,6 +131,25 @@ def decode_ids(
     return docs.withColumn(text_col, F.arrow_udf(decode, "string")(ids_col))
 
 
+def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts where a word is sure to start: at a space before something visible.
+
+    The pattern then need not see a piece twice. Also returns the texts' offsets among the pieces.
+    """
+    data, edges = flat_bytes(texts)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[edges] = is_cut[spaces[~_MAY_BE_SPACE[data[spaces + 1]]]] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return pieces, np.searchsorted(cuts, edges)
+
+
+def _regrouped(lists: pa.ListArray, offsets: np.ndarray | pa.Array) -> pa.ListArray:
+    """Join each run of lists into one."""
+    return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)
+
+
 def _require_plain_byte_level(spec: dict) -> None:
     model, splitter = spec["model"], spec.get("pre_tokenizer") or {}
     model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
@@ -143,5 +161,6 @@ def _require_plain_byte_level(spec: dict) -> None:
         or not splitter.get("use_regex", True)
         or any(model.get(option) for option in model_options)
         or any(token.get(option) for token in spec["added_tokens"] for option in token_options)
+        or any(" " in token["content"] for token in spec["added_tokens"])
     ):
         raise ValueError("only plain byte-level BPE is supported, without a normalizer or prefix")

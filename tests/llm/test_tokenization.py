@@ -16,7 +16,9 @@ from shelfcast.llm.tokenization import ByteLevelBpe, decode_ids, encode_texts
 from tests.helpers import frame, tuples
 from tests.llm.corpora import assert_extras_survive, documents
 
-PIECES = st.sampled_from([" ", "  ", "\n", "'s", "'ll", "the", "a", "0", "<|endoftext|>", "<|", "é"])
+PIECES = st.sampled_from(
+    [" ", "  ", "\n", "'s", "'ll", "the", "a", "0", "<|endoftext|>", "<|", "é", "\xa0", "\u2003", "\x1c"]
+)
 CHARACTERS = st.characters(exclude_categories=["Cs", "Cn"])
 
 
@@ -56,16 +58,22 @@ def test_pairs_are_compatible_exactly_if_merging_gives_them_back(seed):
         table.merge(a + b) == [ids[a], ids[b]] for a, b in pairs
     ]
     words = list(map(bytes, itertools.product(b"ab", repeat=9)))
-    encoded = [np.frombuffer(packed, np.int32).tolist() for packed in table.encode(words)]
-    assert encoded == list(map(table.merge, words))
+    assert table.encode(pa.array(words)).to_pylist() == list(map(table.merge, words))
 
 
 def test_only_words_whose_proposal_is_wrong_are_merged(tokenizer, monkeypatch):
     table, merged = tokenizer.table, []
-    words = [b" the", b" tokenization", b" thonatingble", b" erheintion", b"aaaaaaa", b" unbelievable"]
-    wrong = [word for word in words if table.propose([word])[0].tolist() != table.merge(word)]
-    monkeypatch.setattr(table, "merge", lambda word: merged.append(word) or [])
-    table.encode(words)
+    words = [b" the", b" tokenization", b" thonatingble", b" erheintion", b"aaaaaaa", b" unheard"]
+    proposals, merge = table.propose(pa.array(words)).to_pylist(), table._merge_in_step
+    wrong = [word for word, proposal in zip(words, proposals) if proposal != table.merge(word)]
+
+    def recording(failing):
+        merged.extend(failing.to_pylist())
+        return merge(failing)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(MergeTable, "_merge_in_step", staticmethod(recording))
+        table.encode(pa.array(words))
     assert merged == wrong and 0 < len(wrong) < len(words)
 
 
@@ -74,7 +82,8 @@ def test_odd_rows(spark, tokenizer, library):
     long_word = "".join(draw.choices("etaoinshr", k=20_000))
     texts = [None, "", "twice", "twice", "a\0b", "-" * 30_001, long_word, "so long " * 300_000]
     docs = documents(spark, [(None, text) for text in texts])
-    decoded = decode_ids(encode_texts(docs.withColumn("token_ids", docs.text), tokenizer), tokenizer)
+    encoded = encode_texts(docs.withColumn("token_ids", docs.text), tokenizer)
+    decoded = decode_ids(encoded, tokenizer)
     assert tuples(decoded.select("token_ids", "decoded")) == [
         (library.encode(text or "").ids, text or "") for text in texts
     ]
