@@ -30,7 +30,7 @@ _FEWEST_COUNTERS, _MOST_COUNTERS = 2**16, 2**22
 _HASH_BITS = 56
 _LEVELS_PER_DOUBLING = 2
 _CROWDED_LEVEL = 10 * _LEVELS_PER_DOUBLING
-_CROWDED_LINES = 96
+_CROWDED_LINES = 128
 _LEADERS = 3
 _SIZE_CLASS_RATIO = 1.5
 _KEY_BITS = 40
@@ -112,7 +112,12 @@ class _Bounds:
 
 
 def _staying_lines(texts: DataFrame, bounds: _Bounds) -> DataFrame:
-    lines = materialize(_first_lines(texts, bounds, _frequency_levels(texts)), "lines")
+    hashed = _hashed_lines(texts).persist()
+    try:
+        levels = _frequency_levels(hashed, texts.count())
+        lines = materialize(_first_lines(hashed, bounds, levels), "lines")
+    finally:
+        hashed.unpersist(blocking=True)
     with_leaders = _pairs_with_leaders(lines, bounds)
     removed_early = materialize(_later_matches(with_leaders, lines, texts, bounds), "removed")
     remaining = _remaining_pairs(lines, removed_early, bounds)
@@ -120,17 +125,27 @@ def _staying_lines(texts: DataFrame, bounds: _Bounds) -> DataFrame:
     return lines.join(as_lookup(removed.select("line"), "removed"), "line", "left_anti")
 
 
-def _frequency_levels(texts: DataFrame) -> list[int]:
-    """For each counter, the logarithm of how often the words that hash to it occur in all texts.
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """The place of each line that has words, and the ``hashes`` of the distinct ones."""
+    contents = F.posexplode(F.split(_normalized(F.col("text")), "\n"))
+    hashes = F.transform(F.split("content", " "), lambda word: F.xxhash64(word))
+    return (
+        texts.select(*_DOCUMENT, contents.alias("line_number", "content"))
+        .where(F.ltrim("content") != "")
+        .select(*_PLACE, F.array_except(hashes, F.array(F.xxhash64(F.lit("")))).alias("hashes"))
+    )
+
+
+def _frequency_levels(hashed: DataFrame, documents: int) -> list[int]:
+    """For each counter, the logarithm of how many of all lines hold the words that hash to it.
 
     Words that share a counter seem more frequent than they are. That costs time, never a match.
     """
-    wanted = 2 ** (texts.count() // _DOCUMENTS_PER_COUNTER).bit_length()
+    wanted = 2 ** (documents // _DOCUMENTS_PER_COUNTER).bit_length()
     slots = min(max(wanted, _FEWEST_COUNTERS), _MOST_COUNTERS)
-    in_one_line = F.replace(_normalized(F.col("text")), F.lit("\n"), F.lit(" "))
     by_level = (
-        texts.select(F.explode(F.split(in_one_line, " ")).alias("word"))
-        .groupBy(_slot(F.xxhash64("word"), slots).alias("slot"))
+        hashed.select(F.explode("hashes").alias("hash"))
+        .groupBy(_slot(F.col("hash"), slots).alias("slot"))
         .count()
         .groupBy(F.floor(F.log2("count") * _LEVELS_PER_DOUBLING))
         .agg(F.collect_list("slot"))
@@ -146,7 +161,7 @@ def _slot(word_hash: Column, slots: int) -> Column:
     return word_hash.bitwiseAND(slots - 1)
 
 
-def _first_lines(texts: DataFrame, bounds: _Bounds, levels: list[int]) -> DataFrame:
+def _first_lines(hashed: DataFrame, bounds: _Bounds, levels: list[int]) -> DataFrame:
     """The first line with each set of tokens: its place, size, bitmaps and prefix."""
     level_table = F.from_json(F.lit(json.dumps(levels, separators=",:")), "array<bigint>")
 
@@ -156,17 +171,7 @@ def _first_lines(texts: DataFrame, bounds: _Bounds, levels: list[int]) -> DataFr
         # An array known to hold no nulls is sorted as plain longs.
         return F.coalesce(F.shiftleft(level, _HASH_BITS).bitwiseOR(low_bits), F.lit(0))
 
-    hashes = F.transform(F.split("content", " "), lambda word: F.xxhash64(word))
-    contents = F.posexplode(F.split(_normalized(F.col("text")), "\n"))
-    # Whatever stands inside a higher-order function is interpreted. As columns that are each used
-    # more than once, the set and its sorted tokens are compiled instead.
-    tokenized = (
-        texts.select(*_DOCUMENT, contents.alias("line_number", "content"))
-        .where(F.ltrim("content") != "")
-        .select(*_PLACE, F.array_except(hashes, F.array(F.xxhash64(F.lit("")))).alias("hashes"))
-        .withColumn("tokens", F.sort_array(F.transform("hashes", token)))
-    )
-
+    tokenized = hashed.withColumn("tokens", F.sort_array(F.transform("hashes", token)))
     size = F.size("tokens").cast("bigint")
     described = tokenized.select(
         *_PLACE,
@@ -220,7 +225,7 @@ def _pairs_with_leaders(lines: DataFrame, bounds: _Bounds) -> DataFrame:
         "rank", F.row_number().over(Window.partitionBy("token").orderBy(*_PLACE))
     ).where(F.col("rank") <= _LEADERS)
     leaders = as_lookup(leaders.drop("rank", *_PLACE), "leaders")
-    pairs = _filtered_join(crowded, leaders, F.col("a.line") != F.col("b.line"), bounds)
+    pairs = _filtered_join(crowded, leaders, bounds, longer_first=False)
     return pairs.select("line", "other").distinct()
 
 
@@ -240,12 +245,9 @@ def _remaining_pairs(lines: DataFrame, removed: DataFrame, bounds: _Bounds) -> D
     heads = open_lines.withColumn("class", F.explode_outer(classes)).withColumn(
         "prefix", F.slice("prefix", 1, head_length.cast("int"))
     )
-    is_longer = (F.col("a.size") > F.col("b.size")) | (
-        (F.col("a.size") == F.col("b.size")) & (F.col("a.line") > F.col("b.line"))
-    )
     return (
-        _filtered_join(_keyed(postings), _keyed(_postings(heads)), is_longer, bounds)
-        .union(_filtered_join(postings, of_removed, F.lit(True), bounds))
+        _filtered_join(_keyed(postings), _keyed(_postings(heads)), bounds, longer_first=True)
+        .union(_filtered_join(postings, of_removed, bounds, longer_first=False))
         .groupBy("line", "other", "matches_needed")
         .count()
         .where(F.col("count") >= F.col("matches_needed"))
@@ -263,16 +265,24 @@ def _keyed(postings: DataFrame) -> DataFrame:
     return postings.withColumn("token", key)
 
 
-def _filtered_join(a: DataFrame, b: DataFrame, wanted: Column, bounds: _Bounds) -> DataFrame:
+def _filtered_join(a: DataFrame, b: DataFrame, bounds: _Bounds, longer_first: bool) -> DataFrame:
     """Join postings by token, under the length, bitmap and positional filters."""
-    size_a, size_b = F.col("a.size"), F.col("b.size")
+    # One number carries both through the shuffle. Understating a position only spares a pair.
+    extent = F.shiftleft("size", 8) + F.least("position", F.lit(255))
+    a, b = (side.withColumn("extent", extent) for side in (a, b))
+    size_a, size_b = (F.shiftright(f"{side}.extent", 8) for side in "ab")
+    position_a, position_b = (F.col(f"{side}.extent").bitwiseAND(255) for side in "ab")
+
+    line_a, line_b = F.col("a.line"), F.col("b.line")
+    is_longer = (size_a > size_b) | ((size_a == size_b) & (line_a > line_b))
+    wanted = is_longer if longer_first else line_a != line_b
     similar_length = bounds.reached(size_a, size_b) & bounds.reached(size_b, size_a)
 
     differences = _proven_differences()
     similar_bitmap = bounds.reached(size_a + size_b - differences, size_a + size_b + differences)
 
     matches_needed = _matches_needed(F.least(size_a, size_b))
-    remaining = F.least(size_a - F.col("a.position"), size_b - F.col("b.position"))
+    remaining = F.least(size_a - position_a, size_b - position_b)
     enough_remains = remaining > bounds.overlap(size_a, size_b) - matches_needed
 
     same_token = F.col("a.token") == F.col("b.token")
@@ -292,22 +302,27 @@ def _later_matches(
     paired = pairs.select(F.explode(F.array("line", "other")).alias("line")).distinct()
     paired_lines = materialize(lines.join(as_lookup(paired, "paired"), "line"), "paired")
     contents = materialize(_contents(paired_lines, texts), "contents")
-    others = contents.toDF("other", "other_place", "other_size", "other_content")
-    both_ways = pairs.union(pairs.select("other", "line"))
+    places = paired_lines.select("line", F.struct(*_PLACE).alias("place"))
+    is_later = F.col("place") > F.col("other_place")
+    ordered = F.when(is_later, F.array("line", "other")).otherwise(F.array("other", "line"))
+    partners = (
+        pairs.join(places, "line")
+        .join(places.toDF("other", "other_place"), "other")
+        .select(ordered[0].alias("of"), ordered[1].alias("other"))
+        .join(contents.toDF("other", "other_size", "other_content"), "other")
+    )
 
     # The closing space ensures that the empty word is there, to be subtracted.
     together = F.split(F.concat_ws(" ", "content", "other_content", F.lit("")), " ")
     union = F.size(F.array_distinct(together)).cast("bigint") - 1
     size, other_size = F.col("size"), F.col("other_size")
     similar = size + other_size - union >= bounds.overlap(size, other_size)
-    partners = both_ways.toDF("of", "other").join(others, "other")
-    matches = (F.col("line") == F.col("of")) & (F.col("place") > F.col("other_place")) & similar
-    matched = contents.join(partners, matches, "left_semi")
+    matched = contents.join(partners, (F.col("line") == F.col("of")) & similar, "left_semi")
     return paired_lines.join(matched, "line", "left_semi")
 
 
 def _contents(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch lines from their documents: rows of ``line``, ``place``, ``size`` and ``content``."""
+    """Fetch lines from their documents: rows of ``line``, ``size`` and ``content``."""
     wanted = lines.groupBy(*_DOCUMENT).agg(
         F.collect_list(F.struct("line", "line_number", "size")).alias("wanted")
     )
@@ -319,9 +334,8 @@ def _contents(lines: DataFrame, texts: DataFrame) -> DataFrame:
     )
     return (
         join_null_safe(texts, as_lookup(wanted, "wanted"), _DOCUMENT, "inner")
-        .select(*_DOCUMENT, F.inline_outer(fetched))
-        .withColumn("content", _normalized(F.col("content")))
-        .select("line", F.struct(*_PLACE).alias("place"), "size", "content")
+        .select(F.inline_outer(fetched))
+        .select("line", "size", _normalized(F.col("content")).alias("content"))
         .distinct()
     )
 
