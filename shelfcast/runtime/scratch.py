@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from shelfcast.runtime import files
 from shelfcast.runtime.session import session_settings
 
-_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _lock = threading.Lock()
 _application_folders: dict[tuple[str, str], str] = {}
@@ -62,10 +62,9 @@ def intermediate_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, st
     Within it, a step's shuffle files go when the step ends, not at some later garbage collection.
     """
     outer = _working_folder.get() or application_folder(spark)
-    with (
-        session_settings(spark, _SHUFFLE_CLEANUP),
-        files.working_folder(spark, outer, "work") as folder,
-    ):
+    # Of blocks that overlap, only the first changes the setting and puts it back.
+    cleanup = {} if spark.conf.get(_SHUFFLE_CLEANUP) == "true" else {_SHUFFLE_CLEANUP: "true"}
+    with session_settings(spark, cleanup), files.working_folder(spark, outer, "work") as folder:
         token = _working_folder.set(folder)
         try:
             yield lambda rows, label: _store(rows, _new_path(outer, label))
@@ -73,6 +72,13 @@ def intermediate_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, st
             _working_folder.reset(token)
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let ``checkpoint()`` write to the shared folder, if only the session names that."""
+    folder = application_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def _new_path(folder: str, label: str) -> str:
     return files.join(folder, f"{label}-{uuid.uuid4().hex}")
 
