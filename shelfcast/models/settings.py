@@ -1,7 +1,7 @@
 """Parameters of the demand model."""
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, fields, replace
 from typing import Any
 
@@ -14,7 +14,12 @@ HOLDOUT_CUTOFF = dt.date(2015, 9, 1)
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """The boosted trees' parameters, under the names they have in a parameter file."""
+    """The boosted trees' parameters, under the names they have in a parameter file.
+
+    A split needs a gain of ``min_gain``, and a hessian of ``min_child_weight`` on either side.
+    ``l1`` moves a node's gradient towards zero and ``l2`` is added to its hessian. Each tree draws
+    its own shares of the rows and features. ``rows_per_task`` doesn't change the trees.
+    """
 
     n_estimators: int = 400
     learning_rate: float = 0.05
@@ -22,20 +27,28 @@ class ModelSettings:
     random_state: int = 42
     objective: str = TWEEDIE
     variance_power: float = 1.3
-    min_leaf_rows: int = 20
+    min_gain: float = 1.0
+    min_child_weight: float = 20.0
+    l1: float = 0.5
+    l2: float = 1.5
     row_share: float = 0.8
     feature_share: float = 0.8
     max_bins: int = 64
+    concurrent_trees: int = 10
+    rows_per_task: int = 2_000_000
 
     def __post_init__(self) -> None:
         if self.objective not in (TWEEDIE, SQUARED):
             raise ValueError(f"objective must be {TWEEDIE} or {SQUARED}, not {self.objective}")
         if not 1 < self.variance_power < 2:
             raise ValueError(f"variance_power must be between 1 and 2, not {self.variance_power}")
-        if self.n_estimators < 1:
-            raise ValueError(f"n_estimators must be at least 1, not {self.n_estimators}")
-        if not 0 < self.learning_rate <= 1:
-            raise ValueError(f"learning_rate must be in (0, 1], not {self.learning_rate}")
+        self._require("from 1 to 30", lambda value: 1 <= value <= 30, "max_depth")
+        counts = ("n_estimators", "max_bins", "concurrent_trees", "rows_per_task")
+        self._require("at least 1", lambda value: value >= 1, *counts)
+        shares = ("learning_rate", "row_share", "feature_share")
+        self._require("in (0, 1]", lambda value: 0 < value <= 1, *shares)
+        unsigned = ("random_state", "min_gain", "min_child_weight", "l1", "l2")
+        self._require("at least 0", lambda value: value >= 0, *unsigned)
 
     def updated(self, values: Mapping[str, Any]) -> "ModelSettings":
         """Override parameters by name. Numbers may come as text; an unknown name is an error."""
@@ -44,8 +57,11 @@ class ModelSettings:
             raise ValueError(f"unknown model parameters: {', '.join(unknown)}")
         return replace(self, **{name: kinds[name](value) for name, value in values.items()})
 
+    def _require(self, wording: str, holds: Callable[[float], bool], *names: str) -> None:
+        for name in names:
+            if not holds(value := getattr(self, name)):
+                raise ValueError(f"{name} must be {wording}, not {value}")
 
-PRODUCTION = ModelSettings()
 
-# For interactive use. Spark needs one pass over the rows per tree level: 25 here, 3,600 above.
-QUICK = ModelSettings(n_estimators=5, learning_rate=0.25, max_depth=5, objective=SQUARED)
+# What the train command and every query use unless told otherwise.
+PRODUCTION = ModelSettings()
