@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import OUTLIER_GROUP, OUTLIER_MEASURES
 from shelfcast.models import outliers
-from shelfcast.models.isolation_trees import LEAF, grow_forest, relative_depths
+from shelfcast.models.isolation_trees import LEAF, draw_rows, grow_forest, relative_depths
 from shelfcast.models.outliers import OutlierDetector, OutlierSettings, find_outliers
 from shelfcast.plans import outliers as plans
+from tests.awkward_data import utc
 from tests.helpers import assert_same_rows, frame, stated, tuples
 
 SALES = "general_category string, macro_region string, item_price double, item_cnt_day double"
@@ -40,6 +41,13 @@ def labelled(spark, rows):
     return tuples(find_outliers(sales).label(sales))
 
 
+def forest_of(points, copies, trees, max_samples, seed):
+    """The forest of a group that fits in one shard."""
+    in_order = np.lexsort(points.T[::-1])
+    rows = np.repeat(points[in_order], copies[in_order], axis=0)
+    return grow_forest(rows[draw_rows(len(rows), trees, max_samples, seed)], seed)
+
+
 def mean_depth(rows):
     """The mean path length in a fully grown tree."""
     if rows <= 2:
@@ -77,10 +85,10 @@ def walk(features, values, trees, point):
 def test_all_trees_at_once_equal_one_node_at_a_time(points):
     points = np.array(points)
     copies = np.arange(len(points)) % 3 + 1
-    forest = grow_forest(points, copies, trees=5, max_samples=16, seed=1)
+    forest = forest_of(points, copies, trees=5, max_samples=16, seed=1)
     depths = relative_depths(*forest, 5, points)
     assert depths == pytest.approx([walk(*forest, 5, point) for point in points])
-    reordered = grow_forest(points[::-1], copies[::-1], trees=5, max_samples=16, seed=1)
+    reordered = forest_of(points[::-1], copies[::-1], trees=5, max_samples=16, seed=1)
     assert np.array_equal(relative_depths(*reordered, 5, points), depths)
 
 
@@ -90,14 +98,14 @@ def test_depths_converge_to_those_of_the_recursive_definition(rows):
     lengths = [
         path_lengths(draw.choice(points, 256, replace=False), points, draw) for _ in range(trees)
     ]
-    forest = grow_forest(points, np.ones(len(points), int), trees, max_samples=256, seed=2)
+    forest = forest_of(points, np.ones(len(points), int), trees, max_samples=256, seed=2)
     expected = np.mean(lengths, axis=0) / mean_depth(256)
     assert relative_depths(*forest, trees, points) == pytest.approx(expected, abs=0.04)
 
 
 def test_a_leaf_stands_for_the_tree_that_was_not_grown():
     points = np.array([[1.0, 1.0], [9.0, 1.0]])
-    forest = grow_forest(points, np.array([99, 1]), trees=10, max_samples=256, seed=0)
+    forest = forest_of(points, np.array([99, 1]), trees=10, max_samples=256, seed=0)
     expected = [(1 + mean_depth(99)) / mean_depth(100), 1 / mean_depth(100)]
     assert relative_depths(*forest, 10, points) == pytest.approx(expected)
 
@@ -114,7 +122,7 @@ def test_extremes_are_found_and_small_or_constant_groups_are_left_alone(rows, la
 
 def test_a_group_gets_the_labels_of_its_forest_fitted_alone(rows, labelled):
     points = np.array([row[2:] for row in rows if row[0] is None])
-    forest = grow_forest(points, np.ones(len(points), int), trees=100, max_samples=256, seed=42)
+    forest = forest_of(points, np.ones(len(points), int), trees=100, max_samples=256, seed=42)
     scores = 2 ** -relative_depths(*forest, 100, points)
     expected = set(map(tuple, points[scores > np.quantile(scores, 0.98)]))
     assert {row[2:4] for row in labelled if row[0] is None and row[4] == -1} == expected
@@ -172,7 +180,29 @@ def test_the_removal_report_adds_up_to_the_cleaned_table(spark, awkward_dir, tmp
 
 
 def test_a_new_upload_is_screened_row_for_row(spark, medium_dir):
-    screened = plans.screen_new_upload(spark, medium_dir).toPandas()
+    screened = plans.screen_new_upload(spark, medium_dir, utc(2015, 11, 1)).toPandas()
     sales = stated(medium_dir, "valid_sales").to_pandas()
     assert len(screened) == (sales.uploaded_at >= "2015-11-01T00:00Z").sum()
     assert 0.005 <= (screened.outlier_label == -1).mean() <= 0.1
+
+
+def test_every_tree_draws_from_the_whole_of_a_large_group(spark, monkeypatch):
+    monkeypatch.setattr(outliers, "_POINTS_PER_SHARD", 50_000)
+    sales = spark.range(300_000).selectExpr("'a'", "'b'", "double(id)", "1D")
+    points = outliers._Points.of(sales.toDF(*OUTLIER_GROUP, *OUTLIER_MEASURES))
+    shards = outliers._draw(points, OutlierSettings()).collect()
+    places = np.frombuffer(b"".join(shard.places for shard in shards), "<i4")
+    prices = np.frombuffer(b"".join(shard.points for shard in shards), "<f8")[::2]
+    assert (len(shards), points.tasks) == (6, 4)
+    assert sorted(places) == list(range(100 * 256))
+    assert all(len(set(tree)) == 256 for tree in prices[places.argsort()].reshape(100, 256))
+    assert len(set(prices)) > 24_000
+
+
+def test_most_extreme_new_sales_are_screened_out(spark, medium_dir):
+    new_from = utc(2015, 9, 1)
+    screened = plans.screen_new_upload(spark, medium_dir, new_from).toPandas()
+    usual = screened.groupby(OUTLIER_GROUP, dropna=False).item_price.transform("quantile", 0.95)
+    extreme = screened[(screened.item_cnt_day >= 25) | (screened.item_price > 20 * usual)]
+    assert len(extreme) >= 10
+    assert (extreme.outlier_label == -1).mean() >= 0.7
