@@ -60,7 +60,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     renamings = []
     for salt in itertools.count():
         links = links.where(F.col("a") != F.col("b"))
-        renaming = _first_neighbours(links, salt)
+        renaming = materialize(_first_neighbours(links, salt), "renaming")
         renamings.append(renaming)
         links, remaining = materialize_measured(_contract(links, renaming), "links", F.count("*"))
         if not remaining:
@@ -94,11 +94,14 @@ def resolve_identity(items: DataFrame, aliases: DataFrame) -> DataFrame:
     members = ids.join(materialize(components, "components"), "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )
+    # Both sides are stored, since a hot key is split only in a join of two plain shuffles.
+    members = materialize(members, "members")
     as_text = F.col("item_id").cast("string")
     first_id = F.coalesce(F.min(F.when(F.col("listed"), as_text)), F.min(as_text))
     products = members.groupBy("component").agg(
         first_id.cast("bigint").alias("canonical_id"), F.count("*").alias("group_size")
     )
+    products = materialize(products, "products")
     return members.join(products, "component").select("item_id", "canonical_id", "group_size")
 
 
@@ -149,6 +152,7 @@ def _ids_with_namesake(items: DataFrame, aliases: DataFrame) -> DataFrame:
         .agg(F.min("item_id").alias("node"), F.count("*").alias("ids"))
         .where(F.col("ids") > 1)
     )
+    namesakes = materialize(namesakes, "namesakes")
     listed = join_null_safe(items, namesakes, product).withColumn("listed", F.lit(True))
     mentioned = aliases.select(F.explode(F.array("item_id", "target_id")).alias("item_id"))
     return listed.join(mentioned.distinct(), "item_id", "full").select(
