@@ -13,7 +13,7 @@ from shelfcast.operators.sales import valid_sales
 from shelfcast.runtime import files
 from shelfcast.runtime.session import run_together
 from shelfcast.sources.data_folder import DataFolder
-from shelfcast.sources.parquet import conform, stream_files
+from shelfcast.sources.parquet import stream_files
 from shelfcast.streaming import forecasts, health, sales
 from shelfcast.streaming.sinks import StreamTarget, wait_for
 
@@ -66,16 +66,10 @@ def _stream_sales(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@command(
-    "stream-forecasts",
-    *_STREAM,
-    DATA,
-    option("--published", "the source is a store that publish writes", action="store_true"),
-)
+@command("stream-forecasts", *_STREAM, DATA)
 def _stream_forecasts(spark: SparkSession, args: Namespace) -> None:
     """Load arriving predictions for serving, and keep the newest one per month, shop and item."""
-    schema = schemas.PUBLISHED_FORECASTS if args.published else schemas.PREDICTIONS
-    predictions = conform(_source(spark, args, schema), schemas.PREDICTIONS)
+    predictions = _source(spark, args, schemas.PREDICTIONS)
     catalogs = DataFolder(spark, args.data).catalog_keys
     wait_for(
         forecasts.start_loading(predictions, catalogs, _target(args))

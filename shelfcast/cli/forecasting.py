@@ -7,7 +7,17 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import schemas
-from shelfcast.cli.options import command, option, print_report, read_input, required
+from shelfcast.cli.options import (
+    RESULT,
+    SELECTION,
+    command,
+    deliver,
+    option,
+    print_report,
+    read_input,
+    required,
+    selection,
+)
 from shelfcast.jobs import ingest, preprocess, score, train
 from shelfcast.jobs.cycle import MonthlyCycle
 from shelfcast.jobs.preprocess import RawFiles
@@ -35,6 +45,7 @@ _MONTHLY = required("--monthly", "the monthly training table")
 _PARAMETERS = option("--parameters", "JSON file of model parameters")
 _THRESHOLD = option("--threshold", "MAPE to stay below", type=float, default=MAPE_THRESHOLD)
 _KEYS = required("--keys", "CSV file or folder of id, shop_id and item_id")
+_STORE = required("--store", "folder of the published runs")
 _MODEL = [
     required("--model", "model folder that train wrote"),
     option("--history", "a last-history table to use instead of the model folder's"),
@@ -43,15 +54,10 @@ _MODEL = [
 ]
 
 
-@command(
-    "ingest",
-    required("--source", "CSV file or folder of raw sales"),
-    _OUTPUT,
-    option("--multiline", "allow line breaks within quoted fields", action="store_true"),
-)
+@command("ingest", required("--source", "CSV file or folder of raw sales"), _OUTPUT)
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Type raw sales and quarantine the unusable rows."""
-    print_report(**asdict(ingest.ingest_sales(spark, args.source, args.output, args.multiline)))
+    print_report(**asdict(ingest.ingest_sales(spark, args.source, args.output)))
 
 
 @command("preprocess", *_RAW_INPUT, _OUTPUT)
@@ -104,15 +110,23 @@ def _score(spark: SparkSession, args: Namespace) -> None:
     "publish",
     _KEYS,
     *_MODEL,
-    required("--store", "folder of the published runs"),
+    _STORE,
     option("--run-id", "name of the run; give it again to finish a stopped run"),
 )
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Forecast the requested keys with intervals, and append the run to the store."""
-    run = score.publish(spark, args.keys, _bundle(spark, args), args.store, args.run_id, args.month)
+    keys = score.read_keys(spark, args.keys)
+    run = score.publish(keys, _bundle(spark, args), args.store, args.run_id, args.month)
     print_report(forecasts=run.count())
 
 
+@command("request", _KEYS, *_MODEL, _STORE, *SELECTION, *RESULT)
+def _request(spark: SparkSession, args: Namespace) -> None:
+    """Forecast and store all requested keys, and show the chosen regions, shops and categories."""
+    keys, bundle = score.read_keys(spark, args.keys), _bundle(spark, args)
+    deliver(score.answer_request(keys, bundle, args.store, selection(args), args.month), args)
+
+
 @command(
     "promote",
     required("--evaluations", "table of the models' evaluations"),
@@ -166,4 +180,4 @@ def _bundle(spark: SparkSession, args: Namespace) -> ModelBundle:
     return ModelBundle.load(spark, args.model, args.history, args.catalogs)
 
 
-COMMANDS = [_ingest, _preprocess, _train, _tune, _score, _publish, _promote, _cycle]
+COMMANDS = [_ingest, _preprocess, _train, _tune, _score, _publish, _request, _promote, _cycle]

@@ -28,13 +28,14 @@ from shelfcast.operators.forecasts import current_forecasts
 from shelfcast.sources.data_folder import DataFolder
 
 _LAKE = required("--root", "root folder of the lake")
+_SERVING = required("--target", "folder of the serving tables")
 _PREDICTIONS = required("--predictions", "the stored predictions")
 
 
 @command(
     "load-serving",
     required("--source", "folder with one Parquet table per serving table"),
-    required("--target", "folder of the serving tables"),
+    _SERVING,
     option("--lake", "the source is a lake's root; load its gold layer", action="store_true"),
     option("--strict", "abort on any repeated or invalid row", action="store_true"),
 )
@@ -81,17 +82,12 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     print_report(path=done.path, rows=done.row_count)
 
 
-@command(
-    "feedback",
-    required("--submissions", "table of submitted reports"),
-    DATA,
-    required("--table", "the feedback table to append to"),
-)
+@command("feedback", required("--submissions", "table of submitted reports"), _SERVING)
 def _feedback(spark: SparkSession, args: Namespace) -> None:
-    """Validate submitted reports and store the acceptable ones."""
+    """Validate submitted reports and add the acceptable ones to the serving feedback table."""
     submissions = read_input(spark, args.submissions, schemas.FEEDBACK)
-    listings = map(DataFolder(spark, args.data).table, ("items_raw", "item_categories_raw"))
-    feedback.submit(submissions, *listings, args.table).groupBy("outcome").count().show()
+    outcomes = feedback.submit_to_serving(submissions, ServingTables(spark, args.target))
+    outcomes.groupBy("outcome").count().show()
 
 
 def _find_query(name: str) -> Callable[..., DataFrame]:
@@ -116,7 +112,7 @@ def _find_query(name: str) -> Callable[..., DataFrame]:
     *RESULT,
 )
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run one of the ready-made queries on a data folder."""
+    """Run a ready-made query on a data folder, or a dashboard query on serving tables."""
     settings = {} if args.hours is None else {"hours": args.hours}
     selects = args.regions or args.shops or args.categories
     if selects or "selection" in inspect.signature(args.query).parameters:

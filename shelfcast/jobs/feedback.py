@@ -5,8 +5,10 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.jobs.serving import ServingTables
+from shelfcast.operators.constraints import SERVING_RULES
 from shelfcast.operators.feedback import STORED, judge_submissions
-from shelfcast.runtime.scratch import materialize_measured
+from shelfcast.runtime.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -29,3 +31,29 @@ def submit(
     outcomes.where(accepted).drop("outcome").write.mode("append").parquet(table)
     log.info("stored %d reports in %s", stored, table)
     return outcomes
+
+
+def submit_to_serving(submissions: DataFrame, tables: ServingTables) -> DataFrame:
+    """Add the acceptable submissions to the serving feedback table; return every one's outcome.
+
+    Items and categories must be among the loaded ones. A stored report gets a new ``event_id``, and
+    the present time as ``created_at``.
+    """
+    categories = tables.table("categories").withColumnRenamed("category_id", "item_category_id")
+    judged = judge_submissions(submissions, tables.table("items"), categories)
+    outcomes = materialize(judged, "feedback-outcomes")
+    accepted = outcomes.where(F.col("outcome") == STORED)
+    dated = accepted.withColumn("created_at", F.current_timestamp())
+    tables.append_feedback(_under_new_ids(dated, tables.table("feedback").select("event_id")))
+    return outcomes
+
+
+def _under_new_ids(reports: DataFrame, taken: DataFrame) -> DataFrame:
+    """The table's ids are too short to be unique by chance alone, so a clash is drawn again."""
+    random_text = F.translate(F.base64(F.unhex(F.md5(F.expr("uuid()")))), "+/", "-_")
+    new_id = F.left(random_text, F.lit(SERVING_RULES["feedback"].max_lengths["event_id"]))
+    while True:
+        drawn = materialize(reports.withColumn("event_id", new_id), "reports")
+        uses = taken.union(drawn.select("event_id")).groupBy("event_id").count()
+        if uses.where(F.col("count") > 1).join(drawn, "event_id", "left_semi").isEmpty():
+            return drawn

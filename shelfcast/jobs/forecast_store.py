@@ -6,13 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import FORECAST_KEY
-from shelfcast.operators.forecasts import (
-    count_versions,
-    current_forecasts,
-    is_addressed,
-    with_dashboard_names,
-)
+from shelfcast.operators.forecasts import current_with_versions, is_addressed, with_dashboard_names
 from shelfcast.runtime import files
 from shelfcast.runtime.session import run_together
 from shelfcast.schemas import BIGINT, DATE, PREDICTIONS, table_schema
@@ -44,7 +38,7 @@ def compact(predictions: DataFrame, target: str) -> None:
     """
     releases = Releases(predictions.sparkSession, target)
     draft = releases.draft()
-    current = current_forecasts(predictions).join(count_versions(predictions), FORECAST_KEY)
+    current = current_with_versions(predictions)
     current = current.withColumn("prediction_date", F.col("date")).select(*_COMPACTED.names)
     dated = balanced(current, "prediction_date")
     run_together(

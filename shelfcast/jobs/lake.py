@@ -66,6 +66,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._root = files.absolute(spark, root)
+        self._state = files.join(self._root, "_state.json")
 
     def load(self, data: DataFolder) -> None:
         """Write every layer from a data folder, replacing what was there, and register it."""
@@ -75,14 +76,20 @@ class Lake:
             for dataset, schema in _FILLED_LATER.items()
             if not files.exists(self._spark, self._path(GOLD, dataset))
         }
+        files.write_json(self._spark, self._state, {"loaded": False})
         run_together(
             self._spark,
             lambda: self._write(BRONZE, raw),
             lambda: self._write_prepared(data),
             lambda: self._write(GOLD, {"predictions": data.table("past_predictions"), **missing}),
         )
+        files.write_json(self._spark, self._state, {"loaded": True})
         self.register()
 
+    def is_loaded(self) -> bool:
+        """Whether the latest load was completed."""
+        return files.read_json(self._spark, self._state) == {"loaded": True}
+
     def register(self) -> None:
         """Make every dataset an external table ``<layer>.<dataset>`` in the session's catalog."""
         for layer, datasets in LAYOUT.items():

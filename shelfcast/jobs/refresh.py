@@ -70,7 +70,7 @@ class LagFeatureStore:
         return self.read().join(actions, MONTH_KEY, "left").fillna(KEPT, ["action"])
 
     def _with_stored_months(self, arrived: DataFrame) -> DataFrame:
-        stored = self._table.read().join(arrived, PAIR, "left_semi")
+        stored = self._table.read_among(arrived.select(*PAIR))
         flags = F.lit(False).alias("arrived"), F.lit(True).alias("stored")
         # A pair has at most two rows per month here, so one shuffle serves the sum and the window.
         return (
@@ -103,8 +103,8 @@ class LastHistoryStore:
         self._totals.merge(upload, monthly.monthly_totals(sales, aliases), add_up_months)
         totals, before = self._totals.read(), self.read()
         if not self._states.is_new():
-            arrived = self._totals.written_by(upload)
-            totals, before = (rows.join(arrived, PAIR, "left_semi") for rows in (totals, before))
+            arrived = self._totals.written_by(upload).select(*PAIR)
+            totals, before = self._totals.read_among(arrived), self._states.read_among(arrived)
         after = monthly.latest_rows(monthly.drop_net_returns(monthly.monthly_demand(totals)))
         both = after.join(before.select(*PAIR, F.struct(*_STATE).alias("before")), PAIR, "full")
         actions = {

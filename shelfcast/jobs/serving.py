@@ -1,4 +1,8 @@
-"""The full refresh of the seven serving tables under their constraints."""
+"""The seven serving tables: their full refresh, and what is added to them in between.
+
+A refresh is a release of the target folder. New forecasts and reports are added within the release
+in service, so every reader sees one table, and the next refresh replaces it whole.
+"""
 
 import logging
 from collections.abc import Mapping
@@ -8,18 +12,20 @@ from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast import schemas
 from shelfcast.operators.catalogs import Catalogs
 from shelfcast.operators.constraints import (
     SERVING_RULES,
     distinct_rows,
+    judge_predictions,
     judge_rows,
     serving_catalogs,
 )
 from shelfcast.runtime import files
 from shelfcast.runtime.session import run_together
-from shelfcast.sources.parquet import read_conformed
+from shelfcast.sources.parquet import conform, empty_table, read_conformed, write_counted
 from shelfcast.sources.releases import Releases
 from shelfcast.sources.upserts import InsertOnlyTable
 
@@ -35,6 +41,8 @@ _SOURCE_SCHEMAS = {
     "system_events": schemas.SYSTEM_EVENTS,
 }
 _LOADED, _REJECTED = "loaded", "rejected"
+_ADDED = "added"
+_REFUSED_PREDICTIONS = schemas.table_schema(*schemas.PREDICTIONS, reason=schemas.TEXT)
 
 
 class ConstraintViolation(ValueError):
@@ -50,6 +58,14 @@ class TableLoad:
     rejected_rows: int
 
 
+@dataclass(frozen=True)
+class Insertion:
+    """How many arriving forecasts were new and acceptable, and how many were refused."""
+
+    forecasts_loaded: int
+    forecasts_refused: int
+
+
 def read_sources(
     spark: SparkSession, folder: str, elsewhere: Mapping[str, str] | None = None
 ) -> dict[str, DataFrame]:
@@ -57,6 +73,15 @@ def read_sources(
     paths = {name: files.join(folder, name) for name in _SOURCE_SCHEMAS} | dict(elsewhere or {})
     reads = [partial(read_conformed, spark, paths[n], s) for n, s in _SOURCE_SCHEMAS.items()]
     tables = dict(zip(_SOURCE_SCHEMAS, run_together(spark, *reads)))
+    return _under_serving_names(tables)
+
+
+def empty_sources(spark: SparkSession) -> dict[str, DataFrame]:
+    """The seven tables without rows."""
+    return _under_serving_names({n: empty_table(spark, s) for n, s in _SOURCE_SCHEMAS.items()})
+
+
+def _under_serving_names(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     catalogs = Catalogs(tables["items"], tables["categories"], tables["shops"])
     return tables | serving_catalogs(catalogs)
 
@@ -84,13 +109,59 @@ class ServingTables:
         summaries = [_summary(name, loads[name], loaded[name]) for name in SERVING_RULES]
         return reduce(DataFrame.unionByName, summaries)
 
+    def insert_predictions(
+        self, change: str, rows: DataFrame, catalogs: Catalogs | None = None
+    ) -> Insertion:
+        """Add the acceptable predictions whose id is new, and quarantine the unacceptable ones.
+
+        They must pass the rules of a refresh against the loaded parents. Before the first refresh
+        there are none, so ``catalogs`` stand in. Repeating a ``change`` doubles nothing.
+        """
+        rows = conform(rows, schemas.PREDICTIONS)
+        if self._releases.latest():
+            rules = SERVING_RULES["predictions"]
+            parents = {parent: self.table(parent) for parent in rules.references.values()}
+            judged = judge_rows(rows.withColumn("contested", F.lit(False)), rules, parents)
+        elif catalogs:
+            judged = judge_predictions(rows, catalogs)
+        else:
+            raise FileNotFoundError(f"nothing has been published in {self._releases.folder}")
+
+        refused, loaded = F.col("reason").isNotNull(), self._refreshed("predictions", _LOADED)
+        judged.persist()
+        try:
+            inserted = self._inserted().insert_missing(change, judged.where(~refused), loaded)
+            quarantine = self._added("refused_predictions", f"change={change}")
+            refusals = write_counted(judged.where(refused), quarantine, mode="overwrite")
+        finally:
+            judged.unpersist()
+        return Insertion(inserted.count(), refusals)
+
+    def append_feedback(self, reports: DataFrame) -> None:
+        """Add reports that are known to keep the table's rules."""
+        conform(reports, schemas.FEEDBACK).write.mode("append").parquet(self._added("feedback"))
+
+    def exist(self) -> bool:
+        """Whether the folder has been refreshed or added to."""
+        return bool(self._releases.latest()) or files.exists(self._spark, self._added())
+
     def table(self, name: str) -> DataFrame:
-        """A table as it is in service."""
-        return _with_outcome(self._judged(name), _LOADED).drop("reason")
+        """A table as it is in service now. Later changes don't affect the result."""
+        if not self.exist():
+            raise FileNotFoundError(f"nothing has been published in {self._releases.folder}")
+        rows = self._refreshed(name, _LOADED).drop("reason")
+        if name == "predictions":
+            return rows.unionByName(self._inserted().read())
+        if name == "feedback":
+            return rows.unionByName(self._read_added("feedback", schemas.FEEDBACK))
+        return rows
 
     def quarantine(self, name: str) -> DataFrame:
         """The rows that the table in service refused, with the first rule that each one broke."""
-        return _with_outcome(self._judged(name), _REJECTED)
+        rows = self._refreshed(name, _REJECTED)
+        if name == "predictions":
+            return rows.unionByName(self._read_added("refused_predictions", _REFUSED_PREDICTIONS))
+        return rows
 
     def rejections(self) -> DataFrame:
         """How many distinct rows each table refused for each reason."""
@@ -101,16 +172,24 @@ class ServingTables:
         by_reason = reduce(DataFrame.unionByName, refused).groupBy("table_name", "reason")
         return by_reason.agg(F.count("*").alias("row_count"))
 
-    def _judged(self, name: str) -> DataFrame:
+    def _refreshed(self, name: str, outcome: str) -> DataFrame:
+        if not self._releases.latest():
+            return empty_sources(self._spark)[name].withColumn("reason", F.lit(None).cast("string"))
         path = self._releases.table(name)
         schema = files.read_text(self._spark, files.join(path, "_SCHEMA"))
-        return self._spark.read.schema(schema).parquet(path)
+        return _with_outcome(self._spark.read.schema(schema).parquet(path), outcome)
+
+    def _added(self, *names: str) -> str:
+        return files.join(self._releases.latest() or self._releases.folder, _ADDED, *names)
 
+    def _read_added(self, name: str, schema: StructType) -> DataFrame:
+        if not files.exists(self._spark, self._added(name)):
+            return empty_table(self._spark, schema)
+        return self._spark.read.schema(schema).parquet(self._added(name)).select(*schema.names)
 
-def served_predictions(spark: SparkSession, folder: str) -> InsertOnlyTable:
-    """The table that new forecasts are inserted into between refreshes, once per id."""
-    path = files.join(folder, "predictions")
-    return InsertOnlyTable(spark, path, schemas.PREDICTIONS, key="id", partition_by="date")
+    def _inserted(self) -> InsertOnlyTable:
+        path = self._added("predictions")
+        return InsertOnlyTable(self._spark, path, schemas.PREDICTIONS, "id", partition_by="date")
 
 
 def _load_in_order(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import FORECAST_KEY
 from shelfcast.functions.labels import first_label
-from shelfcast.functions.numbers import is_finite
+from shelfcast.functions.numbers import is_finite, stable_sum
 from shelfcast.operators.joins import join_null_safe
 from shelfcast.operators.monthly import drop_net_returns
 from shelfcast.operators.quantiles import exact_quantiles
@@ -40,6 +40,32 @@ def match_actuals(forecasts: DataFrame, monthly: DataFrame) -> DataFrame:
     return forecasts.where(is_finite("value")).join(actuals, FORECAST_KEY)
 
 
+def reconcile(forecasts: DataFrame, monthly: DataFrame) -> DataFrame:
+    """By month, shop and ``status``, the pairs and units that ``match_actuals`` keeps or drops.
+
+    Only the months that have a finite forecast are covered.
+    """
+    finite = forecasts.where(is_finite("value")).select(*FORECAST_KEY, "value")
+    finite = materialize(finite, "forecasts")
+    # The calendar bounds the number of dates.
+    dates = F.broadcast(finite.select("date").distinct())
+    sold = monthly.withColumnRenamed("year_month_date", "date").join(dates, "date", "left_semi")
+    statuses = {
+        "not_forecast": F.col("value").isNull(),
+        "not_sold": F.col("monthly_items").isNull(),
+        "net_return": F.col("monthly_items") < 0,
+    }
+    units = {"forecast_units": "value", "actual_units": "monthly_items"}
+    return (
+        finite.join(sold, FORECAST_KEY, "full")
+        .groupBy("date", "shop_id", first_label(statuses, "matched").alias("status"))
+        .agg(
+            F.count("*").alias("pairs"),
+            *(F.coalesce(stable_sum(own), F.lit(0.0)).alias(name) for name, own in units.items()),
+        )
+    )
+
+
 def error_metrics(*names: str) -> list[Column]:
     """The named aggregates, out of samples, mape, mse, rmse, mae, bias and r2.
 

@@ -1,6 +1,6 @@
 """Audits of the raw data: what was unusable, what found no catalog entry, and what went where."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import PAIR
@@ -17,7 +17,6 @@ from shelfcast.operators.sales import (
     defect,
     sales_activity,
     sum_by_month,
-    valid_sales,
     with_day,
 )
 from shelfcast.runtime.scratch import materialize
@@ -29,26 +28,24 @@ _LATE_FROM_MONTHS = 2
 
 def upload_quality(raw: DataFrame) -> DataFrame:
     """For each upload, how many rows are unusable, valid, late, or copies of an earlier row."""
-    rows = with_day(raw, "day").withColumn("defect", defect("day"))
-    valid = F.col("defect").isNull()
+    distinct = raw.groupBy(*SALES_FILE.names, "uploaded_at").agg(F.count("*").alias("copies"))
+    # Equal rows have become one per upload, so no window is large.
+    first_upload = F.min("uploaded_at").over(Window.partitionBy(*SALES_FILE.names))
+    rows = with_day(distinct.withColumn("first_upload", first_upload), "day")
+    valid = defect("day").isNull()
     delay = month_number(utc_day("uploaded_at")) - month_number("day")
-    counts = rows.groupBy("uploaded_at").agg(
-        F.count("*").alias("row_count"),
-        *(F.count_if(F.col("defect") == name).alias(name) for name in DEFECTS),
-        F.count_if(valid).alias("valid_rows"),
-        F.count_if(valid & (delay >= _LATE_FROM_MONTHS)).alias("late_rows"),
-    )
-    # Every valid row is an original or a repeat, and originals can be counted without ranking.
-    originals = (
-        valid_sales(raw)
-        .groupBy(*SALES_FILE.names)
-        .agg(F.min("uploaded_at").alias("uploaded_at"))
-        .groupBy("uploaded_at")
-        .agg(F.count("*").alias("originals"))
+    originals = F.count_if(valid & (F.col("uploaded_at") == F.col("first_upload")))
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
+
+    return rows.groupBy("uploaded_at").agg(
+        F.sum("copies").alias("row_count"),
+        *(rows_where(defect("day") == name).alias(name) for name in DEFECTS),
+        rows_where(valid).alias("valid_rows"),
+        rows_where(valid & (delay >= _LATE_FROM_MONTHS)).alias("late_rows"),
+        (rows_where(valid) - originals).alias("repeated_rows"),
     )
-    repeats = F.col("valid_rows") - F.coalesce("originals", F.lit(0))
-    joined = counts.join(originals, "uploaded_at", "left")
-    return joined.withColumn("repeated_rows", repeats).drop("originals")
 
 
 def unmatched_sales(

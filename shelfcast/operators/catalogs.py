@@ -87,7 +87,11 @@ class Catalogs:
 
     def with_sales_labels(self, sales: DataFrame) -> "Catalogs":
         """Add item ages and shop segments, both from one scan of the valid sales."""
-        activity = materialize(sales_activity(sales), "activity")
+        return self.with_activity(sales_activity(sales))
+
+    def with_activity(self, activity: DataFrame) -> "Catalogs":
+        """Add item ages and shop segments from a ``sales_activity``."""
+        activity = materialize(activity, "activity")
         return Catalogs(
             age_items(self.items, activity), self.categories, segment_shops(self.shops, activity)
         )

@@ -200,6 +200,23 @@ def judge_rows(
     return marked.select(*distinct.columns, first_label(breaches).alias("reason")).drop("contested")
 
 
+def judge_predictions(predictions: DataFrame, catalogs: Catalogs) -> DataFrame:
+    """Give arriving predictions a ``reason`` to refuse them, or null.
+
+    A prediction needs a region and a known shop and item; its category, if any, must be known.
+    """
+    rows = mark_known(predictions, "shop_id", catalogs.shops.select("shop_id"), "_shop")
+    rows = mark_known(rows, "item_id", catalogs.items.select("item_id"), "_item")
+    rows = mark_known(rows, "category_id", catalogs.categories.select("item_category_id"), "_kind")
+    refusals = {
+        "missing_region": F.col("region").isNull(),
+        "unknown_shop": ~F.col("_shop"),
+        "unknown_item": ~F.col("_item"),
+        "unknown_category": F.col("category_id").isNotNull() & ~F.col("_kind"),
+    }
+    return rows.select(*predictions.columns, first_label(refusals).alias("reason"))
+
+
 def _count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 

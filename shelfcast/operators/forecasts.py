@@ -54,9 +54,15 @@ def current_forecasts(predictions: DataFrame) -> DataFrame:
     return ranked.where(F.col("rank") == 1).select(*PREDICTIONS.names)
 
 
-def count_versions(predictions: DataFrame) -> DataFrame:
-    """How many different predictions are stored for each month, shop and item."""
-    return predictions.groupBy(*FORECAST_KEY).agg(F.count_distinct("id").alias("versions"))
+def current_with_versions(predictions: DataFrame) -> DataFrame:
+    """The ``current_forecasts``, and how many different predictions each was chosen from."""
+    newest = F.max_by(F.struct(*PREDICTIONS.names), F.struct("created_at", "id"))
+    return (
+        predictions.where(is_addressed())
+        .groupBy(*FORECAST_KEY)
+        .agg(newest.alias("newest"), F.count_distinct("id").alias("versions"))
+        .select("newest.*", "versions")
+    )
 
 
 def with_dashboard_names(forecasts: DataFrame) -> DataFrame:
@@ -82,12 +88,21 @@ def filter_options(predictions: DataFrame) -> DataFrame:
 
 def headline_figures(forecasts: DataFrame, evaluations: DataFrame) -> DataFrame:
     """One row: whole forecast units, shops covered, and the mean MAPE of all evaluations."""
-    mean_mape = evaluations.agg(F.avg(finite_or_null("mape"))).scalar()
     totals = forecasts.agg(
         _sum_or_zero("value").try_cast("bigint").alias("total_units"),
         F.count_distinct("shop_id").alias("stores_count"),
     )
-    return totals.withColumn("avg_mape", F.coalesce(mean_mape, F.lit(0.0)))
+    return totals.withColumn("avg_mape", _mean_mape(evaluations))
+
+
+def regional_figures(forecasts: DataFrame, evaluations: DataFrame) -> DataFrame:
+    """By date and region: forecasts, shops covered, units with their band, and the mean MAPE."""
+    totals = forecasts.groupBy("date", "region").agg(
+        F.count("*").alias("forecasts"),
+        F.count_distinct("shop_id").alias("stores_count"),
+        *(_sum_or_zero(name).alias(name) for name in BAND),
+    )
+    return totals.withColumn("avg_mape", _mean_mape(evaluations))
 
 
 def timeline(forecasts: DataFrame) -> DataFrame:
@@ -132,5 +147,9 @@ def history_and_forecast(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
     return sold.join(expected, "year_month_date", "full")
 
 
+def _mean_mape(evaluations: DataFrame) -> Column:
+    return F.coalesce(evaluations.agg(F.avg(finite_or_null("mape"))).scalar(), F.lit(0.0))
+
+
 def _sum_or_zero(name: str) -> Column:
     return F.coalesce(stable_sum(finite_or_null(name)), F.lit(0.0))

@@ -2,10 +2,11 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import ATTRIBUTES, GROUP_AVERAGES, MONTH_KEY, PAIR
+from shelfcast.functions.dates import month_start
 from shelfcast.functions.numbers import from_ticks, to_ticks, two_decimals
 from shelfcast.functions.series import STEPS_BACK, lag_columns
 from shelfcast.operators.catalogs import Catalogs
@@ -16,12 +17,16 @@ from shelfcast.schemas import MONTHLY_FEATURES, MONTHLY_SALES
 
 def monthly_totals(sales: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
     """Unrounded sums by month, shop and item. Those of separate uploads can be added up."""
-    amounts = {
-        "sale_rows": F.lit(1),
-        "price_ticks": to_ticks("item_price"),
-        "unit_ticks": to_ticks("item_cnt_day"),
-    }
-    return sum_by_month(sales, amounts, aliases)
+    return sum_by_month(sales, _amounts(), aliases)
+
+
+def monthly_activity(sales: DataFrame) -> DataFrame:
+    """``monthly_totals`` under the ids as sold, with each row's first and last day of sale."""
+    return sales.groupBy(month_start("date").alias("year_month_date"), *PAIR).agg(
+        *(F.sum(amount).alias(name) for name, amount in _amounts().items()),
+        F.min("date").alias("first_day"),
+        F.max("date").alias("last_day"),
+    )
 
 
 def monthly_demand(totals: DataFrame) -> DataFrame:
@@ -102,6 +107,14 @@ def split_by_month(monthly: DataFrame, cutoff: dt.date) -> tuple[DataFrame, Data
     return monthly.where(month <= cutoff), monthly.where(month > cutoff)
 
 
+def _amounts() -> dict[str, Column]:
+    return {
+        "sale_rows": F.lit(1),
+        "price_ticks": to_ticks("item_price"),
+        "unit_ticks": to_ticks("item_cnt_day"),
+    }
+
+
 def _lagged_months(totals: DataFrame) -> DataFrame:
     # An item has one row per shop and month, so this spreads evenly. The one shuffle of narrow rows
     # serves both the windows and the join with an item catalog that is too large to broadcast.

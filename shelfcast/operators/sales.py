@@ -3,7 +3,7 @@
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfcast.columns import MONTH_KEY, PAIR
@@ -99,7 +99,16 @@ def sales_activity(sales: DataFrame, ids: Sequence[str] = tuple(PAIR)) -> DataFr
 
 def combine_activity(parts: DataFrame) -> DataFrame:
     """Reduce the ``sales_activity`` rows of several uploads to those of all their sales."""
-    return parts.groupBy(*PAIR).agg(
+    return _added_activity(parts.groupBy(*PAIR))
+
+
+def activity_by_id(months: DataFrame) -> DataFrame:
+    """The ``sales_activity`` of sales that are already summed by month, shop and item."""
+    return _added_activity(months.groupingSets([[name] for name in PAIR], *PAIR))
+
+
+def _added_activity(parts: GroupedData) -> DataFrame:
+    return parts.agg(
         F.sum("sale_rows").alias("sale_rows"),
         F.sum("unit_ticks").alias("unit_ticks"),
         F.min("first_day").alias("first_day"),

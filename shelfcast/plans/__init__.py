@@ -2,5 +2,5 @@
 
 ``data_dir`` is a folder of input tables (see ``sources.data_folder``). A query that writes takes
 an ``output`` folder, by default a scratch folder that lasts as long as the application. A query
-that needs a model trains one with the ``QUICK`` settings unless it is given others.
+that needs a model trains one with the ``PRODUCTION`` settings unless it is given others.
 """

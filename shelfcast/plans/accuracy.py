@@ -39,6 +39,11 @@ def worst_forecasts(spark: SparkSession, data_dir: str, top: int = 10) -> DataFr
     return accuracy.largest_misses(_matched(spark, data_dir), top)
 
 
+def reconcile_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By month and shop, the forecasts that sold nothing and the sales that nobody forecast."""
+    return accuracy.reconcile(*_forecasts_and_demand(spark, data_dir))
+
+
 def feedback_vs_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the users' over- and underforecast reports the sales bore out."""
     return check_claims(read_table(spark, data_dir, "feedback"), _matched(spark, data_dir))
@@ -50,7 +55,11 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _matched(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accuracy.match_actuals(*_forecasts_and_demand(spark, data_dir))
+
+
+def _forecasts_and_demand(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     data = DataFolder(spark, data_dir)
     sales = accuracy.sales_in_forecast_months(data.sales, data.table("past_predictions"))
     demand = monthly.monthly_demand(monthly.monthly_totals(sales, data.aliases))
-    return accuracy.match_actuals(data.current_forecasts, demand)
+    return data.current_forecasts, demand

@@ -1,23 +1,28 @@
-"""What the dashboard shows about forecasts, model quality and feedback."""
+"""What the dashboard shows about forecasts, model quality and feedback.
+
+The folder may be a data folder, or one of serving tables, into which the monthly cycle, the
+forecast stream and submitted reports write. Only ``history_and_forecast`` needs a data folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.jobs import forecast_store
+from shelfcast.jobs.serving import ServingTables
 from shelfcast.operators import evaluations, forecasts
 from shelfcast.operators.feedback import summarize_feedback
 from shelfcast.operators.forecasts import EVERYTHING, ForecastFilter
-from shelfcast.sources.data_folder import DataFolder
+from shelfcast.runtime.scratch import scratch_path
+from shelfcast.sources.data_folder import SERVING_SOURCES, DataFolder
 from shelfcast.sources.parquet import read_table
 
-DEFAULT_SELECTION = ForecastFilter(regions=("Capital Area", "South Coast"))
-
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regions, shops and categories that the stored forecasts can be filtered by."""
-    return forecasts.filter_options(read_table(spark, data_dir, "past_predictions"))
+    return forecasts.filter_options(_served(spark, data_dir, "predictions"))
 
 
 def filtered_forecasts(
-    spark: SparkSession, data_dir: str, selection: ForecastFilter = DEFAULT_SELECTION
+    spark: SparkSession, data_dir: str, selection: ForecastFilter = EVERYTHING
 ) -> DataFrame:
     """The selected current forecasts by date, under the dashboard's column names."""
     return forecasts.with_dashboard_names(_selected(spark, data_dir, selection)).orderBy("date")
@@ -27,7 +32,7 @@ def forecast_kpis(
     spark: SparkSession, data_dir: str, selection: ForecastFilter = EVERYTHING
 ) -> DataFrame:
     """The headline figures: units forecast, shops covered and the models' mean MAPE."""
-    stored = read_table(spark, data_dir, "past_evaluations")
+    stored = _served(spark, data_dir, "model_evaluation")
     return forecasts.headline_figures(_selected(spark, data_dir, selection), stored)
 
 
@@ -58,20 +63,40 @@ def history_and_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.history_and_forecast(data.sales, data.current_forecasts)
 
 
+def export_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    selection: ForecastFilter = EVERYTHING,
+    file_format: str = "csv",
+    name: str = "forecasts",
+    output: str | None = None,
+) -> DataFrame:
+    """Export the selected current forecasts, and return them as the files give them back."""
+    selected = _selected(spark, data_dir, selection)
+    output = output or scratch_path(spark, "export")
+    return forecast_store.export(selected, output, name, file_format).rows
+
+
 def evaluation_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model metrics by category."""
-    return evaluations.evaluation_table(read_table(spark, data_dir, "past_evaluations"))
+    return evaluations.evaluation_table(_served(spark, data_dir, "model_evaluation"))
 
 
 def evaluation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The means of the stored model metrics, and the periods behind them."""
-    return evaluations.evaluation_summary(read_table(spark, data_dir, "past_evaluations"))
+    return evaluations.evaluation_summary(_served(spark, data_dir, "model_evaluation"))
 
 
 def feedback_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users' reports, counted by issue type and severity."""
-    return summarize_feedback(read_table(spark, data_dir, "feedback"))
+    return summarize_feedback(_served(spark, data_dir, "feedback"))
 
 
 def _selected(spark: SparkSession, data_dir: str, selection: ForecastFilter) -> DataFrame:
-    return selection.apply(DataFolder(spark, data_dir).current_forecasts)
+    return selection.apply(forecasts.current_forecasts(_served(spark, data_dir, "predictions")))
+
+
+def _served(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    if (tables := ServingTables(spark, folder)).exist():
+        return tables.table(name)
+    return read_table(spark, folder, SERVING_SOURCES[name])

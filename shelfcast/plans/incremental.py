@@ -1,5 +1,7 @@
 """Merging the newest sales upload into tables that were built from the earlier ones.
 
+Sales uploaded from ``new_from`` on are new; by default those of the latest upload.
+
 To go on with the ``output`` of an earlier call, give as ``new_from`` a moment between the uploads
 that it saw and those that have come since. Only those are then read.
 """
@@ -12,53 +14,54 @@ from shelfcast.functions.ids import ids_as_text
 from shelfcast.jobs.refresh import LabelStore, LagFeatureStore, LastHistoryStore
 from shelfcast.operators.sales import split_by_upload
 from shelfcast.runtime.scratch import scratch_path
-from shelfcast.sources.data_folder import NEW_UPLOADS_FROM, DataFolder
+from shelfcast.sources.data_folder import DataFolder
 
 
 def refresh_lag_features(
     spark: SparkSession,
     data_dir: str,
-    new_from: dt.datetime = NEW_UPLOADS_FROM,
+    new_from: dt.datetime | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """The lag features after the new upload, and whether it inserted, revised or kept each row."""
     data = DataFolder(spark, data_dir)
     store = LagFeatureStore(spark, output or scratch_path(spark, "lags"))
-    return ids_as_text(_apply_in_turn(store, data.sales, new_from, data.aliases))
+    return ids_as_text(_apply_in_turn(store, data, new_from, data.aliases))
 
 
 def merge_last_history(
     spark: SparkSession,
     data_dir: str,
-    new_from: dt.datetime = NEW_UPLOADS_FROM,
+    new_from: dt.datetime | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Each pair's latest month after the new upload, and what that upload did to it."""
     data = DataFolder(spark, data_dir)
     store = LastHistoryStore(spark, output or scratch_path(spark, "states"))
-    return ids_as_text(_apply_in_turn(store, data.sales, new_from, data.aliases))
+    return ids_as_text(_apply_in_turn(store, data, new_from, data.aliases))
 
 
 def refresh_catalog_labels(
     spark: SparkSession,
     data_dir: str,
-    new_from: dt.datetime = NEW_UPLOADS_FROM,
+    new_from: dt.datetime | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """The item ages and shop segments that the new upload changed."""
     data = DataFolder(spark, data_dir)
     store = LabelStore(spark, output or scratch_path(spark, "labels"))
     listings = data.table("items_raw"), data.table("shops_raw")
-    return _apply_in_turn(store, data.sales, new_from, *listings)
+    return _apply_in_turn(store, data, new_from, *listings)
 
 
 def _apply_in_turn(
     store: LagFeatureStore | LastHistoryStore | LabelStore,
-    sales: DataFrame,
-    new_from: dt.datetime,
+    data: DataFolder,
+    new_from: dt.datetime | None,
     *tables: DataFrame,
 ) -> DataFrame:
-    old, new = split_by_upload(sales, new_from)
+    new_from = new_from or data.latest_upload
+    old, new = split_by_upload(data.sales, new_from)
     upload = f"from-{new_from:%Y%m%dT%H%M%S}"
     store.apply("history", old, *tables)
     store.apply(upload, new, *tables)

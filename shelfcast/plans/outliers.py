@@ -11,7 +11,7 @@ from shelfcast.models.outliers import OutlierDetector, OutlierSettings, find_out
 from shelfcast.operators.sales import split_by_upload
 from shelfcast.runtime import files
 from shelfcast.runtime.scratch import scratch_path
-from shelfcast.sources.data_folder import NEW_UPLOADS_FROM, DataFolder
+from shelfcast.sources.data_folder import DataFolder
 
 _LABELLED = ["date", *PAIR, *OUTLIER_GROUP, *OUTLIER_MEASURES, "outlier_label"]
 
@@ -40,12 +40,16 @@ def outlier_removal_report(
 def screen_new_upload(
     spark: SparkSession,
     data_dir: str,
-    new_from: dt.datetime = NEW_UPLOADS_FROM,
+    new_from: dt.datetime | None = None,
     settings: OutlierSettings = OutlierSettings(),
     output: str | None = None,
 ) -> DataFrame:
-    """Save detectors learned from the earlier uploads, and label the new sales with them."""
+    """Save detectors learned from the earlier uploads, and label the new sales with them.
+
+    Sales uploaded from ``new_from`` on are new; by default those of the latest upload.
+    """
     data = DataFolder(spark, data_dir)
+    new_from = new_from or data.latest_upload
     old, new = split_by_upload(data.listed_catalogs.augment(data.sales, data.aliases), new_from)
     path = files.join(output or scratch_path(spark, "screening"), "detectors")
     OutlierDetector.fit(old, settings).save(path)

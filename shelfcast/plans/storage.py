@@ -1,16 +1,25 @@
-"""Loading, compacting and exporting what is served."""
+"""Loading, adding to and compacting what is served."""
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfcast.functions.dates import instant
+from shelfcast.functions.ids import ids_as_text
 from shelfcast.jobs import feedback, forecast_store
 from shelfcast.jobs.lake import Lake
-from shelfcast.jobs.serving import ServingTables, read_sources
-from shelfcast.operators.forecasts import EVERYTHING, ForecastFilter
+from shelfcast.jobs.serving import ServingTables, empty_sources, read_sources
+from shelfcast.operators.constraints import serving_catalogs
+from shelfcast.operators.feedback import summarize_feedback
+from shelfcast.operators.forecasts import current_forecasts, regional_figures
 from shelfcast.runtime import files
 from shelfcast.runtime.scratch import scratch_path
 from shelfcast.sources.catalogs import write_catalogs
 from shelfcast.sources.data_folder import SERVING_SOURCES, DataFolder
 from shelfcast.sources.parquet import table_path
+from shelfcast.streaming.forecasts import start_loading
+from shelfcast.streaming.sinks import StreamTarget, wait_for
 
 # A question that spans all three layers: by macro region, the units sold so far, the keys
 # requested, and how many of those have history.
@@ -39,11 +48,59 @@ def load_serving_tables(
     spark: SparkSession, data_dir: str, strict: bool = False, output: str | None = None
 ) -> DataFrame:
     """Refresh the seven serving tables under their constraints, and return their row counts."""
-    source = scratch_path(spark, "catalogs")
-    write_catalogs(DataFolder(spark, data_dir).catalogs, source)
-    elsewhere = {name: table_path(data_dir, table) for name, table in SERVING_SOURCES.items()}
     tables = ServingTables(spark, output or scratch_path(spark, "serving"))
-    return tables.refresh(read_sources(spark, source, elsewhere), strict)
+    return tables.refresh(_sources(DataFolder(spark, data_dir)), strict)
+
+
+def serve_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    new_from: dt.datetime | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """The dashboard's figures by date and region, before and after new forecasts stream in.
+
+    The serving tables are ``loaded`` with the predictions created before ``new_from``, then
+    ``updated`` with the others. Without that moment, only those of unknown age are loaded.
+    """
+    data, output = DataFolder(spark, data_dir), output or scratch_path(spark, "serving")
+    tables, offered, is_new = ServingTables(spark, output), _sources(data), _created_from(new_from)
+
+    def figures(stage: str) -> DataFrame:
+        current = current_forecasts(tables.table("predictions"))
+        by_region = regional_figures(current, tables.table("model_evaluation"))
+        return by_region.select(F.lit(stage).alias("stage"), "*")
+
+    tables.refresh(offered | {"predictions": offered["predictions"].where(~is_new)})
+    loaded = figures("loaded")
+    # The refresh has replaced what any earlier stream inserted, so this one starts afresh.
+    target = StreamTarget(output, checkpoints=scratch_path(spark, "stream"))
+    wait_for(start_loading(data.stream("past_predictions").where(is_new), None, target))
+    return loaded.union(figures("updated"))
+
+
+def serve_feedback(
+    spark: SparkSession,
+    data_dir: str,
+    new_from: dt.datetime | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """The feedback summary after new reports were submitted, beside each ``total_before``.
+
+    The reports created before ``new_from`` are loaded into the serving table, and the others are
+    submitted to it. Without that moment, only those of unknown age are loaded.
+    """
+    data, is_new = DataFolder(spark, data_dir), _created_from(new_from)
+    tables = ServingTables(spark, output or scratch_path(spark, "serving"))
+    catalogs, reports = serving_catalogs(data.catalogs), data.table("feedback")
+    parents = {name: ids_as_text(catalogs[name]) for name in ("categories", "items")}
+    tables.refresh(empty_sources(spark) | parents | {"feedback": reports.where(~is_new)})
+
+    kind = ["issue_type", "severity"]
+    before = tables.table("feedback").groupBy(*kind).agg(F.count("*").alias("total_before"))
+    feedback.submit_to_serving(reports.where(is_new), tables)
+    summary = summarize_feedback(tables.table("feedback")).join(before, kind, "left").fillna(0)
+    return summary.select(*kind, "total", "total_before", "total_reports", "issue_types")
 
 
 def serving_rejections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -66,8 +123,12 @@ def adhoc_lake_sql(
     statement: str = REQUESTS_BY_REGION,
     output: str | None = None,
 ) -> DataFrame:
-    """Load the lake, and run a SQL statement over its databases bronze, silver and gold."""
-    Lake(spark, output or scratch_path(spark, "lake")).load(DataFolder(spark, data_dir))
+    """Run SQL over the lake's databases bronze, silver and gold. Only an empty lake is loaded."""
+    lake = Lake(spark, output or scratch_path(spark, "lake"))
+    if lake.is_loaded():
+        lake.register()
+    else:
+        lake.load(DataFolder(spark, data_dir))
     return spark.sql(statement)
 
 
@@ -78,23 +139,21 @@ def compact_predictions(spark: SparkSession, data_dir: str, output: str | None =
     return forecast_store.read_compacted(spark, output).drop("prediction_date")
 
 
-def export_forecasts(
-    spark: SparkSession,
-    data_dir: str,
-    selection: ForecastFilter = EVERYTHING,
-    file_format: str = "csv",
-    name: str = "forecasts",
-    output: str | None = None,
-) -> DataFrame:
-    """Export the selected current forecasts, and return them as the files give them back."""
-    selected = selection.apply(DataFolder(spark, data_dir).current_forecasts)
-    output = output or scratch_path(spark, "export")
-    return forecast_store.export(selected, output, name, file_format).rows
-
-
 def submit_feedback(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the acceptable feedback submissions, and return the outcome of each."""
     data = DataFolder(spark, data_dir)
     tables = map(data.table, ("feedback", "items_raw", "item_categories_raw"))
     output = output or scratch_path(spark, "reports")
     return feedback.submit(*tables, files.join(output, "feedback"))
+
+
+def _sources(data: DataFolder) -> dict[str, DataFrame]:
+    catalogs = scratch_path(data.spark, "catalogs")
+    write_catalogs(data.catalogs, catalogs)
+    elsewhere = {name: table_path(data.folder, table) for name, table in SERVING_SOURCES.items()}
+    return read_sources(data.spark, catalogs, elsewhere)
+
+
+def _created_from(moment: dt.datetime | None) -> Column:
+    known = F.col("created_at").isNotNull()
+    return known if moment is None else known & (F.col("created_at") >= instant(moment))

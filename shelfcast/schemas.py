@@ -147,15 +147,14 @@ MONTHLY_SALES = table_schema(
 MONTHLY_FEATURES = table_schema(
     *MONTHLY_SALES, **dict.fromkeys([*LAG_FEATURES, *GROUP_AVERAGES], DOUBLE)
 )
-PUBLISHED_FORECASTS = table_schema(
+PUBLISHED_FORECASTS = table_schema(*table_schema(key_id=BIGINT), *PREDICTIONS)
+ANSWERED_REQUESTS = table_schema(
     key_id=BIGINT,
-    id=TEXT,
     item_id=TEXT,
     shop_id=TEXT,
     category_id=TEXT,
     region=TEXT,
     date=DATE,
-    created_at=TIMESTAMP,
     value=DOUBLE,
     value_upper=DOUBLE,
     value_lower=DOUBLE,

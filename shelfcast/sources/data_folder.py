@@ -4,21 +4,18 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import month_after
 from shelfcast.operators import monthly
 from shelfcast.operators.catalogs import Catalogs, distinct_items
 from shelfcast.operators.forecasts import current_forecasts
-from shelfcast.operators.sales import valid_sales
+from shelfcast.operators.sales import activity_by_id, add_up_months, apply_aliases, valid_sales
 from shelfcast.runtime.scratch import materialize
 from shelfcast.runtime.session import run_together
 from shelfcast.schemas import INPUT_TABLES
 from shelfcast.sources.parquet import read_table, stream_files, table_path
 
-# Incremental queries treat the sales uploaded from this moment on as the new upload.
-NEW_UPLOADS_FROM = dt.datetime(2015, 11, 1, tzinfo=dt.timezone.utc)
-# The calendar month that the requested keys ask for.
-REQUESTED_MONTH = 11
-
 # The serving tables that are loaded from an input table as it is.
 SERVING_SOURCES = {
     "predictions": "past_predictions",
@@ -96,17 +93,17 @@ class DataFolder:
     @cached_property
     def monthly_sales(self) -> DataFrame:
         """Monthly demand with its attributes."""
-        return monthly.monthly_sales(*self._totals_and_catalogs())
+        return monthly.monthly_sales(*self.totals_and_catalogs)
 
     @cached_property
     def monthly_features(self) -> DataFrame:
         """The training table without outlier removal."""
-        return monthly.monthly_features(*self._totals_and_catalogs())
+        return monthly.monthly_features(*self.totals_and_catalogs)
 
     @cached_property
     def last_history(self) -> DataFrame:
         """Each pair's latest row of the training table."""
-        return monthly.last_history(*self._totals_and_catalogs())
+        return monthly.last_history(*self.totals_and_catalogs)
 
     @cached_property
     def stored_features(self) -> DataFrame:
@@ -118,6 +115,27 @@ class DataFolder:
         """The newest stored prediction for each month, shop and item."""
         return current_forecasts(self.table("past_predictions"))
 
-    def _totals_and_catalogs(self) -> list:
-        """Each takes a scan of the sales, and the two run side by side."""
-        return run_together(self.spark, lambda: self.stored_totals, lambda: self.catalogs.prepare())
+    @cached_property
+    def forecast_date(self) -> dt.date:
+        """The first day of the month after the training table's latest."""
+        months = monthly.drop_net_returns(monthly.monthly_demand(self.totals_and_catalogs[0]))
+        return months.agg(month_after(F.max("year_month_date"))).first()[0]
+
+    @cached_property
+    def latest_upload(self) -> dt.datetime:
+        """When the newest sales file landed."""
+        micros = self.table("sales_raw").agg(F.unix_micros(F.max("uploaded_at"))).first()[0]
+        epoch = dt.datetime.fromtimestamp(0, dt.timezone.utc)
+        return epoch + dt.timedelta(microseconds=micros or 0)
+
+    @cached_property
+    def totals_and_catalogs(self) -> tuple[DataFrame, Catalogs]:
+        """The stored monthly totals and the complete catalogs, both from one scan of the sales."""
+        as_sold = materialize(monthly.monthly_activity(self.sales), "monthly-activity")
+        totals = add_up_months(apply_aliases(as_sold.drop("first_day", "last_day"), self.aliases))
+        totals, self.catalogs = run_together(
+            self.spark,
+            lambda: materialize(totals, "monthly-totals"),
+            lambda: self.listed_catalogs.with_activity(activity_by_id(as_sold)).prepare(),
+        )
+        return totals, self.catalogs

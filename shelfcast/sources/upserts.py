@@ -22,6 +22,7 @@ from shelfcast.sources.parquet import balanced, conform, empty_table, write_coun
 # Readers merge at most this many revisions over the base.
 MAX_REVISIONS = 12
 
+_SIEVE_MESHES = 2**22
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -56,6 +57,19 @@ class UpsertTable:
         """The table as it is now. Later changes don't affect the result."""
         return self._resolve(list(self._parts())).drop("deleted")
 
+    def read_among(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with some row of ``wanted``, whose columns are part of the key.
+
+        The parts are first sieved by the wanted keys' hashes, which are few enough to broadcast.
+        So the other rows are not shuffled, neither to apply the revisions nor for the exact match.
+        """
+        sieve = F.broadcast(wanted.select(_mesh(wanted.columns).alias("_mesh")).distinct())
+        sieved = self._resolve(
+            list(self._parts()),
+            lambda part: part.join(sieve, _mesh(wanted.columns) == F.col("_mesh"), "left_semi"),
+        )
+        return join_null_safe(sieved.drop("deleted"), wanted, wanted.columns, "left_semi")
+
     def written_by(self, change: str, **further_columns: DataType) -> DataFrame:
         """The rows that a change upserted or deleted, with any further columns that they had."""
         commit = self._commit(change=files.plain_name(change))
@@ -83,22 +97,23 @@ class UpsertTable:
             return
         rows.persist()
         try:
-            stored = self.read()
+            stored = self.read_among(rows.select(*self.key))
             if self.partition_by:
                 touched = _dates(rows, self.partition_by)
                 stored = stored.where(F.col(self.partition_by).cast("string").isin(touched))
-            affected = join_null_safe(stored, rows.select(*self.key), self.key, "left_semi")
-            self.upsert(change, combine(affected.unionByName(rows)))
+            self.upsert(change, combine(stored.unionByName(rows)))
         finally:
             rows.unpersist()
 
-    def _resolve(self, parts: list[str]) -> DataFrame:
+    def _resolve(
+        self, parts: list[str], narrow: Callable[[DataFrame], DataFrame] = lambda part: part
+    ) -> DataFrame:
         if not parts:
             return empty_table(self.spark, self.schema)
         base, *revisions = parts
-        rows = self._scan(base)
+        rows = narrow(self._scan(base))
         if revisions:
-            revised = self._revised_rows(revisions)
+            revised = narrow(self._revised_rows(revisions))
             kept = join_null_safe(rows, revised.select(*self.key), self.key, "left_anti")
             rows = kept.union(self._newest(revised))
         return rows.where(~F.col("deleted"))
@@ -173,8 +188,10 @@ class InsertOnlyTable:
         paths = [self._rows] if files.exists(self.spark, self._rows) else []
         return self._scan(paths).drop("change")
 
-    def insert_missing(self, change: str, rows: DataFrame) -> DataFrame:
-        """Insert the rows whose key the table lacks, and return them as written.
+    def insert_missing(
+        self, change: str, rows: DataFrame, elsewhere: DataFrame | None = None
+    ) -> DataFrame:
+        """Insert the rows whose key is neither here nor ``elsewhere``; return them as written.
 
         Rows with one key must be copies. They then share a date, so however long ago a key first
         came, only the partitions of these rows are listed and searched for it.
@@ -184,7 +201,11 @@ class InsertOnlyTable:
         try:
             dates = _dates(rows, self.partition_by)
             if not files.exists(self.spark, receipt):
-                others = self._partitions(dates).where(F.col("change") != change)
+                others = self._partitions(dates).where(F.col("change") != change).select(self.key)
+                if elsewhere is not None:
+                    date = F.col(self.partition_by)
+                    on_dates = elsewhere.where(date.cast("string").isin(dates) | date.isNull())
+                    others = others.union(on_dates.select(self.key))
                 self._write(change, rows.distinct().join(others, self.key, "left_anti"))
                 files.write_text(self.spark, receipt, "")
         finally:
@@ -213,6 +234,10 @@ class InsertOnlyTable:
         return files.join(self.folder, "rows")
 
 
+def _mesh(columns: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(_SIEVE_MESHES))
+
+
 def _dates(rows: DataFrame, column: str) -> list[str | None]:
     """The distinct values of a date column as text; the calendar bounds their number."""
     return [date for (date,) in rows.select(F.col(column).cast("string")).distinct().collect()]

@@ -13,7 +13,7 @@ from shelfcast.functions.dates import month_start
 from shelfcast.functions.ids import ids_as_text
 from shelfcast.operators.catalogs import Catalogs
 from shelfcast.operators.monthly import monthly_demand, monthly_totals
-from shelfcast.operators.sales import add_up_months, invalid_sales, valid_sales
+from shelfcast.operators.sales import add_up_months, defect, valid_sales, with_day
 from shelfcast.schemas import (
     AUGMENTED_SALES,
     DATE,
@@ -31,7 +31,8 @@ from shelfcast.sources.upserts import UpsertTable
 from shelfcast.streaming.sinks import StreamTarget
 
 _INGESTED = table_schema(*TYPED_SALES, year_month_date=DATE, uploaded_at=TIMESTAMP)
-_QUARANTINED = table_schema(*RAW_SALES, reason=TEXT)
+_ROUTED = table_schema(*_INGESTED, raw=RAW_SALES, reason=TEXT, status=TEXT)
+_VALID, _QUARANTINED = "valid", "quarantined"
 # Ages and segments change with every upload, so they are not fixed on a row as it arrives.
 _AUGMENTED = table_schema(*(f for f in AUGMENTED_SALES if f.name not in ("item_age", "segment")))
 
@@ -47,22 +48,32 @@ def stream_sales_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def start_ingest(raw: DataFrame, target: StreamTarget) -> list[StreamingQuery]:
-    """Append valid sales to the sales table, and the others to a quarantine with their reason."""
-    typed = valid_sales(raw).withColumn("year_month_date", month_start("date"))
-    return [
-        target.append(conform(typed, _INGESTED), "sales", "year_month_date"),
-        target.append(invalid_sales(raw), "quarantine"),
-    ]
+    """Append valid sales to the sales table, and the others to a quarantine with their reason.
+
+    One query reads each file once and writes both, as ``status=valid`` and ``status=quarantined``.
+    """
+    judged = with_day(raw.withColumn("raw", F.struct(*RAW_SALES.names)))
+    bad = F.col("reason").isNotNull()
+    routed = judged.withColumn("reason", defect()).withColumns(
+        {
+            "raw": F.when(bad, F.col("raw")),
+            "status": F.when(bad, _QUARANTINED).otherwise(_VALID),
+            "year_month_date": F.when(~bad, month_start("date")),
+        }
+    )
+    return [target.append(conform(routed, _ROUTED), "sales", "status", "year_month_date")]
 
 
 def read_ingested(spark: SparkSession, target: StreamTarget) -> DataFrame:
     """The sales table of ``start_ingest``."""
-    return target.read_appended(spark, "sales", _INGESTED)
+    routed = target.read_appended(spark, "sales", _ROUTED)
+    return routed.where(F.col("status") == _VALID).select(*_INGESTED.names)
 
 
 def read_quarantined(spark: SparkSession, target: StreamTarget) -> DataFrame:
     """The quarantine of ``start_ingest``."""
-    return target.read_appended(spark, "quarantine", _QUARANTINED)
+    routed = target.read_appended(spark, "sales", _ROUTED)
+    return routed.where(F.col("status") == _QUARANTINED).select("raw.*", "reason")
 
 
 def start_augmenting(
