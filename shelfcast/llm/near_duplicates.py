@@ -5,7 +5,9 @@
 3. Each such document gathers around an anchor: the best-connected document of its buckets. Slices
    of these gatherings are compared, each with its anchor. That settles a group of near copies of
    any size in linear time.
-4. Whatever still shares a bucket without being connected is compared, two slices at a time.
+4. Whatever still shares a bucket without being connected is compared, two slices at a time. In a
+   crowded bucket, such as a common template makes, the shingles that a document has to itself
+   first rule out the links that it cannot have.
 
 A task sees one tile of bounded size and returns a spanning forest of its links, so the pairs
 within a group never become rows.
@@ -27,6 +29,8 @@ from shelfcast.llm.texts import map_texts
 from shelfcast.operators.joins import as_lookup
 from shelfcast.runtime.scratch import intermediate_tables, materialize
 
+_ROUNDING = 1e-9
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -136,10 +140,9 @@ def _shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows of ``id``, ``bucket`` and the bucket's ``count``, for buckets of several documents."""
     width = band_width(similarity.threshold, similarity.risk)
     span = width * REGISTER_TYPE.itemsize
-    band = F.col("band")
-    entries = sketches.select(
-        "id", "registers", F.explode(F.sequence(F.lit(0), F.lit(REGISTERS // width - 1))).alias("band")
-    ).select("id", F.xxhash64(band, F.substring("registers", band * span + 1, span)).alias("bucket"))
+    bands = F.explode(F.sequence(F.lit(0), F.lit(REGISTERS // width - 1)))
+    bucket = F.xxhash64("band", F.substring("registers", F.col("band") * span + 1, span))
+    entries = sketches.withColumn("band", bands).select("id", bucket.alias("bucket"))
     shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
     return materialize(entries.join(as_lookup(shared, "buckets"), "bucket"), "members")
 
@@ -165,6 +168,7 @@ def _similar_links(members: DataFrame, texts: DataFrame, similarity: Similarity)
         F.coalesce("root", "id").alias("known_root"),
         F.struct("anchor", closed.alias("closed")).alias("group"),
     )
+    members = _with_reach(members, sets, similarity)
     last_tiles = _tiles_between_groups(materialize(grouped, "groups"), members)
     return first_links.union(_compare(last_tiles, sets, similarity))
 
@@ -188,7 +192,8 @@ def _tiles_around_anchors(documents: DataFrame, gatherings: DataFrame) -> DataFr
     gathered = documents.where(F.col("id") != F.col("anchor")).select(
         "id", "anchor", _own_slice().alias("slice")
     )
-    anchors = gatherings.select("anchor", "anchor", _every_slice())
+    last_slice = F.col("slices") - 1
+    anchors = gatherings.select("anchor", "anchor", F.explode(F.sequence(F.lit(0), last_slice)))
     return gathered.union(anchors).select(
         "id",
         F.xxhash64("anchor", "slice").alias("tile"),
@@ -198,24 +203,57 @@ def _tiles_around_anchors(documents: DataFrame, gatherings: DataFrame) -> DataFr
     )
 
 
+def _with_reach(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add whether a bucket is ``crowded``, and each member's ``reach``.
+
+    Among the documents of crowded buckets, one can share only the shingles that another has too.
+    Those may suffice for no link (0), for one with a smaller document (1), or for any (2). Other
+    documents get 3. Two documents can thus be linked only if their reaches add up to 3.
+    """
+    members = members.withColumn("crowded", F.col("count") > similarity.slice_documents / 10)
+    in_crowds = sets.join(members.where("crowded").select("id").distinct(), "id")
+    in_crowds = in_crowds.withColumn("owner", F.xxhash64("id", "fingerprint"))
+    private = (
+        in_crowds.select("owner", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("owner").alias("owner"), F.count("*").alias("owners"))
+        .where(F.col("owners") == 1)
+        .groupBy("owner")
+        .agg(F.count("*").alias("private"))
+    )
+    shareable = 1 - F.coalesce("private", F.lit(0)) / F.greatest("size", F.lit(1)) + _ROUNDING
+    shares = in_crowds.join(private, "owner", "left").groupBy("id").agg(F.max(shareable))
+    share, threshold = F.col("share"), similarity.threshold
+    needs = (threshold, 2 * threshold / (1 + threshold))
+    reach = F.coalesce(sum((share >= need).cast("int") for need in needs), F.lit(3))
+    known = as_lookup(shares.toDF("id", "share"), "shares")
+    return members.join(known, "id", "left").withColumn("reach", reach)
+
+
 def _tiles_between_groups(documents: DataFrame, members: DataFrame) -> DataFrame:
-    """Send each document to meet every slice of the groups that it shares a bucket with."""
-    entries = members.join(documents.select("id", "group"), "id")
-    present = as_lookup(entries.select("bucket", F.col("group").alias("other")).distinct(), "present")
+    """Send each document to meet the slices that it shares a bucket with.
+
+    For a crowded bucket these are taken to be all slices of the groups that are present in it.
+    """
+    groups = as_lookup(documents.groupBy("group").agg(_slices()), "group-slices")
+    documents = documents.join(groups, "group").withColumn("slice", _own_slice())
+    entries = members.join(documents.select("id", "group", "slice"), "id")
+    present = entries.select("bucket", "group", F.when(~F.col("crowded"), F.col("slice")), "reach")
+    present = present.toDF("bucket", "other", "only", "other_reach").distinct()
     wanted = (
-        entries.join(present, "bucket")
+        entries.join(as_lookup(present, "present"), "bucket")
         .where((F.col("group") != F.col("other")) | ~F.col("group.closed"))
-        .select("id", "other")
+        .where(F.col("reach") + F.col("other_reach") >= 3)
+        .select("id", "other", "only")
         .distinct()
     )
-    groups = as_lookup(documents.groupBy("group").agg(_slices()), "group-slices")
     own, met = F.col("own"), F.xxhash64("other", "slice")
+    slices = F.sequence(F.coalesce("only", F.lit(0)), F.coalesce("only", F.col("slices") - 1))
     return (
-        documents.join(groups, "group")
-        .select("id", "known_root", F.xxhash64("group", _own_slice()).alias("own"))
+        documents.select("id", "known_root", F.xxhash64("group", "slice").alias("own"))
         .join(wanted, "id")
         .join(groups.toDF("other", "slices"), "other")
-        .withColumn("slice", _every_slice())
+        .withColumn("slice", F.explode(slices))
         .select(
             "id",
             F.xxhash64(F.least(own, met), F.greatest(own, met)).alias("tile"),
@@ -243,7 +281,3 @@ def _slices() -> Column:
 
 def _own_slice() -> Column:
     return F.pmod(F.xxhash64("id"), F.col("slices"))
-
-
-def _every_slice() -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col("slices") - 1))

@@ -11,21 +11,22 @@ from shelfcast.llm.set_sketch import REGISTER_TYPE, REGISTERS, JointEstimate, sk
 from shelfcast.llm.texts import Words, offsets_of, ranges, run_hashes
 
 SKETCH_TYPE = "size bigint, fingerprint binary, registers binary"
-SET_TYPE = f"{SKETCH_TYPE}, shingles binary"
+SET_TYPE = f"{SKETCH_TYPE}, shingles array<bigint>"
 
 
 def describe(texts: pa.Array, width: int, with_shingles: bool) -> pa.StructArray:
     """Each text's set of shingles, as a ``SKETCH_TYPE`` or a ``SET_TYPE``."""
     sets = shingle_sets(texts, width)
     sizes = np.array([len(own) for own in sets], np.int64)
-    registers = sketch(np.concatenate([np.zeros(0, np.uint64), *sets]), sizes)
+    elements = np.concatenate([np.zeros(0, np.uint64), *sets])
+    registers = sketch(elements, sizes)
     fields = {
         "size": pa.array(sizes),
         "fingerprint": pa.array([xxhash.xxh3_128_digest(own) for own in sets], pa.binary()),
         "registers": pa.array([row.tobytes() for row in registers], pa.binary()),
     }
     if with_shingles:
-        fields["shingles"] = pa.array([own.tobytes() for own in sets], pa.binary())
+        fields["shingles"] = pa.ListArray.from_arrays(offsets_of(sizes), elements.view(np.int64))
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
@@ -50,8 +51,10 @@ def link_tile(tile: pa.Table, threshold: Fraction, risk: float) -> pa.Table:
     """
     tile = tile.sort_by([("priority", "ascending"), ("id", "ascending")])
     sizes, sides = tile["size"].to_numpy(), tile["side"].to_numpy()
-    offsets, shingles = offsets_of(sizes), _joined(tile["shingles"], np.uint64)
-    registers = _joined(tile["registers"], REGISTER_TYPE).reshape(-1, REGISTERS)
+    offsets = offsets_of(sizes)
+    shingles = pc.list_flatten(tile["shingles"]).to_numpy().view(np.uint64)
+    packed = b"".join(tile["registers"].to_pylist())
+    registers = np.frombuffer(packed, REGISTER_TYPE).reshape(-1, REGISTERS)
     before = pc.index_in(tile["known_root"], tile["known_root"]).to_numpy()
     classes = before.copy()
 
@@ -75,7 +78,3 @@ def link_tile(tile: pa.Table, threshold: Fraction, risk: float) -> pa.Table:
 
     absorbed = np.flatnonzero((before == np.arange(len(tile))) & (classes != before))
     return pa.table({"id": tile["id"].take(absorbed), "root": tile["id"].take(classes[absorbed])})
-
-
-def _joined(column: pa.ChunkedArray, item_type: np.dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), item_type)

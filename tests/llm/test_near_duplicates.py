@@ -10,6 +10,7 @@ import pytest
 from shelfcast.llm import near_duplicates, set_sketch
 from shelfcast.llm.components import smallest_reachable
 from shelfcast.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
+from shelfcast.llm.set_sketch import JointEstimate
 from tests.helpers import assert_same_rows, frame
 from tests.llm.corpora import assert_extras_survive, documents, edited, words
 
@@ -47,13 +48,15 @@ def test_merged_sketches_are_the_sketch_of_the_union():
         assert (set_sketch.merge(first, second) == whole).all()
 
 
-@pytest.mark.parametrize("shared, own, their", [(17, 1, 2), (850, 150, 0), (300, 200, 500), (1, 0, 0)])
+@pytest.mark.parametrize(
+    "shared, own, their", [(17, 1, 2), (850, 150, 0), (300, 200, 500), (1, 0, 0)]
+)
 def test_the_joint_estimate_is_centred_and_never_rules_out_the_truth(shared, own, their):
     draw, truth, estimates = np.random.default_rng(1), shared / (shared + own + their), []
     for _ in range(200):
         elements = draw.integers(2**64, size=own + shared + their, dtype=np.uint64)
         pair = sketches(elements[: own + shared], elements[own:])
-        joint = set_sketch.JointEstimate(pair[0], own + shared, pair[1:], np.array([shared + their]))
+        joint = JointEstimate(pair[0], own + shared, pair[1:], np.array([shared + their]))
         assert joint.may_reach(truth, 1e-5).all() and not joint.may_reach(truth + 0.3, 1e-5).any()
         estimates += list(joint.likeliest())
     assert np.mean(estimates) == pytest.approx(truth, abs=0.01)
@@ -80,7 +83,8 @@ def test_classes_equal_those_of_all_pairs(spark, request, slice_documents):
         texts.append(edited(draw, texts[-1], 1))
     rows = list(zip(draw.sample(range(-500, 500), len(texts)), map(" ".join, texts)))
     similarity = Similarity(0.85, slice_documents=slice_documents)
-    assert_same_rows(find_near_duplicates(documents(spark, rows), similarity), brute_force(rows, 85))
+    classes = find_near_duplicates(documents(spark, rows), similarity)
+    assert_same_rows(classes, brute_force(rows, 85))
 
 
 def test_odd_rows(spark):
@@ -100,7 +104,10 @@ def test_odd_rows(spark):
     assert_extras_survive(staying)
 
 
-def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
+@pytest.mark.parametrize("own_words, class_count", [(1, 1), (15, 3_000), (40, 3_000)])
+def test_near_copies_and_filled_templates_take_linear_work(
+    spark, monkeypatch, own_words, class_count
+):
     placed, compare = [], near_duplicates._compare
 
     def counting(placements, *others):
@@ -109,9 +116,10 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
 
     monkeypatch.setattr(near_duplicates, "_compare", counting)
     common = " ".join(words(random.Random(5), 100))
-    docs = documents(spark, [(n, f"{common} {n}") for n in range(3_000)])
+    texts = (common + "".join(f" {n}-{k}" for k in range(own_words)) for n in range(3_000))
+    docs = documents(spark, enumerate(texts))
     classes = find_near_duplicates(docs, Similarity(slice_documents=50))
-    assert_same_rows(classes.groupBy("component_id").count(), [(0, 3_000)])
+    assert classes.where("kept").count() == class_count
     assert sum(placed) < 3_200
 
 
