@@ -32,7 +32,8 @@ class KMeansTree:
             deviations.append(np.sqrt(own.var(axis=0).mean()))
             parts = []
             if len(members) > leaf_size:
-                clusters = _k_means(own, min(branching, math.ceil(2 * len(own) / leaf_size)), random)
+                wanted = min(branching, math.ceil(2 * len(own) / leaf_size))
+                clusters = _k_means(own, wanted, random)
                 parts = [members[clusters == cluster] for cluster in np.unique(clusters)]
             first = len(nodes)
             nodes.extend(parts if len(parts) > 1 else [])

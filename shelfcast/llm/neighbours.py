@@ -13,18 +13,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.kmeans_tree import KMeansTree
 from shelfcast.llm.texts import ranges
-from shelfcast.operators.joins import as_lookup
-from shelfcast.runtime.scratch import intermediate_tables, materialize
+from shelfcast.operators.joins import broadcast_if_small
+from shelfcast.runtime.scratch import intermediate_tables, materialize, materialize_measured
 from shelfcast.runtime.shipping import ship_library
 
 _PAIRS = "query_id bigint, id bigint, leaf int, score double"
 _ROUTES = "id bigint, vector array<double>, shard bigint, leaves array<bigint>"
 _QUERIES_PER_BLOCK = 256
+_QUERIES_PER_WALK = 1_024
 
 
 @dataclass(frozen=True)
@@ -136,21 +137,26 @@ def search(
     """
     with intermediate_tables(queries.sparkSession) as keep:
         asked = materialize(_queries(index, queries, id_col, vector_col), "queries")
-        routes = materialize(_routes(index, asked, _calibrate(index, asked, k, recall), k), "routes")
+        visits = _calibrate(index, asked, k, recall)
+        routes = materialize(_routes(index, asked, visits, k), "routes")
 
         # A shard that many queries visit is copied to several lanes, each with a part of them.
         needed = F.ceil(F.count("*") / index.settings.queries_per_task).alias("lanes")
-        lanes = as_lookup(routes.groupBy("shard").agg(needed), "lanes")
-        own_lane = F.pmod(F.xxhash64("id"), F.col("lanes"))
-        every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-        visitors = routes.join(lanes, "shard").select(*routes.columns, own_lane.alias("lane"))
-        hosts = index.rows.join(lanes, "shard").select(*index.rows.columns, every_lane.alias("lane"))
-        meetings = visitors.groupBy("shard", "lane").cogroup(hosts.groupBy("shard", "lane"))
+        lanes = routes.groupBy("shard").agg(needed)
+        lanes, tasks = materialize_measured(lanes, "lanes", F.sum("lanes"))
+        lanes = broadcast_if_small(lanes)
+
+        def in_lanes(rows: DataFrame, lane: Column) -> GroupedData:
+            placed = rows.join(lanes, "shard").select(*rows.columns, lane.alias("lane"))
+            return placed.repartition(tasks or 1, "shard", "lane").groupBy("shard", "lane")
+
+        visitors = in_lanes(routes, F.pmod(F.xxhash64("id"), F.col("lanes")))
+        hosts = in_lanes(index.rows, F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
 
         def search_shard(own_routes: pa.Table, rows: pa.Table) -> pa.Table:
             return _best_pairs(own_routes, rows, k)
 
-        found = _ranked(meetings.applyInArrow(search_shard, _PAIRS), k)
+        found = _ranked(visitors.cogroup(hosts).applyInArrow(search_shard, _PAIRS), k)
         return keep(found.select("query_id", "rank", F.col("id").alias(id_col), "score"), "nearest")
 
 
@@ -173,8 +179,10 @@ def _queries(index: VectorIndex, queries: DataFrame, id_col: str, vector_col: st
 
 
 def _draw(vectors: DataFrame, count: int, seed: int) -> pa.Table:
-    """At most ``count`` rows at random. Only ids are sorted for it."""
-    ids = vectors.select("id").orderBy(F.xxhash64(F.lit(seed), "id")).limit(count)
+    """At most ``count`` rows at random. Only the ids of about twice as many are sorted for it."""
+    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id"), 1) / 2.0**63
+    likely = vectors.select("id").where(chance * vectors.count() <= 2 * count + 100)
+    ids = likely.orderBy(chance, "id").limit(count)
     return vectors.join(F.broadcast(ids), "id").toArrow().sort_by("id")
 
 
@@ -221,9 +229,12 @@ def _routes(index: VectorIndex, queries: DataFrame, visits: int, k: int) -> Data
                     np.append(starts, len(shards)), np.repeat(leaves, layout.shard_counts[leaves])
                 )
                 own = batch.take(np.full(len(distinct), number))
-                yield own.append_column("shard", pa.array(distinct)).append_column("leaves", by_shard)
+                own = own.append_column("shard", pa.array(distinct))
+                yield own.append_column("leaves", by_shard)
 
-    return queries.mapInArrow(route, _ROUTES)
+    # Walking the tree takes far longer than the queries' bytes suggest.
+    tasks = queries.count() // _QUERIES_PER_WALK + 1
+    return queries.repartition(tasks).mapInArrow(route, _ROUTES)
 
 
 def _best_pairs(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
@@ -241,8 +252,8 @@ def _best_pairs(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
             rough = asked @ vectors.T
         rough[asked_ids[:, None] == ids] = -np.inf
         query, row, score = _exact_best(rough, asked, vectors, ids, k)
-        columns = {"query_id": asked_ids[query], "id": ids[row], "leaf": leaves[row], "score": score}
-        results.append(pa.table(columns))
+        columns = [asked_ids[query], ids[row], leaves[row], score]
+        results.append(pa.table(columns, ["query_id", "id", "leaf", "score"]))
     return pa.concat_tables(results)
 
 

@@ -34,9 +34,11 @@ def draw_sample(outlines: DataFrame, texts: DataFrame, bounds: SampleBounds) ->
     with intermediate_tables(texts.sparkSession):
         usable = outlines.where(F.col("label").isNotNull() & (F.col("size") > 0))
         distinct = materialize(usable.select("draw", "size", "label").distinct(), "outlines")
-        turn = F.shiftrightunsigned("draw", 1).cast("double") * F.col("count")
+        turn = F.shiftrightunsigned("draw", 1) / 2.0**63 * F.col("count")
         in_turn = (
             distinct.join(as_lookup(distinct.groupBy("label").count(), "labels"), "label")
+            # Later turns cannot come, so they needn't be sorted.
+            .where(turn <= 2 * bounds.rows + 100)
             .orderBy(turn, "draw", "label")
             .limit(bounds.rows)
             .toArrow()

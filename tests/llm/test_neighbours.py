@@ -38,7 +38,7 @@ def test_recall_is_reached_on_vectors_without_structure(spark, spread):
 
 def test_clustered_vectors_need_few_leaves(spark, monkeypatch):
     visits, routes = [], neighbours._routes
-    monkeypatch.setattr(neighbours, "_routes", lambda *args: visits.append(args[2]) or routes(*args))
+    monkeypatch.setattr(neighbours, "_routes", lambda *a: visits.append(a[2]) or routes(*a))
     draw = np.random.default_rng(1)
     vectors = np.repeat(draw.normal(size=(60, 32)), 50, axis=0) + draw.normal(0, 0.1, (3_000, 32))
     table = table_of(spark, vectors)
@@ -54,12 +54,15 @@ def test_a_leaf_of_copies_spans_shards_and_ties_go_to_the_smaller_id(spark):
     table = table_of(spark, vectors)
     index = build_index(table, SMALL_TASKS)
     assert index.rows.groupBy("shard").count().agg({"count": "max"}).first()[0] <= 2 * 300
-    found = search(index, table.where("vec_id IN (3, 2997)"), k=3).select("query_id", "rank", "vec_id")
-    assert_same_rows(found, [(3, 1, 0), (3, 2, 6), (3, 3, 9), (2997, 1, 0), (2997, 2, 3), (2997, 3, 6)])
+    found = search(index, table.where("vec_id IN (3, 2997)"), k=3)
+    assert_same_rows(
+        found.select("query_id", "rank", "vec_id"),
+        [(3, 1, 0), (3, 2, 6), (3, 3, 9), (2997, 1, 0), (2997, 2, 3), (2997, 3, 6)],
+    )
 
 
 def test_odd_rows(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 1.0, 1.0]]
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0] * 3]
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [-2.0, 1.0]), (2, [3.0, 1.0]), (2, [4.0, 0.0])]
     table = documents(spark, [*usable, (None, [9.0, 9.0]), *enumerate(unusable, 10)], VECTORS)
     assert_same_rows(
