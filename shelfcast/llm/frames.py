@@ -33,5 +33,5 @@ def with_looked_up(
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once per row even if a lambda in the body uses it."""
+    """``body(value)``, computing the value once per row even if a lambda in the body uses it."""
     return F.transform(F.array(value), body)[0]

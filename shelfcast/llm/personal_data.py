@@ -116,7 +116,8 @@ def find_personal_data(
     has none. An empty table gives an empty result.
     """
     find = functools.partial(model.find, threshold=threshold)
-    return docs.withColumn("spans", map_texts(docs.sparkSession, F.col(text_col), find, _SPANS_TYPE))
+    spans = map_texts(docs.sparkSession, F.col(text_col), find, _SPANS_TYPE)
+    return docs.withColumn("spans", spans)
 
 
 def redacted(text: Column, spans: Column) -> Column:

@@ -111,7 +111,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.search(neighbours.build_index(vectors), queries)
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
+) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of their decoded text."""
     tokenizer = load_tokenizer(tokenizer_path)
     encoded = encode_texts(read_corpus_table(spark, data_dir), tokenizer)

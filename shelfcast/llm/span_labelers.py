@@ -90,6 +90,7 @@ class Kind:
 
 _MAIL_DOMAINS = "com de edu es fr gmail gov hotmail io net org outlook uk yahoo"
 _MAIL_CUES = "address contact correo courriel email mail reach write"
+_PERSON_CUES = "born dear dr frau herr madame monsieur mr mrs ms name patient prof señor wrote"
 _PHONE_CUES = "call cell fax mobile phone ring tel telefon telephone teléfono téléphone whatsapp"
 
 # In the order in which spans are listed. (*SKIP) only spares retrying within a run that has failed.
@@ -187,7 +188,7 @@ KINDS = (
         overlapping=True,
         known=_GIVEN_NAMES,
         harmless=_NOT_NAMES,
-        cues="born dear dr frau herr madame monsieur mr mrs ms name patient prof señor signed wrote",
+        cues=_PERSON_CUES,
     ),
 )
 

@@ -151,7 +151,7 @@ def _check_digest(headers: dict[str, str], name: str, content: bytes) -> None:
     algorithm, _, stated = headers.get(name, "").lower().rstrip("=").partition(":")
     if algorithm in _DIGESTS:
         digest = hashlib.new(algorithm, content).digest()
-        if stated != digest.hex() and stated != base64.b32encode(digest).decode().lower().strip("="):
+        if stated not in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("=")):
             raise ArchiveError(f"{name} doesn't match")
 
 

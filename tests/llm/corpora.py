@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.helpers import frame
 
 DOCUMENTS = "doc_id bigint, text string"
+SYLLABLES = "ka lo mi tu ren sa vo li"
 
 # Names that the operators use for themselves, and one that needs quoting.
 CLASHING = ["id", "row", "size", "label", "count", "version", "_found", "_RESULT", "_place", "a.b"]
@@ -24,7 +25,7 @@ def assert_extras_survive(result: DataFrame) -> None:
     assert [list(row) for row in extras.collect()] == [CLASHING]
 
 
-def words(draw: random.Random, count: int, syllables: str = "ka lo mi tu ren sa vo li") -> list[str]:
+def words(draw: random.Random, count: int, syllables: str = SYLLABLES) -> list[str]:
     """Words of one to four syllables."""
     return ["".join(draw.choices(syllables.split(), k=draw.randint(1, 4))) for _ in range(count)]
 

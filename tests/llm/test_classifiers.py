@@ -50,10 +50,12 @@ def toxicity_model(spark):
 
 def test_the_sample_is_bounded_balanced_and_independent_of_order(spark):
     rows = [(f"text {n:04}", "rare" if n < 20 else "common") for n in range(2_000)]
-    texts = frame(spark, [*rows, *rows[:1] * 500, ("x" * 10_000, "rare")], "text string, label string")
+    rows += [*rows[:1] * 500, ("x" * 10_000, "rare")]
+    texts = frame(spark, rows, "text string, label string")
 
     def sample(table, bounds):
-        return draw_sample(table.select(*outline(table.text), "label"), table.select("text"), bounds)
+        outlines = table.select(*outline(table.text), "label")
+        return draw_sample(outlines, table.select("text"), bounds)
 
     drawn = sample(texts, SampleBounds(rows=100, total_bytes=9 * 60))
     assert len(set(drawn["text"].to_pylist())) == len(drawn) == 60
@@ -97,7 +99,9 @@ def test_without_labels_no_language_is_known(spark):
     assert identify_languages(docs.limit(0), model).collect() == []
 
 
-@pytest.mark.parametrize("added, least, most", [(INSULTS, 88, 90), (MISSPELT, 80, 90), (["a"] * 3, 0, 1)])
+@pytest.mark.parametrize(
+    "added, least, most", [(INSULTS, 88, 90), (MISSPELT, 80, 90), (["a"] * 3, 0, 1)]
+)
 def test_insults_are_caught_even_when_misspelt(spark, toxicity_model, added, least, most):
     draw = random.Random(12)
     docs = documents(spark, [(0, with_word(draw, word)) for word in added * 30])

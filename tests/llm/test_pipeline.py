@@ -30,7 +30,8 @@ def test_every_stage_removes_its_own_cases_and_keeps_the_columns(spark, tmp_path
         (8, " ".join(original) + "\n" + " ".join(words(draw, 100_000)), None),
         (None, " ".join(words(draw, 50)), None),
     ]
-    frame(spark, [(1, item)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    benchmark = frame(spark, [(1, item)], "item_id bigint, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = documents(spark, [(*row, None, None) for row in clean + cases], COLUMNS)
     docs = docs.withColumns(dict.fromkeys(OUTPUTS, F.lit("mine")))
 
@@ -46,7 +47,9 @@ def test_every_stage_removes_its_own_cases_and_keeps_the_columns(spark, tmp_path
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
-@pytest.mark.parametrize("rows", [[], [(None,) * 5, (1, "", None, None, None)]], ids=["none", "blank"])
+@pytest.mark.parametrize(
+    "rows", [[], [(None,) * 5, (1, "", None, None, None)]], ids=["none", "blank"]
+)
 def test_tables_without_words_pass(spark, small_dir, name, stage, rows):
     result = stage(spark, documents(spark, rows, COLUMNS), small_dir).collect()
     assert len(result) == (0 if name == "language_id" else len(rows))

@@ -22,7 +22,7 @@ def published_jump_hash(key: int, shards: int) -> int:
 def assert_gapless(assigned):
     places = tuples(assigned.select("shard", "slot"))
     sizes = Counter(shard for shard, _ in places)
-    assert sorted(places) == [(shard, slot) for shard in sorted(sizes) for slot in range(sizes[shard])]
+    assert sorted(places) == [(shard, n) for shard in sorted(sizes) for n in range(sizes[shard])]
 
 
 def test_shards_equal_the_published_algorithm(spark):

@@ -97,7 +97,9 @@ def test_odd_pages_come_back_from_several_archives(spark, tmp_path):
 
     records = read_archives(web_archives.list_archives(spark, folder))
     resolved = web_archives.resolve_revisits(records, "payload").selectExpr(
-        "bigint(headers['page-id'])", "string(nvl(original.payload, payload))", "headers['warc-type']"
+        "bigint(headers['page-id'])",
+        "string(nvl(original.payload, payload))",
+        "headers['warc-type']",
     )
     assert_same_rows(resolved, [(page_id, html or "", kind) for page_id, _, html, kind in cases])
     uris = {row.headers["warc-target-uri"] for row in records.select("headers").collect()}
