@@ -14,6 +14,8 @@ from shelfcast.runtime.shipping import ship_library
 
 CHUNK_BYTES = 2 * 1024 * 1024
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * CHUNK_BYTES
+
 # 2^64 divided by the golden ratio, and the multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -29,13 +31,21 @@ def map_texts(
     """Apply a function from Arrow texts to as many results. It and its model are broadcast.
 
     The kernel sees null as the empty text, and bytes that aren't UTF-8 as replacement characters.
+    Unless the session has a setting of its own, its Arrow batches are limited to a few megabytes:
+    each is held several times over outside the JVM's heap.
     """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     ship_library(spark)
     shared = spark.sparkContext.broadcast(kernel)
 
-    def apply(texts: pa.Array) -> pa.Array:
-        sizes = pc.binary_length(texts).to_numpy()
-        return pa.concat_arrays([shared.value(texts[part]) for part in chunks(sizes, chunk_bytes)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in chunks(pc.binary_length(texts).to_numpy(), chunk_bytes):
+                yield shared.value(texts[part])
+        # Workers outlive their tasks, and would hold on to what the next step's JVM needs.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return F.arrow_udf(apply, result_type)(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 

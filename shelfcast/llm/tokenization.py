@@ -1,5 +1,6 @@
 """Encoding texts as the ids of a byte-level BPE tokenizer, and decoding them again."""
 
+import base64
 import json
 from pathlib import Path
 
@@ -7,12 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.merges import MergeTable
-from shelfcast.llm.texts import chunks, flat_bytes, map_texts, offsets_of
-from shelfcast.runtime.shipping import ship_library
+from shelfcast.llm.texts import flat_bytes, map_texts
 
 # The pattern by which byte-level tokenizers cut a text into words.
 _WORD = regex.compile(
@@ -24,8 +24,7 @@ _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # The first bytes of the characters that are white space.
 _MAY_BE_SPACE = np.isin(range(256), [*b"\t\n\v\f\r ", 0xC2, 0xE1, 0xE2, 0xE3])
 
-_BYTES_PER_CHUNK = 6 * 1024 * 1024
-_IDS_PER_CHUNK = 500_000
+_BYTES_PER_CHUNK = 4 * 1024 * 1024
 
 
 class ByteLevelBpe:
@@ -42,9 +41,7 @@ class ByteLevelBpe:
 
         spellings = {token: spelling for spelling, token in ids.items()}
         spellings |= {token: text.encode() for text, token in added.items()}
-        # The last entry is empty, and stands for every unknown id.
-        in_order = [spellings.get(token, b"") for token in range(max(spellings) + 2)]
-        self._spellings = pa.array(in_order, pa.binary())
+        self._spellings = [spellings.get(token, b"") for token in range(max(spellings) + 1)]
 
     @classmethod
     def from_file(cls, path: str) -> "ByteLevelBpe":
@@ -77,11 +74,12 @@ class ByteLevelBpe:
         by_piece = _regrouped(by_word.take(words.indices), split.offsets)
         return _regrouped(by_piece.take(pieces.indices), text_offsets)
 
-    def decode(self, id_lists: pa.ListArray) -> pa.Array:
-        """The text of each list of ids."""
-        counts = pc.list_value_length(id_lists).fill_null(0).to_numpy()
-        parts = chunks(counts, _IDS_PER_CHUNK)
-        return pa.concat_arrays([self._decode(id_lists[part], counts[part]) for part in parts])
+    def decode(self, ids: Column) -> Column:
+        """The text of a list of ids. The vocabulary becomes a constant of the expression."""
+        listed = json.dumps([base64.b64encode(spelling).decode() for spelling in self._spellings])
+        spellings = F.from_json(F.lit(listed), "array<binary>")
+        spelled = F.transform(ids, lambda token: F.get(spellings, token).cast("string"))
+        return F.make_valid_utf8(F.concat_ws("", spelled))
 
     def _split(self, text: str) -> list[str]:
         if not self._added_pattern.search(text):
@@ -91,15 +89,6 @@ class ByteLevelBpe:
             words += [stretch] if number % 2 else _WORD.findall(stretch)
         return words
 
-    def _decode(self, id_lists: pa.ListArray, counts: np.ndarray) -> pa.Array:
-        ids = id_lists.flatten().cast(pa.int64()).fill_null(-1).to_numpy()
-        unknown = len(self._spellings) - 1
-        ids = np.where((ids < 0) | (ids > unknown), unknown, ids)
-        spelled, offsets = flat_bytes(self._spellings.take(ids))
-        data, edges = spelled.tobytes(), offsets[offsets_of(counts)].tolist()
-        texts = [data[start:end].decode(errors="replace") for start, end in zip(edges, edges[1:])]
-        return pa.array(texts, pa.string())
-
 
 def encode_texts(
     docs: DataFrame, tokenizer: ByteLevelBpe, text_col: str = "text", ids_col: str = "token_ids"
@@ -122,13 +111,7 @@ def decode_ids(
     A null list gives the empty text. Null and unknown ids are skipped, and bytes that don't form
     UTF-8 become replacement characters.
     """
-    ship_library(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-
-    def decode(id_lists: pa.Array) -> pa.Array:
-        return shared.value.decode(id_lists)
-
-    return docs.withColumn(text_col, F.arrow_udf(decode, "string")(ids_col))
+    return docs.withColumn(text_col, tokenizer.decode(F.col(ids_col).try_cast("array<int>")))
 
 
 def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -16,9 +16,8 @@ from shelfcast.llm.tokenization import ByteLevelBpe, decode_ids, encode_texts
 from tests.helpers import frame, tuples
 from tests.llm.corpora import assert_extras_survive, documents
 
-PIECES = st.sampled_from(
-    [" ", "  ", "\n", "'s", "'ll", "the", "a", "0", "<|endoftext|>", "<|", "é", "\xa0", "\u2003", "\x1c"]
-)
+SPACES = [" ", "  ", "\n", "\xa0", "\u2003", "\x1c"]
+PIECES = st.sampled_from([*SPACES, "'s", "'ll", "the", "a", "0", "<|endoftext|>", "<|", "é"])
 CHARACTERS = st.characters(exclude_categories=["Cs", "Cn"])
 
 
@@ -34,10 +33,16 @@ def library(tokenizer_path):
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.lists(PIECES | CHARACTERS, max_size=30).map("".join), max_size=5))
-def test_any_text_is_encoded_as_by_the_library_and_comes_back(tokenizer, library, texts):
+def test_any_text_is_encoded_as_by_the_library(tokenizer, library, texts):
     ids = tokenizer.encode(pa.array(texts, pa.string()))
     assert ids.to_pylist() == [library.encode(text).ids for text in texts]
-    assert tokenizer.decode(ids).to_pylist() == texts
+
+
+def test_every_character_comes_back(spark, tokenizer):
+    points = [*range(0xD800), *range(0xE000, 0x20000)]
+    texts = ["".join(map(chr, points[start::499])) for start in range(499)]
+    decoded = decode_ids(encode_texts(documents(spark, enumerate(texts)), tokenizer), tokenizer)
+    assert [row.decoded for row in decoded.collect()] == texts
 
 
 @pytest.mark.parametrize("seed", range(20))
