@@ -12,14 +12,12 @@ token are first compared with its earliest few only; two lines removed that way
 
 import json
 import math
-from collections.abc import Callable
-from dataclasses import dataclass
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.frames import let, unused_name, with_looked_up
+from shelfcast.llm.line_filters import Bounds, bitmaps, filtered_join
 from shelfcast.operators.joins import as_lookup, broadcast_if_small, join_null_safe
 from shelfcast.runtime.scratch import intermediate_tables, materialize
 
@@ -29,15 +27,12 @@ _FEWEST_COUNTERS, _MOST_COUNTERS = 2**16, 2**22
 # A token is one long: its frequency level above its word's hash, so sorting puts the rarest first.
 _HASH_BITS = 56
 _LEVELS_PER_DOUBLING = 2
+# A token is crowded if it is this frequent, and in the prefixes of this many lines of like size.
 _CROWDED_LEVEL = 10 * _LEVELS_PER_DOUBLING
 _CROWDED_LINES = 128
 _LEADERS = 3
 _SIZE_CLASS_RATIO = 1.5
 _KEY_BITS = 40
-_TOKENS_PER_BITMAP = 64
-# Per so many tokens, a prefix is one token longer and a pair must share one more (Wang, Li and
-# Feng, SIGMOD 2012). Long lines share some rare token by chance, and overfill their bitmaps.
-_TOKENS_PER_EXTRA_MATCH = 64
 
 _DOCUMENT = ["id", "version"]
 _PLACE = [*_DOCUMENT, "line_number"]
@@ -58,7 +53,7 @@ def remove_repeated_lines(
     hash; rows equal in id and text are one document and all get its result. An empty table gives
     an empty result.
     """
-    bounds = _Bounds.of(threshold)
+    bounds = Bounds.of(threshold)
     text = F.col(text_col)
     document = {"id": F.col(id_col), "version": F.xxhash64(text)}
     texts = docs.select(*(key.alias(name) for name, key in document.items()), text.alias("text"))
@@ -82,36 +77,7 @@ def remove_repeated_lines(
     ).drop(result)
 
 
-@dataclass(frozen=True)
-class _Bounds:
-    """What a similarity of at least ``top / bottom`` implies, in whole numbers."""
-
-    top: int
-    bottom: int
-
-    @classmethod
-    def of(cls, threshold: float) -> "_Bounds":
-        if not 0.1 <= threshold <= 1:
-            raise ValueError(f"the threshold must be from 0.1 to 1, not {threshold}")
-        return cls(*Fraction(threshold).limit_denominator(10_000).as_integer_ratio())
-
-    def reached(self, part: Column, whole: Column) -> Column:
-        return part * self.bottom >= whole * self.top
-
-    def overlap(self, size: Column, other_size: Column) -> Column:
-        """How many tokens two similar lines of these sizes share at least."""
-        return _divide_up((size + other_size) * self.top, self.top + self.bottom)
-
-    def prefix_length(self, size: Column) -> Column:
-        """How many of a line's rarest tokens suffice to meet any similar line."""
-        return size - _divide_up(size * self.top, self.bottom) + _matches_needed(size)
-
-    def head_length(self, size: Column, other_size: Column) -> Column:
-        """How many suffice to meet the similar lines of at least its own and another size."""
-        return size - self.overlap(size, F.greatest(size, other_size)) + _matches_needed(size)
-
-
-def _staying_lines(texts: DataFrame, bounds: _Bounds) -> DataFrame:
+def _staying_lines(texts: DataFrame, bounds: Bounds) -> DataFrame:
     hashed = _hashed_lines(texts).persist()
     try:
         levels = _frequency_levels(hashed, texts.count())
@@ -161,7 +127,7 @@ def _slot(word_hash: Column, slots: int) -> Column:
     return word_hash.bitwiseAND(slots - 1)
 
 
-def _first_lines(hashed: DataFrame, bounds: _Bounds, levels: list[int]) -> DataFrame:
+def _first_lines(hashed: DataFrame, bounds: Bounds, levels: list[int]) -> DataFrame:
     """The first line with each set of tokens: its place, size, bitmaps and prefix."""
     level_table = F.from_json(F.lit(json.dumps(levels, separators=",:")), "array<bigint>")
 
@@ -177,8 +143,7 @@ def _first_lines(hashed: DataFrame, bounds: _Bounds, levels: list[int]) -> DataF
         *_PLACE,
         F.xxhash64("tokens").alias("fingerprint"),
         size.alias("size"),
-        _bitmap().alias("bits"),
-        F.when(size > _TOKENS_PER_BITMAP, _bitmap(of_half=True)).alias("half_bits"),
+        *bitmaps(F.col("hashes")),
         F.slice("tokens", 1, bounds.prefix_length(size).cast("int")).alias("prefix"),
     )
     copies = Window.partitionBy("fingerprint", "bits").orderBy(*_PLACE)
@@ -190,32 +155,11 @@ def _first_lines(hashed: DataFrame, bounds: _Bounds, levels: list[int]) -> DataF
     )
 
 
-def _bitmap(of_half: bool = False) -> Column:
-    """Each of a line's ``hashes`` flips one of 64 bits (Sandes, Teodoro and Melo, 2020)."""
-
-    def flip(bits: Column, word_hash: Column) -> Column:
-        bit = F.shiftrightunsigned(word_hash, 63) if of_half else F.lit(1).cast("bigint")
-        place = word_hash.bitwiseAND(63).cast("int")
-        return bits.bitwiseXOR(F.call_function("shiftleft", bit, place))
-
-    return F.aggregate("hashes", F.lit(0).cast("bigint"), flip)
-
-
-def _proven_differences() -> Column:
-    """A bit in which the lines ``a`` and ``b`` differ proves a token that only one of them has.
-
-    Long lines have a second bitmap of half their tokens, so each half can prove its own.
-    """
-    every = F.col("a.bits").bitwiseXOR(F.col("b.bits"))
-    half = F.coalesce(F.col("a.half_bits").bitwiseXOR(F.col("b.half_bits")), F.lit(0))
-    return F.bit_count(every.bitwiseXOR(half)) + F.bit_count(half)
-
-
 def _postings(lines: DataFrame) -> DataFrame:
     return lines.select("*", F.posexplode_outer("prefix").alias("position", "token")).drop("prefix")
 
 
-def _pairs_with_leaders(lines: DataFrame, bounds: _Bounds) -> DataFrame:
+def _pairs_with_leaders(lines: DataFrame, bounds: Bounds) -> DataFrame:
     """Pair the lines under each crowded token with the earliest few of them."""
     frequent = _keyed(_postings(lines).where(F.col("token") >= _CROWDED_LEVEL << _HASH_BITS))
     crowded_tokens = frequent.groupBy("token").count().where(F.col("count") > _CROWDED_LINES)
@@ -225,11 +169,11 @@ def _pairs_with_leaders(lines: DataFrame, bounds: _Bounds) -> DataFrame:
         "rank", F.row_number().over(Window.partitionBy("token").orderBy(*_PLACE))
     ).where(F.col("rank") <= _LEADERS)
     leaders = as_lookup(leaders.drop("rank", *_PLACE), "leaders")
-    pairs = _filtered_join(crowded, leaders, bounds, longer_first=False)
+    pairs = filtered_join(crowded, leaders, bounds, longer_first=False)
     return pairs.select("line", "other").distinct()
 
 
-def _remaining_pairs(lines: DataFrame, removed: DataFrame, bounds: _Bounds) -> DataFrame:
+def _remaining_pairs(lines: DataFrame, removed: DataFrame, bounds: Bounds) -> DataFrame:
     """All pairs that may be similar, unless both lines are ``removed`` already.
 
     The shorter line of a pair is met in its head, the longer one anywhere in its prefix.
@@ -246,8 +190,8 @@ def _remaining_pairs(lines: DataFrame, removed: DataFrame, bounds: _Bounds) -> D
         "prefix", F.slice("prefix", 1, head_length.cast("int"))
     )
     return (
-        _filtered_join(_keyed(postings), _keyed(_postings(heads)), bounds, longer_first=True)
-        .union(_filtered_join(postings, of_removed, bounds, longer_first=False))
+        filtered_join(_keyed(postings), _keyed(_postings(heads)), bounds, longer_first=True)
+        .union(filtered_join(postings, of_removed, bounds, longer_first=False))
         .groupBy("line", "other", "matches_needed")
         .count()
         .where(F.col("count") >= F.col("matches_needed"))
@@ -265,37 +209,8 @@ def _keyed(postings: DataFrame) -> DataFrame:
     return postings.withColumn("token", key)
 
 
-def _filtered_join(a: DataFrame, b: DataFrame, bounds: _Bounds, longer_first: bool) -> DataFrame:
-    """Join postings by token, under the length, bitmap and positional filters."""
-    # One number carries both through the shuffle. Understating a position only spares a pair.
-    extent = F.shiftleft("size", 8) + F.least("position", F.lit(255))
-    a, b = (side.withColumn("extent", extent) for side in (a, b))
-    size_a, size_b = (F.shiftright(f"{side}.extent", 8) for side in "ab")
-    position_a, position_b = (F.col(f"{side}.extent").bitwiseAND(255) for side in "ab")
-
-    line_a, line_b = F.col("a.line"), F.col("b.line")
-    is_longer = (size_a > size_b) | ((size_a == size_b) & (line_a > line_b))
-    wanted = is_longer if longer_first else line_a != line_b
-    similar_length = bounds.reached(size_a, size_b) & bounds.reached(size_b, size_a)
-
-    differences = _proven_differences()
-    similar_bitmap = bounds.reached(size_a + size_b - differences, size_a + size_b + differences)
-
-    matches_needed = _matches_needed(F.least(size_a, size_b))
-    remaining = F.least(size_a - position_a, size_b - position_b)
-    enough_remains = remaining > bounds.overlap(size_a, size_b) - matches_needed
-
-    same_token = F.col("a.token") == F.col("b.token")
-    condition = same_token & similar_bitmap & wanted & similar_length & enough_remains
-    return (
-        a.alias("a")
-        .join(b.alias("b"), condition)
-        .select("a.line", F.col("b.line").alias("other"), matches_needed.alias("matches_needed"))
-    )
-
-
 def _later_matches(
-    pairs: DataFrame, lines: DataFrame, texts: DataFrame, bounds: _Bounds
+    pairs: DataFrame, lines: DataFrame, texts: DataFrame, bounds: Bounds
 ) -> DataFrame:
     """Verify pairs on their words, and return the ``lines`` that have an earlier match."""
     pairs = materialize(pairs, "pairs")
@@ -361,11 +276,3 @@ def _normalized(text: Column) -> Column:
     """Lower case, with only spaces between the words of a line."""
     spaced = F.replace(F.replace(text, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
     return F.lower(F.when(text.contains("\t") | text.contains("\r"), spaced).otherwise(text))
-
-
-def _matches_needed(size: Column) -> Column:
-    return _divide_up(size + 1, _TOKENS_PER_EXTRA_MATCH)
-
-
-def _divide_up(number: Column, divisor: int) -> Column:
-    return F.call_function("div", number + (divisor - 1), F.lit(divisor))
