@@ -13,10 +13,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from shelfcast.llm.texts import flat_bytes, offsets_of
+from shelfcast.llm.texts import flat_bytes, offsets_of, ranges
 
 _NEVER = np.iinfo(np.int32).max
-# Merging words side by side takes a step per merge, so a longer word is merged by itself.
+# Working on words side by side takes a step per token or merge, so a longer one is treated apart.
 _LONGEST_IN_STEP = 64
 
 
@@ -67,10 +67,13 @@ class MergeTable:
         return pa.concat_arrays([proposed, *merged]).take(chosen)
 
     def propose(self, words: pa.Array) -> pa.ListArray:
-        """Cut words greedily into their longest tokens."""
+        """Cut words greedily into their longest tokens; a long word in stretches side by side."""
         data, edges = flat_bytes(words)
         token_at = np.full(len(data), -1)
-        starts, ends = edges[:-1], edges[1:]
+        stretches = -(-np.diff(edges) // _LONGEST_IN_STEP)
+        within = _LONGEST_IN_STEP * ranges(np.zeros_like(stretches), stretches)
+        starts = np.repeat(edges[:-1], stretches) + within
+        ends = np.minimum(starts + _LONGEST_IN_STEP, np.repeat(edges[1:], stretches))
         while len(starts):
             token_at[starts], lengths = self._longest_tokens(data, starts, ends)
             starts = starts + lengths

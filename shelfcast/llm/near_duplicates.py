@@ -144,12 +144,13 @@ def _shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     bucket = F.xxhash64("band", F.substring("registers", F.col("band") * span + 1, span))
     entries = sketches.withColumn("band", bands).select("id", bucket.alias("bucket"))
     shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    return materialize(entries.join(as_lookup(shared, "buckets"), "bucket"), "members")
+    return materialize(entries.join(as_lookup(shared, "buckets"), "bucket").distinct(), "members")
 
 
 def _similar_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     anchored = texts.join(as_lookup(_anchors(members), "anchors"), "id").distinct()
     sets = materialize(_described(anchored, similarity, with_shingles=True), "sets")
+    sets = sets.where(F.col("size") > 0)
     load = F.greatest(
         F.col("size") / similarity.slice_shingles, F.lit(1 / similarity.slice_documents)
     )
@@ -221,7 +222,7 @@ def _with_reach(members: DataFrame, sets: DataFrame, similarity: Similarity) ->
         .groupBy("owner")
         .agg(F.count("*").alias("private"))
     )
-    shareable = 1 - F.coalesce("private", F.lit(0)) / F.greatest("size", F.lit(1)) + _ROUNDING
+    shareable = 1 - F.coalesce("private", F.lit(0)) / F.col("size") + _ROUNDING
     shares = in_crowds.join(private, "owner", "left").groupBy("id").agg(F.max(shareable))
     share, threshold = F.col("share"), similarity.threshold
     needs = (threshold, 2 * threshold / (1 + threshold))

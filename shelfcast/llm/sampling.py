@@ -29,10 +29,11 @@ def draw_sample(outlines: DataFrame, texts: DataFrame, bounds: SampleBounds) ->
     ``outlines`` has the ``outline`` and ``label`` of each text that may be drawn. Labels take
     turns, so a rare one gets as many texts as a common one, or all it has. Copies of a text count
     once, and the draw doesn't depend on the order of the rows. Null labels and null or empty texts
-    are not drawn, nor is a text that would exceed the bound.
+    are not drawn, nor is a text that would exceed the bound or take over a tenth of it.
     """
     with intermediate_tables(texts.sparkSession):
-        usable = outlines.where(F.col("label").isNotNull() & (F.col("size") > 0))
+        fits = F.col("size").between(1, bounds.total_bytes // 10)
+        usable = outlines.where(F.col("label").isNotNull() & fits)
         distinct = materialize(usable.select("draw", "size", "label").distinct(), "outlines")
         turn = F.shiftrightunsigned("draw", 1) / 2.0**63 * F.col("count")
         in_turn = (
