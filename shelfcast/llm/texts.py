@@ -1,4 +1,4 @@
-"""Running NumPy code over a text column, a few megabytes of whole texts at a time."""
+"""Running NumPy code over a text column, about a megabyte of whole texts at a time."""
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.runtime.shipping import ship_library
 
-CHUNK_BYTES = 2 * 1024 * 1024
+CHUNK_BYTES = 1024 * 1024
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * CHUNK_BYTES
 
@@ -22,11 +22,7 @@ _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
 def map_texts(
-    spark: SparkSession,
-    text: Column,
-    kernel: Callable[[pa.Array], pa.Array],
-    result_type: str,
-    chunk_bytes: int = CHUNK_BYTES,
+    spark: SparkSession, text: Column, kernel: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Column:
     """Apply a function from Arrow texts to as many results. It and its model are broadcast.
 
@@ -40,12 +36,13 @@ def map_texts(
     shared = spark.sparkContext.broadcast(kernel)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # With one allocator, Arrow and NumPy reuse what the other has freed.
+        pa.set_memory_pool(pa.system_memory_pool())
         for texts in batches:
-            for part in chunks(pc.binary_length(texts).to_numpy(), chunk_bytes):
+            for part in chunks(pc.binary_length(texts).to_numpy(), CHUNK_BYTES):
                 yield shared.value(texts[part])
         # Workers outlive their tasks, and would hold on to what the next step's JVM needs.
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        pa.system_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
