@@ -51,8 +51,9 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the data folder's ``benchmark``.
+    """Drop the documents that hold an item of the data folder's ``benchmark``, or a passage of one.
 
+    Passages matter here, as line deduplication takes lines out of an item that is quoted twice.
     Only the text decides, so repeated rows stay or go together. Null and empty texts stay.
     """
     searched = find_leaks(_set_aside(docs), read_corpus_table(spark, sf_dir, "benchmark"))

@@ -3,11 +3,12 @@
 If an item occurs with at most k edits, then of any k + 1 pieces it is cut into, one occurs
 untouched. So documents are searched for the pieces, and only the surroundings of a hit are compared
 with the item, by the bit-parallel edit distance of Myers (JACM 1999). No occurrence is missed.
+The same is done for every passage of an item, so that one quoted only in part is found too.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Hashable, Iterator, Sequence
+from collections.abc import Collection, Hashable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +35,17 @@ def find_leaks(
     item_id_col: str = "item_id",
     item_text_col: str = "text",
     block_bytes: int = BLOCK_BYTES,
+    passage_words: int = 13,
+    passage_edits: int = 1,
 ) -> DataFrame:
     """Add ``leaks``: the ``item_id`` of each item that the text holds, and the fewest ``edits``.
 
     An item of n words is found if up to ``floor(error_rate * n)`` words were inserted, deleted or
-    replaced. Case, punctuation and white space don't count, and in scripts that are written without
-    spaces each character is a word.
+    replaced. It is also found by any ``passage_words`` of its words in a row, with up to
+    ``passage_edits`` edits as far as the error rate allows them. If only such passages are found,
+    ``edits`` compares the whole item with the text around them, so its missing words count.
+    Case, punctuation and white space don't count, and in scripts that are written without spaces
+    each character is a word.
 
     Documents are not shuffled. The benchmark is measured, and broadcast in blocks of about
     ``block_bytes``; each further block costs another pass.
@@ -50,6 +56,8 @@ def find_leaks(
     """
     if not 0 <= error_rate < 1:
         raise ValueError(f"the error rate must be at least 0 and below 1, not {error_rate}")
+    if not 0 <= passage_edits < passage_words:
+        raise ValueError(f"a passage of {passage_words} words can't have {passage_edits} edits")
     items = benchmark.select(
         F.col(item_id_col).alias("item_id"), F.make_valid_utf8(item_text_col).alias("text")
     )
@@ -60,7 +68,8 @@ def find_leaks(
 
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        index = _PieceIndex(*(column.combine_chunks() for column in own.columns), error_rate)
+        ids, texts = (column.combine_chunks() for column in own.columns)
+        index = _ItemIndex(ids, texts, error_rate, passage_words, passage_edits)
         leaks = map_texts(docs.sparkSession, F.col(text_col), index.search, leaks_type)
         if block:
             docs, leaks = materialize(docs, "searched"), F.concat("leaks", leaks)
@@ -93,57 +102,106 @@ def fewest_edits(pattern: Sequence[Hashable], text: Sequence[Hashable]) -> int:
     return best
 
 
-class _PieceIndex:
-    """The items of one block, and the hashes of their pieces in ascending order."""
+class _ItemIndex:
+    """The items of one block, their pieces, and the pieces of their passages."""
 
-    def __init__(self, ids: pa.Array, texts: pa.Array, error_rate: float):
+    def __init__(
+        self,
+        ids: pa.Array,
+        texts: pa.Array,
+        error_rate: float,
+        passage_words: int,
+        passage_edits: int,
+    ):
         items = _words(texts)
         self._ids, self._words, self._offsets = ids, items.hashes(), items.offsets
         self._budgets = np.floor(items.counts * error_rate + 1e-9).astype(np.int64)
+        self._passage_words = passage_words
+        self._passage_budget = min(passage_edits, math.floor(passage_words * error_rate + 1e-9))
 
         piece_counts = np.minimum(self._budgets + 1, items.counts)
-        item = np.repeat(np.arange(len(ids)), piece_counts)
-        number = ranges(np.zeros_like(piece_counts), piece_counts)
+        item, number = _numbered(piece_counts)
         start, end = ((number + n) * items.counts[item] // piece_counts[item] for n in (0, 1))
-        self._lengths = set((end - start).tolist())
+        self._item_pieces = _PieceIndex(self._words, self._offsets, item, start, end)
 
-        hashes = np.zeros(len(item), np.uint64)
-        for length, runs in self._runs(self._words):
-            own = end - start == length
-            hashes[own] = runs[(self._offsets[item] + start)[own]]
-        order = np.argsort(hashes)
-        self._hashes, self._items, self._starts = hashes[order], item[order], start[order]
-        self._sieve = np.zeros(2**_SIEVE_BITS, bool)
-        self._sieve[_sieve_slots(hashes)] = True
+        # Passages overlap, so they share their pieces: one from every word of the item.
+        self._piece_words = size = passage_words // (self._passage_budget + 1)
+        item, start = _numbered(np.where(items.counts > passage_words, items.counts - size + 1, 0))
+        self._passage_pieces = _PieceIndex(self._words, self._offsets, item, start, start + size)
 
     def search(self, texts: pa.Array) -> pa.ListArray:
-        """For each text, the items within their budget."""
+        """For each text, the items that are within their budget or have a passage within its."""
         docs = _words(texts)
         words = docs.hashes()
+        whole = self._item_pieces.hits(words, docs.offsets)
+        partial = self._passage_pieces.hits(words, docs.offsets)
         leaks = []
-        for (doc, item), item_starts in sorted(self._hits(words, docs.offsets).items()):
+        for doc, item in sorted(whole.keys() | partial.keys()):
             pattern = self._words[self._offsets[item] : self._offsets[item + 1]].tolist()
             own, budget = words[docs.offsets[doc] : docs.offsets[doc + 1]], self._budgets[item]
-            windows = _merged(sorted(item_starts), budget, len(pattern) + budget)
-            edits = min(fewest_edits(pattern, own[window].tolist()) for window in windows)
+            edits = _edits_near(pattern, own, whole.get((doc, item), {}), budget)
             if edits <= budget:
                 leaks.append((doc, item, edits))
+            elif item_starts := [
+                start
+                for start, pieces in partial.get((doc, item), {}).items()
+                if self._holds_passage(pattern, own, start, pieces)
+            ]:
+                leaks.append((doc, item, _edits_near(pattern, own, item_starts, len(pattern))))
 
         doc, item, edits = np.array(leaks, np.int32).reshape(-1, 3).T
         entries = pa.StructArray.from_arrays([self._ids.take(item), edits], ["item_id", "edits"])
         return pa.ListArray.from_arrays(offsets_of(np.bincount(doc, minlength=len(texts))), entries)
 
-    def _hits(self, words: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], set[int]]:
-        """By text and item, where the item would start going by each of its pieces found."""
-        hits = defaultdict(set)
+    def _holds_passage(
+        self, pattern: list[int], text: np.ndarray, item_start: int, pieces: list[int]
+    ) -> bool:
+        """Whether a passage that has one of the pieces is within its budget at this place."""
+        length, budget = self._passage_words, self._passage_budget
+        firsts = {piece - n * self._piece_words for piece in pieces for n in range(budget + 1)}
+        return any(
+            _edits_near(pattern[at : at + length], text, [item_start + at], budget) <= budget
+            for at in firsts
+            if 0 <= at <= len(pattern) - length
+        )
+
+
+class _PieceIndex:
+    """The hashes of pieces in ascending order, each from ``start`` to ``end`` of its ``item``."""
+
+    def __init__(
+        self,
+        words: np.ndarray,
+        offsets: np.ndarray,
+        item: np.ndarray,
+        start: np.ndarray,
+        end: np.ndarray,
+    ):
+        self._lengths = set((end - start).tolist())
+        hashes = np.zeros(len(item), np.uint64)
+        for length, runs in self._runs(words):
+            own = end - start == length
+            hashes[own] = runs[(offsets[item] + start)[own]]
+        order = np.argsort(hashes)
+        self._hashes = hashes[order]
+        self._items, self._starts = item.astype(np.int32)[order], start.astype(np.int32)[order]
+        self._sieve = np.zeros(2**_SIEVE_BITS, bool)
+        self._sieve[_sieve_slots(hashes)] = True
+
+    def hits(
+        self, words: np.ndarray, offsets: np.ndarray
+    ) -> dict[tuple[int, int], dict[int, list[int]]]:
+        """By text and item, and by where the item would start, the starts of its pieces found."""
+        hits = defaultdict(dict)
         for _, runs in self._runs(words):
             at = np.flatnonzero(self._sieve[_sieve_slots(runs)])
             first, end = (np.searchsorted(self._hashes, runs[at], by) for by in ("left", "right"))
             pieces, at = ranges(first, end - first), np.repeat(at, end - first)
             docs = np.searchsorted(offsets, at, "right") - 1
-            starts = at - offsets[docs] - self._starts[pieces]
-            for doc, item, start in np.column_stack([docs, self._items[pieces], starts]).tolist():
-                hits[doc, item].add(start)
+            within = self._starts[pieces]
+            found = [docs, self._items[pieces], at - offsets[docs] - within, within]
+            for doc, item, start, piece in np.column_stack(found).tolist():
+                hits[doc, item].setdefault(start, []).append(piece)
         return hits
 
     def _runs(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -156,6 +214,17 @@ def _words(texts: pa.Array) -> Words:
     return Words.of(pc.replace_substring_regex(bare, _UNSPACED_SCRIPTS, r" \1 "))
 
 
+def _numbered(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For so many pieces of each item: every piece's item, and its number within that."""
+    return np.repeat(np.arange(len(counts)), counts), ranges(np.zeros_like(counts), counts)
+
+
+def _edits_near(pattern: list[int], text: np.ndarray, starts: Collection[int], slack: int) -> int:
+    """The fewest edits of a pattern laid on a text at any of the starts, give or take the slack."""
+    windows = _merged(sorted(starts), slack, len(pattern) + slack) if starts else []
+    return min((fewest_edits(pattern, text[own].tolist()) for own in windows), default=len(pattern))
+
+
 def _sieve_slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> (64 - _SIEVE_BITS)).view(np.int64)
 

@@ -46,6 +46,22 @@ def test_every_stage_removes_its_own_cases_and_keeps_the_columns(spark, tmp_path
     assert tokenize(spark, docs, str(tmp_path)).where("lossless AND n_tokens > 0").count() == 83
 
 
+def test_an_item_that_lost_a_repeated_line_is_still_a_leak(spark, tmp_path):
+    draw = random.Random(15)
+    lines = [" ".join(words(draw, 20)) for _ in range(3)]
+    item = "\n".join(lines)
+    texts = [" ".join([*words(draw, 60), quote, *words(draw, 60)]) for quote in (item, item, "and")]
+    benchmark = frame(spark, [(1, item)], "item_id bigint, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = documents(spark, [(n, text, "xa", None, None) for n, text in enumerate(texts)], COLUMNS)
+
+    docs = materialize(corpus_pipeline.deduplicate_lines(spark, docs, str(tmp_path)), "lines")
+    later = docs.where("doc_id = 1").first().text
+    assert [line in later for line in lines] == [True, False, True]
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert [row.doc_id for row in kept.collect()] == [2]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
 @pytest.mark.parametrize(
     "rows", [[], [(None,) * 5, (1, "", None, None, None)]], ids=["none", "blank"]
