@@ -11,7 +11,7 @@ from shelfcast.jobs.refresh import LabelStore, LagFeatureStore, LastHistoryStore
 from shelfcast.models.bundle import ModelBundle
 from shelfcast.operators.sales import valid_sales
 from shelfcast.runtime import files
-from shelfcast.runtime.session import run_together
+from shelfcast.runtime.session import run_together, unsorted_writes
 from shelfcast.sources.data_folder import DataFolder
 from shelfcast.sources.parquet import stream_files
 from shelfcast.streaming import forecasts, health, sales
@@ -59,11 +59,12 @@ def _stream_sales(spark: SparkSession, args: Namespace) -> None:
         raw = sales.stream_sales_csv(spark, args.source)
     else:
         raw = _source(spark, args, schemas.RAW_SALES)
-    wait_for(
-        sales.start_augmenting(raw, data.aliases, data.listed_catalogs, _target(args))
-        + sales.start_totals(raw, data.aliases, _target(args))
-        + sales.start_ingest(raw, _target(args))
-    )
+    with unsorted_writes(spark):
+        wait_for(
+            sales.start_augmenting(raw, data.aliases, data.listed_catalogs, _target(args))
+            + sales.start_totals(raw, data.aliases, _target(args))
+            + sales.start_ingest(raw, _target(args))
+        )
 
 
 @command("stream-forecasts", *_STREAM, DATA)
