@@ -70,6 +70,22 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
+@contextmanager
+def plans_run(spark):
+    """A list that, after the block, holds the physical plan of everything that ran within it."""
+
+    def executions():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList()
+
+    before, plans = executions(), []
+    last = -1 if before.isEmpty() else before.last().executionId()
+    yield plans
+    newest_first = executions().reverseIterator()
+    while newest_first.hasNext() and (execution := newest_first.next()).executionId() > last:
+        plans.append(execution.physicalPlanDescription())
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 
