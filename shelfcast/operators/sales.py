@@ -10,7 +10,7 @@ from shelfcast.columns import MONTH_KEY, PAIR
 from shelfcast.functions.dates import instant, month_start, parse_day
 from shelfcast.functions.labels import first_label
 from shelfcast.functions.numbers import is_finite, to_ticks
-from shelfcast.operators.joins import fits_broadcast
+from shelfcast.operators.joins import as_lookup, broadcast_if_small, fits_broadcast
 
 DEFECTS = ("bad_date", "missing_id", "bad_number")
 
@@ -77,6 +77,17 @@ def add_up_months(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*MONTH_KEY).agg(*(F.sum(name).alias(name) for name in amounts))
 
 
+def merge_aliased_months(months: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Apply aliases to a stored table of sums with one row per month, shop and item.
+
+    Only the rows of aliases and their targets can meet, so only those are added up again.
+    """
+    ids = aliases.select(F.explode(F.array("item_id", "target_id")).alias("item_id"))
+    involved = as_lookup(ids.distinct(), "alias-ids")
+    moved = apply_aliases(months.join(involved, "item_id", "semi"), broadcast_if_small(aliases))
+    return add_up_months(moved).unionByName(months.join(involved, "item_id", "anti"))
+
+
 def sum_by_month(
     sales: DataFrame, amounts: Mapping[str, Column], aliases: DataFrame | None = None
 ) -> DataFrame:

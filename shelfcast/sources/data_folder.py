@@ -10,7 +10,7 @@ from shelfcast.functions.dates import month_after
 from shelfcast.operators import monthly
 from shelfcast.operators.catalogs import Catalogs, distinct_items
 from shelfcast.operators.forecasts import current_forecasts
-from shelfcast.operators.sales import activity_by_id, add_up_months, apply_aliases, valid_sales
+from shelfcast.operators.sales import activity_by_id, merge_aliased_months, valid_sales
 from shelfcast.runtime.scratch import materialize
 from shelfcast.runtime.session import run_together
 from shelfcast.schemas import INPUT_TABLES
@@ -132,7 +132,7 @@ class DataFolder:
     def totals_and_catalogs(self) -> tuple[DataFrame, Catalogs]:
         """The stored monthly totals and the complete catalogs, both from one scan of the sales."""
         as_sold = materialize(monthly.monthly_activity(self.sales), "monthly-activity")
-        totals = add_up_months(apply_aliases(as_sold.drop("first_day", "last_day"), self.aliases))
+        totals = merge_aliased_months(as_sold.drop("first_day", "last_day"), self.aliases)
         totals, self.catalogs = run_together(
             self.spark,
             lambda: materialize(totals, "monthly-totals"),
