@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
-from shelfcast.operators.monthly import latest_rows
 from shelfcast.runtime import files
 from shelfcast.runtime.session import run_together
 from shelfcast.sources.csv import READ_OPTIONS, write_csv
@@ -16,7 +15,7 @@ from shelfcast.sources.parquet import conform, empty_table
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
-# Bronze keeps these input tables unchanged, as CSV.
+# Bronze keeps these input tables unchanged, as gzipped CSV.
 _RAW_TABLES = {
     "categories": "item_categories_raw",
     "items": "items_raw",
@@ -130,7 +129,7 @@ class Lake:
             "items_fe": self._read_silver("items_features"),
             "categories_fe": self._read_silver("categories_features"),
             "shops_fe": self._read_silver("shops_features"),
-            "last_hist_data": latest_rows(self._read_silver("monthly_sales")),
+            "last_hist_data": data.last_history,
         }
         self._write(GOLD, gold)
 
@@ -139,7 +138,7 @@ class Lake:
             rows = conform(datasets[dataset], LAYOUT[layer][dataset])
             path = self._path(layer, dataset)
             if layer == BRONZE:
-                write_csv(rows, path, "overwrite")
+                write_csv(rows, path, "overwrite", compressed=True)
             else:
                 rows.write.mode("overwrite").parquet(path)
 

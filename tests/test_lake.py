@@ -1,7 +1,31 @@
 """What loading the lake shuffles and writes."""
 
+import gzip
+import re
+
+import pytest
+
+from shelfcast.jobs.lake import Lake
+from shelfcast.operators.monthly import latest_rows
 from shelfcast.operators.sales import add_up_months, apply_aliases, merge_aliased_months
-from tests.helpers import assert_same_rows, frame
+from shelfcast.schemas import RAW_SALES
+from shelfcast.sources.data_folder import DataFolder
+from tests.helpers import assert_same_rows, frame, plans_run
+
+
+@pytest.fixture(scope="module")
+def loaded(spark, awkward_dir, tmp_path_factory):
+    root = tmp_path_factory.mktemp("lake")
+    with plans_run(spark) as plans:
+        Lake(spark, str(root)).load(DataFolder(spark, awkward_dir))
+    return root, "".join(plans)
+
+
+def test_the_history_is_picked_without_shuffling_whole_feature_rows(spark, loaded):
+    root, plans = loaded
+    assert not re.search(r"hashpartitioning\(shop_id#\d+, item_id#\d+, \d+\)", plans)
+    monthly = spark.read.parquet(f"{root}/silver/monthly_sales")
+    assert_same_rows(spark.read.parquet(f"{root}/gold/last_hist_data"), latest_rows(monthly))
 
 
 def test_merging_only_aliased_items_equals_adding_up_all(spark):
@@ -12,3 +36,12 @@ def test_merging_only_aliased_items_equals_adding_up_all(spark):
     aliases = frame(spark, links, "item_id bigint, target_id bigint")
     expected = add_up_months(apply_aliases(months, aliases))
     assert_same_rows(merge_aliased_months(months, aliases), expected)
+
+
+def test_bronze_sales_are_gzipped_csv_with_headers(loaded):
+    root, _ = loaded
+    parts = list((root / "bronze" / "sales").glob("part-*"))
+    assert parts
+    for part in parts:
+        with gzip.open(part, "rt", encoding="utf-8") as lines:
+            assert next(lines).rstrip("\n").split(",") == RAW_SALES.names
