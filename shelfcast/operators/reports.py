@@ -14,14 +14,18 @@ from shelfcast.operators.quantiles import exact_quantiles
 from shelfcast.operators.sales import sum_by_month
 from shelfcast.runtime.scratch import materialize
 from shelfcast.runtime.session import run_together
+from shelfcast.runtime.tasks import task_count
 
 _QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
-def regional_demand(sales: DataFrame, aliases: DataFrame, catalogs: Catalogs) -> DataFrame:
+def regional_demand(
+    sales: DataFrame, aliases: DataFrame, catalogs: Catalogs, tasks: int | None = None
+) -> DataFrame:
     """Units, returns and revenue by month, macro region and general category, with last year's.
 
     Sales are summed per shop and item first, so the lookups and distinct counts see fewer rows.
+    The sums are spread over ``tasks``; without that number, the sales are counted for it.
     """
     count = F.col("item_cnt_day")
     amounts = {
@@ -30,13 +34,18 @@ def regional_demand(sales: DataFrame, aliases: DataFrame, catalogs: Catalogs) ->
         "revenue": to_ticks("item_price") * count,
     }
     market = ["macro_region", "general_category"]
+    sums = sum_by_month(sales, amounts, aliases)
+    by_item = sums.repartition(tasks or task_count(sales), "item_id")
+    # An item's rows share a task, so counting its first row in a market needs no list of items.
+    shops_of_item = Window.partitionBy("item_id", "year_month_date", *market).orderBy("shop_id")
     report = (
-        catalogs.describe(sum_by_month(sales, amounts, aliases))
+        catalogs.describe(by_item)
+        .withColumn("new_item", F.when(F.row_number().over(shops_of_item) == 1, F.col("item_id")))
         .groupBy("year_month_date", *market)
         .agg(
             *(from_ticks(F.sum(name)).alias(name) for name in amounts),
             F.count_distinct("shop_id").alias("shop_count"),
-            F.count_distinct("item_id").alias("item_count"),
+            F.count("new_item").alias("item_count"),
         )
     )
     by_month = Window.partitionBy(*market).orderBy(month_number("year_month_date"))

@@ -9,7 +9,7 @@ from shelfcast.sources.data_folder import DataFolder
 def regional_demand_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly units, returns and revenue by macro region and category, beside the year before."""
     data = DataFolder(spark, data_dir)
-    return reports.regional_demand(data.sales, data.aliases, data.listed_catalogs)
+    return reports.regional_demand(data.sales, data.aliases, data.listed_catalogs, data.sales_tasks)
 
 
 def resolve_item_identity(spark: SparkSession, data_dir: str) -> DataFrame:

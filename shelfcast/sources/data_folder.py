@@ -13,6 +13,7 @@ from shelfcast.operators.forecasts import current_forecasts
 from shelfcast.operators.sales import activity_by_id, merge_aliased_months, valid_sales
 from shelfcast.runtime.scratch import materialize
 from shelfcast.runtime.session import run_together
+from shelfcast.runtime.tasks import task_count
 from shelfcast.schemas import INPUT_TABLES
 from shelfcast.sources.parquet import read_table, stream_files, table_path
 
@@ -48,6 +49,11 @@ class DataFolder:
         """The valid sales, under the item ids that they were sold with."""
         return valid_sales(self.table("sales_raw"))
 
+    @cached_property
+    def sales_tasks(self) -> int:
+        """The tasks that the sales need, from their files' row counts."""
+        return task_count(self.table("sales_raw"))
+
     @cached_property
     def aliases(self) -> DataFrame:
         """The hand-kept list of duplicate items."""
