@@ -20,6 +20,7 @@ from shelfcast.operators.sales import (
     with_day,
 )
 from shelfcast.runtime.scratch import materialize
+from shelfcast.runtime.tasks import task_count
 from shelfcast.schemas import SALES_FILE
 
 # A file lands in the month after its sales, so rows from any earlier month are late.
@@ -28,7 +29,10 @@ _LATE_FROM_MONTHS = 2
 
 def upload_quality(raw: DataFrame) -> DataFrame:
     """For each upload, how many rows are unusable, valid, late, or copies of an earlier row."""
-    distinct = raw.groupBy(*SALES_FILE.names, "uploaded_at").agg(F.count("*").alias("copies"))
+    # Few rows are copies, so counting them before the shuffle would only hold a file in memory.
+    # With a floating-point key, Spark would shuffle again for the count and for the window.
+    spread = raw.repartition(task_count(raw), "date", *PAIR)
+    distinct = spread.groupBy(*SALES_FILE.names, "uploaded_at").agg(F.count("*").alias("copies"))
     # Equal rows have become one per upload, so no window is large.
     first_upload = F.min("uploaded_at").over(Window.partitionBy(*SALES_FILE.names))
     rows = with_day(distinct.withColumn("first_upload", first_upload), "day")
