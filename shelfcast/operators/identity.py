@@ -9,10 +9,12 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.columns import MONTH_KEY
 from shelfcast.functions.numbers import from_ticks, to_ticks
 from shelfcast.operators.joins import join_null_safe
 from shelfcast.operators.sales import apply_aliases, sum_by_month
 from shelfcast.runtime.scratch import materialize, materialize_measured
+from shelfcast.runtime.tasks import task_count
 
 
 def follow_aliases(aliases: DataFrame) -> DataFrame:
@@ -36,11 +38,15 @@ def follow_aliases(aliases: DataFrame) -> DataFrame:
     return ways.select("item_id", F.col("ahead").alias("target_id"))
 
 
-def product_sales(sales: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Monthly units by shop and product, with the number of item ids they were sold under."""
+def product_sales(sales: DataFrame, aliases: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Monthly units by shop and product, with the number of item ids they were sold under.
+
+    The products are spread over ``tasks``; without that number, the sales are counted for it.
+    """
     by_item = sum_by_month(sales, {"unit_ticks": to_ticks("item_cnt_day")})
     return (
         apply_aliases(by_item, follow_aliases(aliases))
+        .repartition(tasks or task_count(sales), *MONTH_KEY)
         .groupBy("year_month_date", "shop_id", F.col("item_id").alias("product_id"))
         .agg(
             from_ticks(F.sum("unit_ticks")).alias("monthly_items"),

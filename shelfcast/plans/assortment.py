@@ -21,7 +21,7 @@ def resolve_item_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly units by product, following alias chains to their end for one unbroken series."""
     data = DataFolder(spark, data_dir)
-    return identity.product_sales(data.sales, data.aliases)
+    return identity.product_sales(data.sales, data.aliases, data.sales_tasks)
 
 
 def approx_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
