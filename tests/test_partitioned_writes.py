@@ -3,26 +3,20 @@
 import pytest
 
 from shelfcast.plans import streams
-from shelfcast.runtime.session import session_settings, unsorted_writes
-from shelfcast.streaming.sinks import wait_for
+from shelfcast.runtime.session import enable_unsorted_writes, session_settings
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 @pytest.mark.parametrize("query", [streams.stream_augment_sales, streams.stream_sales_ingest])
-def test_sales_streams_keep_a_file_open_for_each_month(spark, awkward_dir, monkeypatch, query):
-    limits = []
-
-    def waiting(queries):
-        wait_for(queries)
-        limits.append(int(spark.conf.get(OPEN_FILES)))
-
-    monkeypatch.setattr(streams, "wait_for", waiting)
-    months = query(spark, awkward_dir).select("year_month_date").distinct().count()
-    assert limits[0] > months > 1
-    assert spark.conf.get(OPEN_FILES) == "0"
+def test_sales_streams_keep_a_file_open_for_each_month(spark, awkward_dir, query):
+    with session_settings(spark, {OPEN_FILES: "0"}):
+        months = query(spark, awkward_dir).select("year_month_date").distinct().count()
+        # The limit stays, as writes in other threads may have been planned with it.
+        assert int(spark.conf.get(OPEN_FILES)) > months > 1
 
 
 def test_a_session_keeps_its_own_limit_on_open_files(spark):
-    with session_settings(spark, {OPEN_FILES: "5"}), unsorted_writes(spark):
+    with session_settings(spark, {OPEN_FILES: "5"}):
+        enable_unsorted_writes(spark)
         assert spark.conf.get(OPEN_FILES) == "5"
