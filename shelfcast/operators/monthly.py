@@ -21,9 +21,17 @@ def monthly_totals(sales: DataFrame, aliases: DataFrame | None = None) -> DataFr
     return sum_by_month(sales, _amounts(), aliases)
 
 
-def monthly_activity(sales: DataFrame) -> DataFrame:
-    """``monthly_totals`` under the ids as sold, with each row's first and last day of sale."""
-    return sales.groupBy(month_start("date").alias("year_month_date"), *PAIR).agg(
+def monthly_activity(sales: DataFrame, tasks: int | None = None) -> DataFrame:
+    """``monthly_totals`` under the ids as sold, with each row's first and last day of sale.
+
+    The sales are spread over ``tasks`` before they are summed, as a file split can hold millions
+    of these keys. Without that number, the sales are counted for it.
+    """
+    keys = [month_start("date").alias("year_month_date"), *PAIR]
+    spread = sales.select(*keys, "date", "item_price", "item_cnt_day").repartition(
+        tasks or task_count(sales), *MONTH_KEY
+    )
+    return spread.groupBy(*MONTH_KEY).agg(
         *(F.sum(amount).alias(name) for name, amount in _amounts().items()),
         F.min("date").alias("first_day"),
         F.max("date").alias("last_day"),

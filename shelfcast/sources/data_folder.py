@@ -142,7 +142,8 @@ class DataFolder:
     @cached_property
     def totals_and_catalogs(self) -> tuple[DataFrame, Catalogs]:
         """The stored monthly totals and the complete catalogs, both from one scan of the sales."""
-        as_sold = materialize(monthly.monthly_activity(self.sales), "monthly-activity")
+        activity = monthly.monthly_activity(self.sales, self.sales_tasks)
+        as_sold = materialize(activity, "monthly-activity")
         totals = merge_aliased_months(as_sold.drop("first_day", "last_day"), self.aliases)
         totals, self.catalogs = run_together(
             self.spark,
