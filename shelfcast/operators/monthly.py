@@ -105,11 +105,20 @@ def last_history(
     totals: DataFrame, catalogs: Catalogs, averages: DataFrame | None = None
 ) -> DataFrame:
     """The ``latest_rows`` of ``monthly_features``, picked before anything is joined to them."""
-    return _with_context(latest_rows(_lagged_months(totals)), totals, catalogs, averages)
+    latest = latest_rows(_lagged_months(totals), in_order=True)
+    return _with_context(latest, totals, catalogs, averages)
 
 
-def latest_rows(monthly: DataFrame) -> DataFrame:
-    """Each pair's row of its latest month, unchanged."""
+def latest_rows(monthly: DataFrame, in_order: bool = False) -> DataFrame:
+    """Each pair's row of its latest month, unchanged.
+
+    ``in_order`` spares a sort where the rows come straight from ``add_lag_features``. Other rows
+    are ranked, which lets Spark drop most of them before the shuffle. The result is the same.
+    """
+    if in_order:
+        series = Window.partitionBy(*PAIR).orderBy("year_month_date")
+        marked = monthly.withColumn("_is_last", F.lead(F.lit(False), 1, True).over(series))
+        return marked.where("_is_last").drop("_is_last")
     newest_first = Window.partitionBy(*PAIR).orderBy(F.desc("year_month_date"))
     ranked = monthly.withColumn("_rank", F.row_number().over(newest_first))
     return ranked.where(F.col("_rank") == 1).drop("_rank")
