@@ -179,3 +179,23 @@ def test_parameters_may_come_as_text():
 def test_wrong_parameters_are_refused(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):
         PRODUCTION.updated(wrong)
+
+
+@pytest.mark.parametrize("most_groups", [1, 8])
+def test_tasks_get_few_levels_and_even_shares_of_the_rows(spark, monkeypatch, most_groups):
+    monkeypatch.setattr(boosting, "_MOST_LABEL_GROUPS", most_groups)
+    dealt, grow = [], boosting._grow
+
+    def recording(blocks, *others):
+        dealt.extend(blocks.glom().collect())
+        return grow(blocks, *others)
+
+    monkeypatch.setattr(boosting, "_grow", recording)
+    kinds = [3, 3, 3, 3, 3, 5, 9, None] * 1_000
+    examples = examples_of(spark, [(kind, 0.0, 1.0) for kind in kinds])
+    fit(examples, replace(STUMP, rows_per_task=2_000))
+    keys = [np.concatenate([block.keys for block in task]) for task in dealt]
+    assert len(np.unique(np.concatenate(keys))) == sum(map(len, keys)) == len(kinds)
+    assert list(map(len, keys)) == pytest.approx([len(kinds) / len(keys)] * len(keys), rel=0.1)
+    levels = [len(np.unique(block.bundles.bins[0][block.codes[0]])) for (block,) in dealt]
+    assert levels[:2] == ([4, 4] if most_groups == 1 else [1, 1])
